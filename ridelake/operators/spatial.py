@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ridelake.functions.geo import grid_cell, haversine_km
 from ridelake.functions.timecols import seconds_between
-from ridelake.operators.skew import MAX_BROADCAST_ROWS, broadcast_if_small
+from ridelake.operators.skew import MAX_BROADCAST_ROWS
 
 COORDS = ["lat_start", "lng_start", "lat_end", "lng_end"]
 
@@ -45,66 +45,60 @@ def od_cell_matrix(rides: DataFrame) -> DataFrame:
             .agg(F.count("*").alias("rides")))
 
 
-def cell_flow_rank(rides: DataFrame, damping: float = 0.85, tolerance: float = 1e-10,
-                   max_iterations: int = 500, checkpoint_every: int = 10) -> DataFrame:
+def cell_flow_rank(rides: DataFrame, damping: float = 0.85, tolerance: float = 1e-12,
+                   max_iterations: int = 1000, steps_per_job: int = 10) -> DataFrame:
     """PageRank of grid cells over the weighted flow of rides between them.
 
-    Power iteration as DataFrame joins: each step spreads every cell's rank
-    over its out-edges in proportion to ride counts, and the rank of cells
-    without out-edges evenly over all cells. Steps stop when the summed
-    absolute change falls under ``tolerance``; one small job per step
-    computes that change and the dangling mass for the next step. Ranks are
-    cached between steps and written to the checkpoint folder every
-    ``checkpoint_every`` steps, which bounds the lineage a lost executor
-    would have to recompute.
+    Nodes are all start and end cells; an edge u -> v (u != v) weighs the
+    rides from u to v. The rank r solves r = d M r + c 1 with c fixed by
+    sum(r) = 1 (the teleport term and the rank of cells without out-edges
+    are both spread evenly). Because c is the same for every cell, r is the
+    normalised solution of z = d M z + 1/N, which needs no global sum per
+    step: steps run as chained DataFrame joins, ``steps_per_job`` at a time,
+    and are written to the checkpoint folder after each chain (bounding the
+    lineage a lost executor would recompute). Iteration stops when a chain
+    changes z by less than ``tolerance`` (summed absolute change).
     """
     spark = rides.sparkSession
     cells = _cells(rides)
     flows = (cells.groupBy(F.col("start_lat_cell").alias("u_lat"), F.col("start_lng_cell").alias("u_lng"),
                            F.col("end_lat_cell").alias("v_lat"), F.col("end_lng_cell").alias("v_lng"))
-             .agg(F.count("*").alias("w")))
+             .agg(F.count("*").alias("w"))
+             .checkpoint())
     edges = flows.where((F.col("u_lat") != F.col("v_lat")) | (F.col("u_lng") != F.col("v_lng")))
     out_w = edges.groupBy("u_lat", "u_lng").agg(F.sum("w").alias("out_w"))
     edges = (edges.join(out_w, ["u_lat", "u_lng"])
              .select("u_lat", "u_lng", "v_lat", "v_lng", (F.col("w") / F.col("out_w")).alias("p"))
              .checkpoint())
     nodes = (flows.select(F.col("u_lat").alias("cell_lat"), F.col("u_lng").alias("cell_lng"))
-             .union(flows.select("v_lat", "v_lng")).distinct())
-    nodes = (nodes.join(out_w.select(F.col("u_lat").alias("cell_lat"), F.col("u_lng").alias("cell_lng"),
-                                     F.lit(False).alias("_has_out")),
-                        ["cell_lat", "cell_lng"], "left")
-             .select("cell_lat", "cell_lng", F.col("_has_out").isNull().alias("dangling"))
-             .checkpoint())
+             .union(flows.select("v_lat", "v_lng")).distinct().checkpoint())
     n = nodes.count()
     if n == 0:
         return spark.createDataFrame([], "cell_lat bigint, cell_lng bigint, rank double")
     small = n <= MAX_BROADCAST_ROWS
-    ranks = nodes.withColumn("rank", F.lit(1.0 / n)).cache()
-    dangling_mass = ranks.where("dangling").agg(F.sum("rank")).first()[0] or 0.0
-    for step in range(1, max_iterations + 1):
-        src = ranks.select(F.col("cell_lat").alias("u_lat"), F.col("cell_lng").alias("u_lng"), "rank")
-        contrib = (edges.join(F.broadcast(src) if small else src, ["u_lat", "u_lng"])
-                   .groupBy(F.col("v_lat").alias("cell_lat"), F.col("v_lng").alias("cell_lng"))
-                   .agg(F.sum(F.col("rank") * F.col("p")).alias("_in")))
-        base = (1.0 - damping) / n + damping * dangling_mass / n
-        new = (nodes.join(contrib, ["cell_lat", "cell_lng"], "left")
-               .select("cell_lat", "cell_lng", "dangling",
-                       (F.lit(base) + F.lit(damping) * F.coalesce("_in", F.lit(0.0))).alias("rank")))
-        new = new.checkpoint() if step % checkpoint_every == 0 else new.cache()
-        old = ranks.select("cell_lat", "cell_lng", F.col("rank").alias("_old"))
-        stats = (new.join(F.broadcast(old) if small else old, ["cell_lat", "cell_lng"])
-                 .agg(F.sum(F.abs(F.col("rank") - F.col("_old"))).alias("delta"),
-                      F.sum(F.when(F.col("dangling"), F.col("rank"))).alias("dangling_mass"))
-                 .first())
-        ranks.unpersist()
-        ranks = new
-        dangling_mass = stats["dangling_mass"] or 0.0
-        if stats["delta"] < tolerance:
+    teleport = F.lit(1.0 / n)
+    z = nodes.withColumn("z", teleport)
+    for done in range(0, max_iterations, steps_per_job):
+        start = z
+        for _ in range(steps_per_job):
+            src = z.select(F.col("cell_lat").alias("u_lat"), F.col("cell_lng").alias("u_lng"), "z")
+            inflow = (edges.join(F.broadcast(src) if small else src, ["u_lat", "u_lng"])
+                      .groupBy(F.col("v_lat").alias("cell_lat"), F.col("v_lng").alias("cell_lng"))
+                      .agg(F.sum(F.col("z") * F.col("p")).alias("_in")))
+            z = (nodes.join(inflow, ["cell_lat", "cell_lng"], "left")
+                 .select("cell_lat", "cell_lng",
+                         (F.lit(damping) * F.coalesce("_in", F.lit(0.0)) + teleport).alias("z")))
+        z = z.checkpoint()
+        before = start.select("cell_lat", "cell_lng", F.col("z").alias("_before"))
+        delta = (z.join(F.broadcast(before) if small else before, ["cell_lat", "cell_lng"])
+                 .agg(F.sum(F.abs(F.col("z") - F.col("_before")))).first()[0])
+        if delta < tolerance:
             break
-    return ranks.select("cell_lat", "cell_lng", "rank")
+    total = z.agg(F.sum("z")).first()[0]
+    return z.select("cell_lat", "cell_lng", (F.col("z") / F.lit(total)).alias("rank"))
 
 
-def ride_zone_clusters(rides: DataFrame, zones_per_city: int = 8, iterations: int = 15) -> DataFrame:
+def ride_zone_clusters(rides: DataFrame, zones_per_city: int = 8, iterations: int = 10) -> DataFrame:
     """Service zones per city: weighted k-means over ~1 km cells of ride starts.
 
     Starts are first reduced to one weighted point per (city, cell), so the
@@ -122,9 +116,11 @@ def ride_zone_clusters(rides: DataFrame, zones_per_city: int = 8, iterations: in
     w = Window.partitionBy("city_name").orderBy(F.desc("n"), "cell_lat", "cell_lng")
     centers = (pts.withColumn("zone", F.row_number().over(w)).where(F.col("zone") <= zones_per_city)
                .select("city_name", "zone", "lat", "lng").checkpoint())
-    centers_side = broadcast_if_small(centers)
+    # Centres never outnumber zones_per_city per city, so one count decides.
+    small = centers.count() <= MAX_BROADCAST_ROWS
     assigned = None
     for _ in range(iterations):
+        centers_side = F.broadcast(centers) if small else centers
         cand = pts.join(centers_side.select("city_name", "zone", F.col("lat").alias("c_lat"),
                                             F.col("lng").alias("c_lng")), "city_name")
         # Squared equirectangular distance: exact enough to pick the nearest centre.
@@ -136,7 +132,6 @@ def ride_zone_clusters(rides: DataFrame, zones_per_city: int = 8, iterations: in
                    .agg((F.sum(F.col("lat") * F.col("n")) / F.sum("n")).alias("lat"),
                         (F.sum(F.col("lng") * F.col("n")) / F.sum("n")).alias("lng"))
                    .checkpoint())
-        centers_side = broadcast_if_small(centers)
     sizes = assigned.groupBy("city_name", "zone").agg(F.sum("n").alias("rides"),
                                                       F.count("*").alias("cells"))
     return (centers.join(sizes, ["city_name", "zone"])

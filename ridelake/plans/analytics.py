@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ridelake.operators import dedup, estimates, graph, learning, passes, spatial, vehicles
 from ridelake.plans.catalog import RideTables
+from ridelake.plans.sql_tables import WITH_MART, WITH_RIDES, WITH_RIDES_PASSES
 
 # Forecast horizon: the last two weeks of the ride history (UTC).
 FORECAST_START = dt.datetime(2024, 6, 17)
@@ -108,3 +109,120 @@ def ride_duration_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fare_anomaly_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     return learning.fare_anomaly_flags(RideTables(spark, data_dir).mart())
+
+
+# What each job returns, stated in SQL over the raw tables (see sql_tables).
+RIDES_LATEST_BY_KEY_SQL = """
+SELECT ride_id, vehicle_id, vehicle_type, time_ride_start, time_ride_end, lng_start, lat_start, lat_end,
+       lng_end, gross_amount, pass_purchase_id, city_name, loaded_at FROM (
+  SELECT *, row_number() OVER (PARTITION BY ride_id ORDER BY loaded_at DESC,
+           gross_amount DESC NULLS LAST, time_ride_end DESC NULLS LAST, source_file ASC) AS rn
+  FROM rides_raw WHERE ride_id IS NOT NULL)
+WHERE rn = 1"""
+
+PASS_UTILIZATION_SQL = WITH_RIDES_PASSES + """
+SELECT ids.pass_purchase_id, count(r.ride_id) AS rides,
+       count(DISTINCT CAST(timezone('UTC', r.time_ride_start) AS DATE)) AS active_days,
+       min(r.time_ride_start) AS first_ride_at, max(r.time_ride_start) AS last_ride_at
+FROM (SELECT DISTINCT pass_purchase_id FROM p WHERE pass_purchase_id IS NOT NULL) ids
+LEFT JOIN r ON r.pass_purchase_id = ids.pass_purchase_id
+GROUP BY ids.pass_purchase_id"""
+
+UNUSED_PASSES_SQL = WITH_RIDES_PASSES + """
+SELECT * FROM p WHERE pass_purchase_id IS NOT NULL
+  AND pass_purchase_id NOT IN (SELECT pass_purchase_id FROM r WHERE pass_purchase_id IS NOT NULL)"""
+
+PASS_REVENUE_RECONCILIATION_SQL = WITH_MART + """
+SELECT a.pass_purchase_id, a.pass_rows, a.price_total, b.mart_rows, b.allocated FROM
+  (SELECT pass_purchase_id, count(*) AS pass_rows, CAST(sum(gross_amount) AS DOUBLE) AS price_total
+   FROM p WHERE pass_purchase_id IS NOT NULL GROUP BY pass_purchase_id) a
+JOIN
+  (SELECT pass_purchase_id, count(*) AS mart_rows, CAST(sum(amount_pass) AS DOUBLE) AS allocated
+   FROM mp WHERE pass_purchase_id IS NOT NULL GROUP BY pass_purchase_id) b
+ON a.pass_purchase_id = b.pass_purchase_id"""
+
+RIDES_BEFORE_PURCHASE_SQL = WITH_RIDES_PASSES + """, f AS (
+  SELECT pass_purchase_id, min(time_purchase) AS first_purchase_at FROM p
+  WHERE pass_purchase_id IS NOT NULL AND time_purchase IS NOT NULL GROUP BY pass_purchase_id)
+SELECT r.ride_id, r.pass_purchase_id, r.time_ride_start, f.first_purchase_at,
+       (epoch_us(f.first_purchase_at) - epoch_us(r.time_ride_start)) / 60e6 AS minutes_before
+FROM r JOIN f ON r.pass_purchase_id = f.pass_purchase_id
+WHERE r.time_ride_start IS NOT NULL AND f.first_purchase_at > r.time_ride_start"""
+
+PASS_FIRST_RIDE_DELAY_SQL = WITH_RIDES_PASSES + """, f AS (
+  SELECT pass_purchase_id, min(time_purchase) AS purchased_at FROM p
+  WHERE pass_purchase_id IS NOT NULL AND time_purchase IS NOT NULL GROUP BY pass_purchase_id),
+g AS (
+  SELECT pass_purchase_id, min(time_ride_start) AS first_ride_at FROM r
+  WHERE pass_purchase_id IS NOT NULL AND time_ride_start IS NOT NULL GROUP BY pass_purchase_id)
+SELECT f.pass_purchase_id, purchased_at, first_ride_at,
+       (epoch_us(first_ride_at) - epoch_us(purchased_at)) / 60e6 AS delay_minutes
+FROM f JOIN g ON f.pass_purchase_id = g.pass_purchase_id"""
+
+PASS_WEEK_COHORTS_SQL = WITH_RIDES_PASSES + """, c AS (
+  SELECT pass_purchase_id,
+         CAST(date_trunc('week', CAST(timezone('UTC', min(time_purchase)) AS DATE)) AS DATE) AS cohort_week
+  FROM p WHERE pass_purchase_id IS NOT NULL AND time_purchase IS NOT NULL GROUP BY pass_purchase_id),
+s AS (SELECT cohort_week, count(*) AS cohort_passes FROM c GROUP BY cohort_week),
+x AS (
+  SELECT c.cohort_week, c.pass_purchase_id,
+         CAST(floor(datediff('day', c.cohort_week, CAST(timezone('UTC', r.time_ride_start) AS DATE)) / 7)
+              AS BIGINT) AS weeks_since
+  FROM r JOIN c ON r.pass_purchase_id = c.pass_purchase_id WHERE r.time_ride_start IS NOT NULL)
+SELECT x.cohort_week, weeks_since, max(s.cohort_passes) AS cohort_passes,
+       count(DISTINCT pass_purchase_id) AS active_passes, count(*) AS rides
+FROM x JOIN s ON s.cohort_week = x.cohort_week GROUP BY x.cohort_week, weeks_since"""
+
+VEHICLE_DAILY_USAGE_SQL = WITH_RIDES + """
+SELECT vehicle_id, CAST(timezone('UTC', time_ride_start) AS DATE) AS ride_day, count(*) AS rides,
+       CAST(coalesce(sum(CASE WHEN time_ride_end >= time_ride_start THEN
+         trunc((epoch_us(time_ride_end) - epoch_us(time_ride_start)) / 60e6) END), 0) AS BIGINT)
+         AS ride_minutes,
+       CAST(sum(gross_amount) AS DOUBLE) AS revenue
+FROM r WHERE vehicle_id IS NOT NULL AND time_ride_start IS NOT NULL
+GROUP BY vehicle_id, CAST(timezone('UTC', time_ride_start) AS DATE)"""
+
+VEHICLE_IDLE_GAPS_SQL = WITH_RIDES + """, v AS (
+  SELECT DISTINCT vehicle_id, ride_id, time_ride_start, time_ride_end FROM r
+  WHERE vehicle_id IS NOT NULL AND ride_id IS NOT NULL AND time_ride_start IS NOT NULL)
+SELECT vehicle_id, ride_id, time_ride_start, time_ride_end,
+       lag(ride_id) OVER w AS prev_ride_id,
+       (epoch_us(time_ride_start) - epoch_us(lag(time_ride_end) OVER w)) / 1e6 AS gap_secs
+FROM v WINDOW w AS (PARTITION BY vehicle_id ORDER BY time_ride_start, ride_id, time_ride_end NULLS LAST)"""
+
+OVERLAPPING_VEHICLE_RIDES_SQL = WITH_RIDES + """, v AS (
+  SELECT DISTINCT vehicle_id, ride_id, time_ride_start AS s, time_ride_end AS e FROM r
+  WHERE vehicle_id IS NOT NULL AND ride_id IS NOT NULL AND time_ride_start IS NOT NULL
+    AND time_ride_end > time_ride_start)
+SELECT a.vehicle_id, a.ride_id AS ride_id_a, b.ride_id AS ride_id_b,
+       max(epoch_us(least(a.e, b.e)) - epoch_us(greatest(a.s, b.s))) / 1e6 AS overlap_secs
+FROM v a JOIN v b ON a.vehicle_id = b.vehicle_id AND a.ride_id < b.ride_id AND a.s < b.e AND b.s < a.e
+GROUP BY a.vehicle_id, a.ride_id, b.ride_id"""
+
+TOP_VEHICLES_BY_REVENUE_SQL = WITH_RIDES + """, v AS (
+  SELECT city_name, vehicle_id, CAST(sum(gross_amount) AS DOUBLE) AS revenue FROM r
+  WHERE city_name IS NOT NULL AND vehicle_id IS NOT NULL GROUP BY city_name, vehicle_id)
+SELECT city_name, CAST(rank AS INTEGER) AS rank, vehicle_id, revenue FROM (
+  SELECT *, row_number() OVER (PARTITION BY city_name ORDER BY revenue DESC NULLS LAST, vehicle_id) AS rank
+  FROM v) WHERE rank <= 10"""
+
+RIDE_DISTANCE_SPEED_SQL = WITH_RIDES + """, d AS (
+  SELECT ride_id, city_name, time_ride_start, time_ride_end,
+         2 * 6371.0 * asin(sqrt(pow(sin(radians(lat_end - lat_start) / 2), 2)
+           + cos(radians(lat_start)) * cos(radians(lat_end)) * pow(sin(radians(lng_end - lng_start) / 2), 2)))
+           AS distance_km
+  FROM r WHERE lat_start IS NOT NULL AND lng_start IS NOT NULL AND lat_end IS NOT NULL
+    AND lng_end IS NOT NULL)
+SELECT ride_id, city_name, distance_km,
+       CASE WHEN time_ride_end > time_ride_start
+            THEN distance_km / ((epoch_us(time_ride_end) - epoch_us(time_ride_start)) / 3600e6) END AS speed_kmh
+FROM d"""
+
+OD_CELL_MATRIX_SQL = WITH_RIDES + """
+SELECT city_name, CAST(floor(lat_start * 100.0) AS BIGINT) AS start_lat_cell,
+       CAST(floor(lng_start * 100.0) AS BIGINT) AS start_lng_cell,
+       CAST(floor(lat_end * 100.0) AS BIGINT) AS end_lat_cell,
+       CAST(floor(lng_end * 100.0) AS BIGINT) AS end_lng_cell, count(*) AS rides
+FROM r WHERE city_name IS NOT NULL AND lat_start IS NOT NULL AND lng_start IS NOT NULL
+  AND lat_end IS NOT NULL AND lng_end IS NOT NULL
+GROUP BY ALL"""

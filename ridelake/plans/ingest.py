@@ -95,3 +95,57 @@ def days_to_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = RideTables(spark, data_dir).rides_raw()
     return refresh_days_of(raw, new_rows_since(raw, INCREMENT_START))
 
+
+
+# What each job returns, stated in SQL over the landing and load-request tables.
+_MATCHES_SQL = """
+  SELECT s.source_prefix, f.file_path, f.size_bytes
+  FROM load_sources s JOIN landing_files f
+    ON starts_with(f.file_path, s.source_prefix)
+   AND ends_with(f.file_path, '.' || (SELECT param_value FROM load_params
+                                     WHERE param_name = 'file_extension'))"""
+
+DISCOVER_SOURCE_FILES_SQL = _MATCHES_SQL
+
+SOURCE_GATE_SQL = "WITH mf AS (" + _MATCHES_SQL + """),
+g AS (
+  SELECT s.source_prefix, count(mf.file_path) AS n_files
+  FROM load_sources s LEFT JOIN mf ON mf.source_prefix = s.source_prefix GROUP BY s.source_prefix)
+SELECT source_prefix, n_files, n_files > 0 AS ready,
+       (SELECT coalesce(bool_and(n_files > 0), true) FROM g) AS all_ready
+FROM g"""
+
+VALIDATE_LOAD_SPEC_SQL = """
+WITH c AS (
+  SELECT source_prefix, CAST(generate_subscripts(table_columns, 1) AS BIGINT) AS position,
+         unnest(table_columns) AS col
+  FROM load_sources),
+x AS (
+  SELECT source_prefix, position, col.name AS column_name,
+         upper(coalesce(col.type, 'STRING')) AS column_type,
+         upper(coalesce(col.mode, 'NULLABLE')) AS column_mode
+  FROM c)
+SELECT *, column_name IS NOT NULL AND column_name <> ''
+          AND count(*) OVER (PARTITION BY source_prefix, column_name) = 1
+          AND column_type IN ('STRING', 'BYTES', 'INTEGER', 'INT64', 'FLOAT', 'FLOAT64', 'NUMERIC',
+                              'BIGNUMERIC', 'BOOLEAN', 'BOOL', 'TIMESTAMP', 'DATE', 'TIME', 'DATETIME')
+          AND column_mode IN ('NULLABLE', 'REQUIRED', 'REPEATED') AS valid
+FROM x"""
+
+SCHEMA_DRIFT_FILES_SQL = "WITH mf AS (" + _MATCHES_SQL + """),
+e AS (
+  SELECT source_prefix, array_to_string(list_transform(table_columns, lambda c: c.name), ',') AS expected
+  FROM load_sources),
+h AS (
+  SELECT file_path, regexp_replace(regexp_replace(line, '^\\ufeff', ''), '\\r$', '') AS header
+  FROM landing_lines WHERE line_no = 1)
+SELECT mf.source_prefix, mf.file_path, h.header
+FROM mf JOIN h ON h.file_path = mf.file_path JOIN e ON e.source_prefix = mf.source_prefix
+WHERE h.header <> e.expected"""
+
+DAYS_TO_REFRESH_SQL = """
+WITH nw AS (SELECT * FROM rides_raw WHERE loaded_at >= TIMESTAMPTZ '2024-06-01 00:00:00+00')
+SELECT CAST(timezone('UTC', time_ride_start) AS DATE) AS ride_day FROM nw
+UNION
+SELECT CAST(timezone('UTC', time_ride_start) AS DATE) FROM rides_raw
+WHERE pass_purchase_id IN (SELECT pass_purchase_id FROM nw WHERE pass_purchase_id IS NOT NULL)"""

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ridelake.plans.catalog import RideTables
+from ridelake.plans.sql_tables import WITH_MART, WITH_RIDES, WITH_RIDES_PASSES
 from ridelake.plans.warehouse import (PASSES_RAW, RIDES_RAW, Warehouse, build_mart_table, build_passes_dwh,
                                       build_rides_dwh as write_rides_dwh)
 from ridelake.session import run_folder
@@ -38,3 +39,11 @@ def build_rides_datamart(spark: SparkSession, data_dir: str) -> DataFrame:
     build_passes_dwh(wh)
     build_mart_table(wh)
     return wh.mart()
+
+
+# What each build stores, stated in SQL over the raw tables (see sql_tables).
+RIDES_DWH_SQL = WITH_RIDES + "SELECT * FROM r"
+
+PASS_PURCHASES_DWH_SQL = WITH_RIDES_PASSES + "SELECT * FROM p"
+
+RIDES_DATAMART_SQL = WITH_MART + "SELECT * FROM m"

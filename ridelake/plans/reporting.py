@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ridelake.operators import allocation, reports
 from ridelake.plans.catalog import REPORT_CITY, RideTables
+from ridelake.plans.sql_tables import WITH_MART, WITH_RIDES
 
 
 def list_cities(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,3 +77,107 @@ def weekday_hour_demand(spark: SparkSession, data_dir: str) -> DataFrame:
 def dropped_report_rides(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rides and fares the city report leaves out because their pass share is unknown."""
     return reports.dropped_report_rides(RideTables(spark, data_dir).mart())
+
+
+# What each report returns, stated in SQL over the raw tables (see sql_tables).
+LIST_CITIES_SQL = WITH_MART + "SELECT DISTINCT city_name FROM m"
+
+CITIES_ARRAY_SQL = WITH_MART + """
+SELECT CASE WHEN bool_or(city_name IS NULL)
+            THEN list_sort(list(city_name) FILTER (WHERE city_name IS NOT NULL)) || [NULL::VARCHAR]
+            ELSE list_sort(list(city_name) FILTER (WHERE city_name IS NOT NULL)) END AS cities
+FROM (SELECT DISTINCT city_name FROM m)"""
+
+HOURLY_RIDES_SQL = WITH_MART + """
+SELECT city_name, vehicle_type, ride_hour, count(ride_id) AS rides
+FROM m GROUP BY city_name, vehicle_type, ride_hour"""
+
+BUSIEST_SLOT_SQL = WITH_MART + """, h AS (
+  SELECT city_name, vehicle_type, ride_hour, count(ride_id) AS rides
+  FROM m GROUP BY city_name, vehicle_type, ride_hour)
+SELECT * FROM h
+ORDER BY rides DESC, city_name ASC NULLS LAST, vehicle_type ASC NULLS LAST, ride_hour ASC NULLS LAST
+LIMIT 1"""
+
+PEAK_HOUR_PER_GROUP_SQL = WITH_MART + """, h AS (
+  SELECT city_name, vehicle_type, ride_hour, count(ride_id) AS rides
+  FROM m WHERE ride_hour IS NOT NULL GROUP BY city_name, vehicle_type, ride_hour)
+SELECT city_name, vehicle_type, ride_hour AS peak_hour, rides FROM (
+  SELECT *, row_number() OVER (PARTITION BY city_name, vehicle_type
+                               ORDER BY rides DESC, ride_hour ASC) AS rn FROM h)
+WHERE rn = 1"""
+
+_METRICS_SQL = """count(u.ride_id) AS number_of_rides,
+  CAST(sum(u.amount_ride) AS DOUBLE) AS revenue_from_rides,
+  CAST(sum(u.amount_pass) AS DOUBLE) AS revenue_from_pass_purchases,
+  CAST(round(sum(u.amount_ride + u.amount_pass) / NULLIF(count(u.ride_id), 0)) AS DOUBLE)
+    AS avg_total_revenue_per_ride,
+  CAST(round(avg(u.ride_mins)) AS DOUBLE) AS avg_ride_duration_mins"""
+
+CITY_REPORT_SQL = WITH_MART + """, h AS (
+  SELECT city_name, vehicle_type, ride_hour, count(ride_id) AS rides
+  FROM m GROUP BY city_name, vehicle_type, ride_hour),
+top AS (
+  SELECT * FROM h
+  ORDER BY rides DESC, city_name ASC NULLS LAST, vehicle_type ASC NULLS LAST, ride_hour ASC NULLS LAST
+  LIMIT 1),
+u AS (SELECT * FROM m WHERE city_name = 'Velmora' AND amount_pass IS NOT NULL)
+SELECT u.vehicle_type, """ + _METRICS_SQL + """,
+  max(t.ride_hour) AS peak_hour
+FROM u LEFT JOIN top t ON t.city_name = u.city_name AND t.vehicle_type = u.vehicle_type
+GROUP BY u.vehicle_type"""
+
+_GROUP_PEAK_SQL = """, h AS (
+  SELECT city_name, vehicle_type, ride_hour, count(ride_id) AS rides
+  FROM m WHERE ride_hour IS NOT NULL AND vehicle_type IS NOT NULL
+  GROUP BY city_name, vehicle_type, ride_hour HAVING count(ride_id) > 0),
+pk AS (
+  SELECT city_name, vehicle_type, ride_hour AS peak_hour FROM (
+    SELECT *, row_number() OVER (PARTITION BY city_name, vehicle_type
+                                 ORDER BY rides DESC, ride_hour ASC) AS rn FROM h)
+  WHERE rn = 1)"""
+
+CITY_REPORT_PER_GROUP_PEAK_SQL = WITH_MART + _GROUP_PEAK_SQL + """,
+u AS (SELECT * FROM m WHERE city_name = 'Velmora' AND amount_pass IS NOT NULL),
+g AS (SELECT u.vehicle_type, """ + _METRICS_SQL + """ FROM u GROUP BY u.vehicle_type)
+SELECT g.*, pk.peak_hour FROM g
+LEFT JOIN pk ON pk.city_name = 'Velmora' AND pk.vehicle_type = g.vehicle_type"""
+
+ALL_CITIES_REPORT_SQL = WITH_MART + _GROUP_PEAK_SQL + """,
+u AS (SELECT * FROM m WHERE city_name IS NOT NULL AND amount_pass IS NOT NULL),
+g AS (SELECT u.city_name, u.vehicle_type, """ + _METRICS_SQL + """
+      FROM u GROUP BY u.city_name, u.vehicle_type)
+SELECT g.city_name, g.vehicle_type, g.number_of_rides, g.revenue_from_rides,
+       g.revenue_from_pass_purchases, g.avg_total_revenue_per_ride, g.avg_ride_duration_mins,
+       pk.peak_hour
+FROM g LEFT JOIN pk ON pk.city_name = g.city_name AND pk.vehicle_type = g.vehicle_type"""
+
+RIDES_PER_PASS_SQL = WITH_RIDES + """
+SELECT pass_purchase_id, count(ride_id) AS rides_per_pass FROM r
+WHERE pass_purchase_id IS NOT NULL GROUP BY pass_purchase_id"""
+
+DAILY_CITY_REVENUE_SQL = WITH_MART + """
+SELECT ride_day, city_name, vehicle_type, count(ride_id) AS rides,
+       CAST(sum(amount_ride) AS DOUBLE) AS ride_revenue, CAST(sum(amount_pass) AS DOUBLE) AS pass_revenue
+FROM m GROUP BY ride_day, city_name, vehicle_type"""
+
+REVENUE_ROLLUP_SQL = WITH_MART + """
+SELECT CASE grouping(city_name, vehicle_type) WHEN 0 THEN 'city_type' WHEN 1 THEN 'city'
+            ELSE 'total' END AS level,
+       city_name, vehicle_type, count(ride_id) AS rides,
+       CAST(sum(amount_ride) AS DOUBLE) AS ride_revenue, CAST(sum(amount_pass) AS DOUBLE) AS pass_revenue
+FROM m GROUP BY ROLLUP (city_name, vehicle_type)"""
+
+WEEKDAY_HOUR_DEMAND_SQL = WITH_MART + """, d AS (
+  SELECT isodow(ride_day) AS weekday, count(DISTINCT ride_day) AS days
+  FROM m WHERE ride_day IS NOT NULL GROUP BY isodow(ride_day))
+SELECT city_name, CAST(isodow(ride_day) AS BIGINT) AS weekday, ride_hour, count(ride_id) AS rides,
+       count(ride_id) / max(d.days) AS avg_per_day
+FROM m JOIN d ON d.weekday = isodow(m.ride_day)
+WHERE ride_day IS NOT NULL AND city_name IS NOT NULL
+GROUP BY city_name, isodow(ride_day), ride_hour"""
+
+DROPPED_REPORT_RIDES_SQL = WITH_MART + """
+SELECT city_name, vehicle_type, count(ride_id) AS dropped_rides,
+       CAST(sum(amount_ride) AS DOUBLE) AS dropped_fare
+FROM m WHERE amount_pass IS NULL GROUP BY city_name, vehicle_type"""

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ridelake.plans.catalog import RideTables
+from ridelake.plans.sql_tables import WITH_RIDES
 from ridelake.plans.warehouse import PASSES_RAW, RIDES_RAW, Warehouse, build_models
 from ridelake.session import run_folder
 from ridelake.streaming import landing, rides
@@ -83,3 +84,43 @@ def stream_ingest_and_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     writer = stream.writeStream.foreachBatch(landing.ingest_and_refresh_writer(wh, t.landing_listing(), t.load_spec))
     rides.run(writer, f"{root}/checkpoint")
     return wh.mart()
+
+
+# Final results of the streaming jobs, stated in SQL over the raw tables (see sql_tables).
+STREAM_DISTINCT_RIDES_SQL = WITH_RIDES + "SELECT * FROM r"
+
+STREAM_CITY_HOUR_COUNTS_SQL = WITH_RIDES + """
+SELECT city_name, time_bucket(INTERVAL 1 HOUR, timezone('UTC', time_ride_start)) AS window_start,
+       time_bucket(INTERVAL 1 HOUR, timezone('UTC', time_ride_start)) + INTERVAL 1 HOUR AS window_end,
+       count(*) AS rides
+FROM r WHERE city_name IS NOT NULL AND time_ride_start IS NOT NULL GROUP BY ALL"""
+
+STREAM_RIDES_PER_PASS_SQL = WITH_RIDES + """
+SELECT pass_purchase_id, count(ride_id) AS rides_per_pass FROM r
+WHERE pass_purchase_id IS NOT NULL GROUP BY pass_purchase_id"""
+
+STREAM_CITY_REVENUE_SLIDING_SQL = WITH_RIDES + """, w AS (
+  SELECT city_name, gross_amount,
+         time_bucket(INTERVAL 15 MINUTE, timezone('UTC', time_ride_start)) - k * INTERVAL 15 MINUTE
+           AS window_start
+  FROM r, range(0, 4) t(k)
+  WHERE city_name IS NOT NULL AND time_ride_start IS NOT NULL)
+SELECT city_name, window_start, count(*) AS rides, CAST(sum(gross_amount) AS DOUBLE) AS revenue
+FROM w GROUP BY city_name, window_start"""
+
+STREAM_VEHICLE_SESSIONS_SQL = WITH_RIDES + """, v AS (
+  SELECT vehicle_id, time_ride_start AS s FROM r
+  WHERE vehicle_id IS NOT NULL AND time_ride_start IS NOT NULL),
+g AS (
+  SELECT *, CASE WHEN lag(s) OVER (PARTITION BY vehicle_id ORDER BY s) > s - INTERVAL 30 MINUTE
+                 THEN 0 ELSE 1 END AS opens FROM v),
+k AS (SELECT *, sum(opens) OVER (PARTITION BY vehicle_id ORDER BY s
+                                 ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS sid FROM g)
+SELECT vehicle_id, min(s) AS session_start, max(s) + INTERVAL 30 MINUTE AS session_end, count(*) AS rides
+FROM k GROUP BY vehicle_id, sid"""
+
+STREAM_LATE_RIDE_ALERTS_SQL = """
+SELECT ride_id, city_name, time_ride_start, loaded_at,
+       (epoch_us(loaded_at) - epoch_us(time_ride_start)) / 3600e6 AS delay_hours
+FROM rides_raw
+WHERE time_ride_start IS NOT NULL AND epoch_us(loaded_at) - epoch_us(time_ride_start) > 24 * 3600e6"""
