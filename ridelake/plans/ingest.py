@@ -137,7 +137,9 @@ e AS (
   SELECT source_prefix, array_to_string(list_transform(table_columns, lambda c: c.name), ',') AS expected
   FROM load_sources),
 h AS (
-  SELECT file_path, regexp_replace(regexp_replace(line, '^\\ufeff', ''), '\\r$', '') AS header
+  SELECT file_path,
+         regexp_replace(CASE WHEN starts_with(line, chr(65279)) THEN substr(line, 2) ELSE line END,
+                        '\\r$', '') AS header
   FROM landing_lines WHERE line_no = 1)
 SELECT mf.source_prefix, mf.file_path, h.header
 FROM mf JOIN h ON h.file_path = mf.file_path JOIN e ON e.source_prefix = mf.source_prefix

@@ -75,25 +75,28 @@ def parse_lines(lines: DataFrame, spec: LoadSpec, source: SourceSpec) -> DataFra
     empty; bad lines carry NULL in every column.
     """
     text = F.regexp_replace(F.col("line"), "\r$", "")
+    n = len(source.columns)
     data = (lines.where(F.col("line_no") > spec.skip_leading_rows)
             .select("file_path", "line_no", text.alias("_text"))
             .where(F.col("_text") != "")
             .select("file_path", "line_no", csv_fields(F.col("_text"), spec.field_delimiter).alias("_f")))
-    raw_values, typed, problems = [], [], [F.size("_f") != len(source.columns)]
+    # One projection per step, so each field is unquoted and converted once.
+    raw = data.select("file_path", "line_no", F.size("_f").alias("_n"),
+                      *[csv_value(F.try_element_at(F.col("_f"), F.lit(i + 1))).alias(f"_r{i}")
+                        for i in range(n)])
+    typed = raw.select("*", *[convert(F.col(f"_r{i}"), c.type).alias(f"_t{i}")
+                              for i, c in enumerate(source.columns)])
+    problems = [F.col("_n") != n]
     for i, c in enumerate(source.columns):
-        raw = csv_value(F.try_element_at(F.col("_f"), F.lit(i + 1)))
-        value = convert(raw, c.type)
-        raw_values.append(raw.alias(f"_raw{i}"))
-        typed.append((c, value))
-        problems.append(raw.isNotNull() & value.isNull())
+        problems.append(F.col(f"_r{i}").isNotNull() & F.col(f"_t{i}").isNull())
         if c.mode == "REQUIRED":
-            problems.append(raw.isNull())
-    bad = reduce(lambda a, b: a | b, problems)
-    ok = F.coalesce(~bad, F.lit(False))
-    return data.select(
+            problems.append(F.col(f"_r{i}").isNull())
+    judged = typed.withColumn("line_ok", F.coalesce(~reduce(lambda a, b: a | b, problems), F.lit(False)))
+    return judged.select(
         "file_path", "line_no",
-        *[F.when(ok, value).cast(spark_type(c.type)).alias(c.name) for c, value in typed],
-        ok.alias("line_ok"))
+        *[F.when(F.col("line_ok"), F.col(f"_t{i}")).cast(spark_type(c.type)).alias(c.name)
+          for i, c in enumerate(source.columns)],
+        "line_ok")
 
 
 def parse_source_lines(lines: DataFrame, listing: DataFrame, spec: LoadSpec, prefix: str) -> DataFrame:
