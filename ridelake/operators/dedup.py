@@ -30,7 +30,8 @@ def latest_ride_versions(rides_raw: DataFrame) -> DataFrame:
     Ties on load time go to the greater fare (NULL lowest), then the later end
     (NULL lowest), then the smaller source file. ``min_by`` over a sort key
     built so that its minimum is the wanted row aggregates partially before
-    the shuffle, unlike a window over a possibly hot ride id.
+    the shuffle, unlike a window over a possibly hot ride id. Remaining ties
+    are broken by the other fields in table order, so the choice is stable.
     """
     payload = F.struct(*[F.col(c) for c in RIDE_COLUMNS], F.col("loaded_at"))
     order_key = F.struct(
@@ -40,6 +41,8 @@ def latest_ride_versions(rides_raw: DataFrame) -> DataFrame:
         F.col("time_ride_end").isNull().alias("k4"),
         (-F.unix_micros("time_ride_end")).alias("k5"),
         F.col("source_file").alias("k6"),
+        # Rows equal on all of the above: the remaining fields decide, NULL first.
+        *[F.col(c).alias(f"t_{c}") for c in RIDE_COLUMNS if c not in ("ride_id", "gross_amount", "time_ride_end")],
     )
     return (rides_raw.where(F.col("ride_id").isNotNull())
             .groupBy("ride_id")

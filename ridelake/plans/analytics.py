@@ -116,7 +116,10 @@ RIDES_LATEST_BY_KEY_SQL = """
 SELECT ride_id, vehicle_id, vehicle_type, time_ride_start, time_ride_end, lng_start, lat_start, lat_end,
        lng_end, gross_amount, pass_purchase_id, city_name, loaded_at FROM (
   SELECT *, row_number() OVER (PARTITION BY ride_id ORDER BY loaded_at DESC,
-           gross_amount DESC NULLS LAST, time_ride_end DESC NULLS LAST, source_file ASC) AS rn
+           gross_amount DESC NULLS LAST, time_ride_end DESC NULLS LAST, source_file ASC,
+           vehicle_id ASC NULLS FIRST, vehicle_type ASC NULLS FIRST, time_ride_start ASC NULLS FIRST,
+           lng_start ASC NULLS FIRST, lat_start ASC NULLS FIRST, lat_end ASC NULLS FIRST,
+           lng_end ASC NULLS FIRST, pass_purchase_id ASC NULLS FIRST, city_name ASC NULLS FIRST) AS rn
   FROM rides_raw WHERE ride_id IS NOT NULL)
 WHERE rn = 1"""
 
