@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ridelake.functions.text import city_key
 from ridelake.functions.timecols import iso_weekday
 from ridelake.operators.skew import broadcast_if_small
 
@@ -48,19 +49,35 @@ def hourly_demand_forecast(mart: DataFrame, forecast_start: dt.datetime, forecas
 
 
 # Feature sets tried from finest to coarsest; each backs off to the next when a
-# group has too few training rides.
+# group has too few training rides. City and type are compared by their keys,
+# so spelling variants ('Velmora ', 'E-Bike') pool with the main spelling.
 DURATION_LEVELS = [
-    ["city_name", "vehicle_type", "weekday", "ride_hour"],
-    ["city_name", "vehicle_type", "ride_hour"],
-    ["city_name", "vehicle_type", "weekday"],
-    ["city_name", "vehicle_type"],
+    ["city_key", "type_key", "weekday", "ride_hour"],
+    ["city_key", "type_key", "ride_hour"],
+    ["city_key", "type_key", "weekday"],
+    ["city_key", "type_key"],
+    ["type_key"],
 ]
 
 
+def type_key(vehicle_type: Column) -> Column:
+    """Vehicle type without case, spaces or punctuation: 'E-Bike' and 'ebike' agree."""
+    return F.lower(F.regexp_replace(vehicle_type, "[^\\p{L}\\p{N}]", ""))
+
+
+def _with_keys(rows: DataFrame) -> DataFrame:
+    """Add city_key (see functions.text.city_key) via a lookup of the distinct names."""
+    names = rows.select("city_name").distinct().where(F.col("city_name").isNotNull())
+    lookup = broadcast_if_small(names.select("city_name", city_key(F.col("city_name")).alias("city_key")))
+    return (rows.join(lookup, "city_name", "left")
+            .withColumn("type_key", type_key(F.col("vehicle_type"))))
+
+
 def _duration_rows(mart: DataFrame) -> DataFrame:
-    return (mart.where(F.col("ride_day").isNotNull() & F.col("ride_mins").between(0, 180))
+    rows = (mart.where(F.col("ride_day").isNotNull() & F.col("ride_mins").between(0, 180))
             .select("ride_id", "ride_day", "city_name", "vehicle_type", "ride_hour",
                     iso_weekday("ride_day").alias("weekday"), "ride_mins"))
+    return _with_keys(rows)
 
 
 def _medians(train: DataFrame, keys: list[str], min_rows: int) -> DataFrame:
@@ -84,7 +101,7 @@ def _predict(train: DataFrame, rows: DataFrame, levels: list[list[str]], min_row
 
 
 def ride_duration_model(mart: DataFrame, test_start: dt.date, validation_weeks: int = 4,
-                        min_rows: int = 20) -> DataFrame:
+                        min_rows: int = 30) -> DataFrame:
     """Predict ride minutes from city, vehicle type, weekday and hour; score rides from ``test_start``.
 
     The model is a back-off table of median minutes (medians minimise absolute
