@@ -45,8 +45,8 @@ def od_cell_matrix(rides: DataFrame) -> DataFrame:
             .agg(F.count("*").alias("rides")))
 
 
-def cell_flow_rank(rides: DataFrame, damping: float = 0.85, tolerance: float = 1e-12,
-                   max_iterations: int = 1000, steps_per_job: int = 10) -> DataFrame:
+def cell_flow_rank(rides: DataFrame, damping: float = 0.85, tolerance: float = 1e-11,
+                   max_iterations: int = 1000, steps_per_job: int = 20) -> DataFrame:
     """PageRank of grid cells over the weighted flow of rides between them.
 
     Nodes are all start and end cells; an edge u -> v (u != v) weighs the

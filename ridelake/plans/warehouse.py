@@ -22,8 +22,8 @@ from ridelake.schemas import (MART_COLUMNS, MART_SCHEMA, PARTITION_DAY, PASS_SCH
                               RIDE_SCHEMA, RIDES_RAW_SCHEMA)
 from ridelake.sources.loader import STATUS_OK, run_load
 from ridelake.sources.spec import LoadSpec
-from ridelake.sources.tables import (read_by_day, read_parquet, read_partitioned, stage, write_by_day,
-                                     write_partitioned)
+from ridelake.sources.tables import (path_exists, read_by_day, read_parquet, read_partitioned, stage,
+                                     write_by_day, write_partitioned)
 
 log = logging.getLogger(__name__)
 
@@ -45,11 +45,6 @@ class Warehouse:
         self.spark = spark
         self.root = root.rstrip("/")
         self.raw_seed = raw_seed or {}
-        for table, schema in ((RIDES_RAW, RIDES_RAW_SCHEMA), (PASSES_RAW, PASSES_RAW_SCHEMA)):
-            # Empty writes create the folders, so readers never miss them.
-            empty = spark.createDataFrame([], schema)
-            empty.write.mode("append").parquet(self.raw_path(table))
-            empty.write.mode("append").parquet(f"{self.stream_raw_path(table)}/batch=-1")
 
     def raw_path(self, table: str) -> str:
         """Folder that batch loads append to."""
@@ -79,9 +74,18 @@ class Warehouse:
         return f"{self.root}/_staging/{name}-{dt.datetime.now(dt.timezone.utc):%Y%m%d%H%M%S%f}"
 
     def _raw(self, table: str, schema) -> DataFrame:
-        loaded = read_parquet(self.spark, self.raw_seed.get(table, []) + [self.raw_path(table)], schema)
-        streamed = self.spark.read.parquet(self.stream_raw_path(table)).select(*schema.fieldNames())
-        return loaded.select(*schema.fieldNames()).unionByName(streamed)
+        """Seed tables, batch loads and streamed batches of one raw table, as one DataFrame."""
+        paths = [p for p in self.raw_seed.get(table, []) + [self.raw_path(table)]
+                 if path_exists(self.spark, p)]
+        parts = [read_parquet(self.spark, paths, schema)] if paths else []
+        if path_exists(self.spark, self.stream_raw_path(table)):
+            parts.append(self.spark.read.parquet(self.stream_raw_path(table)).select(*schema.fieldNames()))
+        if not parts:
+            return self.spark.createDataFrame([], schema)
+        df = parts[0].select(*schema.fieldNames())
+        for extra in parts[1:]:
+            df = df.unionByName(extra)
+        return df
 
     def rides_raw(self) -> DataFrame:
         return self._raw(RIDES_RAW, RIDES_RAW_SCHEMA)

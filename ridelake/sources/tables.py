@@ -10,6 +10,13 @@ from ridelake.functions.timecols import utc_day
 from ridelake.schemas import PARTITION_DAY, PASSES_RAW_SCHEMA, RIDES_RAW_SCHEMA
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists, asked of the Hadoop file system that serves it."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+
+
 def read_parquet(spark: SparkSession, paths: str | list[str], schema: T.StructType | None = None) -> DataFrame:
     """Read one or more Parquet paths, with an explicit schema when given."""
     paths = [paths] if isinstance(paths, str) else list(paths)
