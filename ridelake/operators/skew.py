@@ -85,6 +85,41 @@ def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> Dat
     return df
 
 
+# monotonically_increasing_id keeps the row index within a partition in its low 33 bits.
+_ROW_INDEX_BITS = 33
+
+
+def positions_within(df: DataFrame, group: list[str], order: list[str],
+                     name: str = "pos") -> DataFrame:
+    """Add the 1-based position of each row within its group, by ``order``.
+
+    A window over the group would sort a group holding a third of all rows in
+    one task. Instead the rows are range-partitioned on (group, order), which
+    splits a big group over many tasks, and sorted within each partition; a
+    row's id then counts its place in the partition. The ids are fixed by a
+    checkpoint, and a table with one row per (partition, group) run gives the
+    number of the group's rows in earlier partitions.
+    """
+    keys = [*group, *order]
+    ranged = (df.repartitionByRange(*keys).sortWithinPartitions(*keys)
+              .withColumn("_mid", F.monotonically_increasing_id())
+              .withColumn("_part", F.shiftright("_mid", _ROW_INDEX_BITS))
+              .checkpoint())
+    runs = ranged.groupBy("_part", *group).agg(F.count("*").alias("_n"),
+                                               F.min("_mid").alias("_first"))
+    earlier = Window.partitionBy(*group).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    runs = runs.select(*[F.col(c).alias(f"_r_{c}") for c in ["_part", *group]], "_first",
+                       F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
+    cond = F.col("_part") == F.col("_r__part")
+    for c in group:
+        cond = cond & F.col(c).eqNullSafe(F.col(f"_r_{c}"))
+    # One row per (partition, group) run: adaptive execution broadcasts it when
+    # its measured size is small, else the join stays a shuffle join.
+    joined = ranged.join(runs, cond)
+    pos = F.col("_before") + F.col("_mid") - F.col("_first") + 1
+    return joined.select(*df.columns, pos.alias(name))
+
+
 def skew_safe_join(big: DataFrame, small: DataFrame, key: str, how: str = "inner",
                    threshold: int = HOT_KEY_ROWS, limit: int = MAX_HOT_KEYS,
                    fanout: int = HOT_KEY_FANOUT) -> DataFrame:

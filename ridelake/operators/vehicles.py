@@ -6,9 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ridelake.functions.timecols import MICROS_PER_SECOND, utc_day, whole_minutes
-from ridelake.operators.skew import top_k_per_group
-
-MICROS_PER_HOUR = 3600 * MICROS_PER_SECOND
+from ridelake.operators.skew import positions_within, top_k_per_group
 
 
 def vehicle_daily_usage(rides: DataFrame) -> DataFrame:
@@ -58,28 +56,52 @@ def vehicle_idle_gaps(rides: DataFrame) -> DataFrame:
                          prev_id.alias("prev_ride_id"), gap.alias("gap_secs"))
 
 
-def overlapping_vehicle_rides(rides: DataFrame) -> DataFrame:
+# Spans holding more start events than this are matched block by block, so no
+# single row is expanded into an unbounded list of positions.
+OVERLAP_BLOCK = 4096
+
+
+def overlapping_vehicle_rides(rides: DataFrame, block: int = OVERLAP_BLOCK) -> DataFrame:
     """Pairs of different rides on one vehicle whose [start, end) intervals overlap.
 
-    A range join by hour: every interval is listed under each hour it spans,
-    and each other interval under the hour it starts in. An overlapping pair
-    always meets in the hour where the later of the two starts, so only
-    rides of the same vehicle starting within one hour of each other's span
-    are compared; no vehicle's rides are paired wholesale.
+    Each interval becomes a start event at its start and an end event at its
+    end; a vehicle's events are numbered in time order (an end sorts before a
+    start at the same instant, as intervals are half-open) without windowing
+    a whole vehicle in one task. The rides overlapping interval ``a`` that do
+    not start before it are exactly those whose start events lie between
+    a's two events, so the pairs come from an equi-join on (vehicle,
+    position) and the work grows with the number of overlaps, not with the
+    number of rides sharing a vehicle or an hour. Spans covering more than
+    ``block`` positions are joined per block of positions instead.
     """
     v = (_vehicle_rides(rides)
          .where(F.col("time_ride_end").isNotNull() & (F.col("time_ride_end") > F.col("time_ride_start")))
          .select("vehicle_id", "ride_id", F.unix_micros("time_ride_start").alias("s"),
                  F.unix_micros("time_ride_end").alias("e")))
-    spans = v.select("vehicle_id", F.col("ride_id").alias("a_id"), F.col("s").alias("a_s"),
-                     F.col("e").alias("a_e"),
-                     F.explode(F.sequence(F.floor(F.col("s") / MICROS_PER_HOUR),
-                                          F.floor((F.col("e") - 1) / MICROS_PER_HOUR))).alias("_hour"))
-    starts = v.select("vehicle_id", F.col("ride_id").alias("b_id"), F.col("s").alias("b_s"),
-                      F.col("e").alias("b_e"), F.floor(F.col("s") / MICROS_PER_HOUR).alias("_hour"))
-    pairs = (spans.join(starts, ["vehicle_id", "_hour"])
-             .where((F.col("a_id") != F.col("b_id")) & (F.col("a_s") <= F.col("b_s"))
-                    & (F.col("b_s") < F.col("a_e"))))
+    events = (v.select("vehicle_id", F.col("s").alias("_t"), F.lit(1).alias("_kind"), "ride_id", "s", "e")
+              .unionByName(v.select("vehicle_id", F.col("e").alias("_t"), F.lit(0).alias("_kind"),
+                                    "ride_id", "s", "e")))
+    events = positions_within(events, ["vehicle_id"], ["_t", "_kind", "ride_id", "s", "e"], "_pos")
+    spans = (events.groupBy("vehicle_id", F.col("ride_id").alias("a_id"), F.col("s").alias("a_s"),
+                            F.col("e").alias("a_e"))
+             .agg(F.min(F.when(F.col("_kind") == 1, F.col("_pos"))).alias("_from"),
+                  F.max(F.when(F.col("_kind") == 0, F.col("_pos"))).alias("_to"))
+             .where(F.col("_to") - F.col("_from") > 1))
+    b = events.where(F.col("_kind") == 1).select(
+        "vehicle_id", "_pos", F.col("ride_id").alias("b_id"), F.col("s").alias("b_s"),
+        F.col("e").alias("b_e"))
+    width = F.col("_to") - F.col("_from") - 1
+    short = (spans.where(width <= block)
+             .withColumn("_pos", F.explode(F.sequence(F.col("_from") + 1, F.col("_to") - 1)))
+             .join(b, ["vehicle_id", "_pos"]))
+    b_blocks = b.withColumn("_blk", F.floor(F.col("_pos") / block))
+    long = (spans.where(width > block)
+            .withColumn("_blk", F.explode(F.sequence(F.floor((F.col("_from") + 1) / block),
+                                                     F.floor((F.col("_to") - 1) / block))))
+            .join(b_blocks, ["vehicle_id", "_blk"])
+            .where((F.col("_pos") > F.col("_from")) & (F.col("_pos") < F.col("_to")))
+            .drop("_blk"))
+    pairs = short.unionByName(long).where(F.col("a_id") != F.col("b_id"))
     overlap = (F.least("a_e", "b_e") - F.col("b_s")) / F.lit(float(MICROS_PER_SECOND))
     return (pairs.groupBy("vehicle_id", F.least("a_id", "b_id").alias("ride_id_a"),
                           F.greatest("a_id", "b_id").alias("ride_id_b"))

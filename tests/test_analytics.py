@@ -7,8 +7,8 @@ import unicodedata
 import numpy as np
 from pyspark.sql import functions as F
 
-from ridelake.operators import estimates, graph, quality, spatial
-from ridelake.operators.skew import top_k_per_group
+from ridelake.operators import estimates, graph, quality, spatial, vehicles
+from ridelake.operators.skew import positions_within, top_k_per_group
 from ridelake.plans.catalog import RideTables
 from tests import fixtures as fx
 
@@ -122,3 +122,52 @@ def test_forecast_beats_last_week(spark, data_root):
         return j.agg(F.sum(F.abs(F.col("predicted") - F.coalesce("count", F.lit(0))))).first()[0]
 
     assert error(4) < error(1)
+
+
+def _brute_overlaps(rows):
+    versions = {(r[1], r[0], fx.ts(r[3]), fx.ts(r[4])) for r in rows
+                if r[0] and r[1] and r[3] and r[4] and fx.ts(r[4]) > fx.ts(r[3])}
+    best = {}
+    for va, ia, sa, ea in versions:
+        for vb, ib, sb, eb in versions:
+            if va != vb or ia >= ib:
+                continue
+            secs = (min(ea, eb) - max(sa, sb)).total_seconds()
+            if secs > 0:
+                best[(va, ia, ib)] = max(best.get((va, ia, ib), secs), secs)
+    return best
+
+
+def test_overlaps_match_all_pairs(spark):
+    # Invented rides on two vehicles: nested, touching, equal starts, a long ride spanning many
+    # others, two versions of one ride, a ride ending before it starts and one with no end.
+    base = dt.datetime(2024, 3, 1, 8, 0)
+    spans = [("n1", 0, 600), ("n2", 60, 120), ("t1", 600, 700), ("e1", 800, 900), ("e2", 800, 850),
+             ("long", 1000, 90_000), ("bad", 3000, 2000), ("none", 4000, None),
+             ("ver", 5000, 5100), ("ver", 5050, 5400)]
+    spans += [(f"s{i:02d}", 1100 + 300 * i, 1200 + 300 * i) for i in range(30)]
+    rows = []
+    for vehicle in ("v1", "v2"):
+        for rid, s, e in spans:
+            start = (base + dt.timedelta(seconds=s)).isoformat(" ")
+            end = None if e is None else (base + dt.timedelta(seconds=e)).isoformat(" ")
+            rows.append((rid, vehicle, "scooter", start, end, 4.1, 52.1, 52.2, 4.2, "1.00", None, "Alba"))
+    rows.append(rows[0])
+    expected = _brute_overlaps(rows)
+    for block in (4, 4096):
+        got = {(r["vehicle_id"], r["ride_id_a"], r["ride_id_b"]): r["overlap_secs"]
+               for r in vehicles.overlapping_vehicle_rides(fx.rides_raw(spark, rows), block).collect()}
+        assert got == expected
+
+
+def test_positions_within_hot_group(spark):
+    # One group holds most rows; positions must be dense and follow the order in every group.
+    rows = [("hot", i % 97, i) for i in range(3000)] + [(f"g{i % 5}", i, i) for i in range(200)]
+    df = spark.createDataFrame(rows, "grp string, a int, b int").repartition(7)
+    got = positions_within(df, ["grp"], ["a", "b"], "pos").collect()
+    by_group = {}
+    for r in got:
+        by_group.setdefault(r["grp"], []).append(((r["a"], r["b"]), r["pos"]))
+    for members in by_group.values():
+        members.sort()
+        assert [p for _, p in members] == list(range(1, len(members) + 1))
