@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridelake.functions.timecols import MICROS_PER_SECOND, utc_day, whole_minutes
@@ -29,31 +29,20 @@ def _vehicle_rides(rides: DataFrame) -> DataFrame:
 def vehicle_idle_gaps(rides: DataFrame) -> DataFrame:
     """For each ride, the previous ride of its vehicle and the idle seconds between them.
 
-    Rides are ordered by start, ride id, then end (NULL last). A vehicle's
-    rides are windowed per (vehicle, day) rather than per vehicle, so a
-    placeholder id shared by many vehicles does not land in one task; the
-    first ride of a day takes its predecessor from the last ride of the
-    vehicle's previous active day.
+    Rides are ordered by start, ride id, then end (NULL last) and numbered per
+    vehicle with a range-partitioned sort, so a placeholder id shared by many
+    vehicles is spread over many tasks; each ride then meets its predecessor
+    through an equi-join on (vehicle, position - 1).
     """
-    v = _vehicle_rides(rides).withColumn("_day", utc_day("time_ride_start"))
-    order = [F.col("time_ride_start"), F.col("ride_id"), F.asc_nulls_last("time_ride_end")]
-    w = Window.partitionBy("vehicle_id", "_day").orderBy(*order)
-    within = (v.withColumn("_pos", F.row_number().over(w))
-              .withColumn("_prev_id", F.lag("ride_id").over(w))
-              .withColumn("_prev_end", F.lag("time_ride_end").over(w)))
-    last_key = F.struct(F.col("time_ride_start"), F.col("ride_id"),
-                        F.col("time_ride_end").isNull(), F.col("time_ride_end"))
-    per_day = (v.groupBy("vehicle_id", "_day")
-               .agg(F.max_by(F.struct("ride_id", "time_ride_end"), last_key).alias("_last")))
-    wd = Window.partitionBy("vehicle_id").orderBy("_day")
-    per_day = per_day.select("vehicle_id", "_day", F.lag("_last").over(wd).alias("_before"))
-    joined = within.join(per_day, ["vehicle_id", "_day"], "left")
-    first = F.col("_pos") == 1
-    prev_id = F.when(first, F.col("_before.ride_id")).otherwise(F.col("_prev_id"))
-    prev_end = F.when(first, F.col("_before.time_ride_end")).otherwise(F.col("_prev_end"))
-    gap = (F.unix_micros("time_ride_start") - F.unix_micros(prev_end)) / F.lit(float(MICROS_PER_SECOND))
+    v = _vehicle_rides(rides).withColumn("_end_null", F.col("time_ride_end").isNull())
+    numbered = positions_within(v, ["vehicle_id"],
+                                ["time_ride_start", "ride_id", "_end_null", "time_ride_end"], "_pos")
+    prev = numbered.select("vehicle_id", (F.col("_pos") + 1).alias("_pos"),
+                           F.col("ride_id").alias("prev_ride_id"), F.col("time_ride_end").alias("_prev_end"))
+    joined = numbered.join(prev, ["vehicle_id", "_pos"], "left")
+    gap = (F.unix_micros("time_ride_start") - F.unix_micros("_prev_end")) / F.lit(float(MICROS_PER_SECOND))
     return joined.select("vehicle_id", "ride_id", "time_ride_start", "time_ride_end",
-                         prev_id.alias("prev_ride_id"), gap.alias("gap_secs"))
+                         "prev_ride_id", gap.alias("gap_secs"))
 
 
 # Spans holding more start events than this are matched block by block, so no
