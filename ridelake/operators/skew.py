@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ridelake.session import checkpoint_root
+
 # A key counts as hot when it holds at least this many rows ...
 HOT_KEY_ROWS = 200_000
 # ... and only the hottest keys up to this many are salted; the broadcast list
@@ -100,6 +102,7 @@ def positions_within(df: DataFrame, group: list[str], order: list[str],
     checkpoint, and a table with one row per (partition, group) run gives the
     number of the group's rows in earlier partitions.
     """
+    checkpoint_root(df.sparkSession)
     keys = [*group, *order]
     ranged = (df.repartitionByRange(*keys).sortWithinPartitions(*keys)
               .withColumn("_mid", F.monotonically_increasing_id())
