@@ -54,10 +54,12 @@ def cell_flow_rank(rides: DataFrame, damping: float = 0.85, tolerance: float = 1
     sum(r) = 1 (the teleport term and the rank of cells without out-edges
     are both spread evenly). Because c is the same for every cell, r is the
     normalised solution of z = d M z + 1/N, which needs no global sum per
-    step: steps run as chained DataFrame joins, ``steps_per_job`` at a time,
-    and are written to the checkpoint folder after each chain (bounding the
-    lineage a lost executor would recompute). Iteration stops when a chain
-    changes z by less than ``tolerance`` (summed absolute change).
+    step. Only the inflow M z of cells that edges reach is carried between
+    steps (every other cell keeps z = 1/N). Steps run as chained DataFrame
+    joins, ``steps_per_job`` at a time, and are written to the checkpoint
+    folder after each chain (bounding the lineage a lost executor would
+    recompute). Iteration stops when a chain changes z by less than
+    ``tolerance`` (summed absolute change).
     """
     spark = rides.sparkSession
     cells = _cells(rides)
@@ -77,23 +79,35 @@ def cell_flow_rank(rides: DataFrame, damping: float = 0.85, tolerance: float = 1
         return spark.createDataFrame([], "cell_lat bigint, cell_lng bigint, rank double")
     small = n <= MAX_BROADCAST_ROWS
     teleport = F.lit(1.0 / n)
-    z = nodes.withColumn("z", teleport)
+
+    def step(inflow: DataFrame | None) -> DataFrame:
+        # z(u) = d * inflow(u) + 1/N; a cell no edge reaches keeps z = 1/N, so
+        # only cells with inflow are carried from step to step.
+        if inflow is None:
+            weighted = edges.withColumn("_z", teleport)
+        else:
+            src = inflow.select(F.col("cell_lat").alias("u_lat"), F.col("cell_lng").alias("u_lng"), "_in")
+            weighted = (edges.join(F.broadcast(src) if small else src, ["u_lat", "u_lng"], "left")
+                        .withColumn("_z", F.lit(damping) * F.coalesce("_in", F.lit(0.0)) + teleport))
+        return (weighted.groupBy(F.col("v_lat").alias("cell_lat"), F.col("v_lng").alias("cell_lng"))
+                .agg(F.sum(F.col("_z") * F.col("p")).alias("_in")))
+
+    inflow = None
     for done in range(0, max_iterations, steps_per_job):
-        start = z
+        start = inflow
         for _ in range(steps_per_job):
-            src = z.select(F.col("cell_lat").alias("u_lat"), F.col("cell_lng").alias("u_lng"), "z")
-            inflow = (edges.join(F.broadcast(src) if small else src, ["u_lat", "u_lng"])
-                      .groupBy(F.col("v_lat").alias("cell_lat"), F.col("v_lng").alias("cell_lng"))
-                      .agg(F.sum(F.col("z") * F.col("p")).alias("_in")))
-            z = (nodes.join(inflow, ["cell_lat", "cell_lng"], "left")
-                 .select("cell_lat", "cell_lng",
-                         (F.lit(damping) * F.coalesce("_in", F.lit(0.0)) + teleport).alias("z")))
-        z = z.checkpoint()
-        before = start.select("cell_lat", "cell_lng", F.col("z").alias("_before"))
-        delta = (z.join(F.broadcast(before) if small else before, ["cell_lat", "cell_lng"])
-                 .agg(F.sum(F.abs(F.col("z") - F.col("_before")))).first()[0])
+            inflow = step(inflow)
+        inflow = inflow.checkpoint()
+        if start is None:
+            continue
+        before = start.select("cell_lat", "cell_lng", F.col("_in").alias("_before"))
+        change = F.abs(F.coalesce("_in", F.lit(0.0)) - F.coalesce("_before", F.lit(0.0)))
+        delta = (inflow.join(before, ["cell_lat", "cell_lng"], "full")
+                 .agg(F.sum(change)).first()[0] or 0.0) * damping
         if delta < tolerance:
             break
+    z = (nodes.join(inflow, ["cell_lat", "cell_lng"], "left")
+         .select("cell_lat", "cell_lng", (F.lit(damping) * F.coalesce("_in", F.lit(0.0)) + teleport).alias("z")))
     total = z.agg(F.sum("z")).first()[0]
     return z.select("cell_lat", "cell_lng", (F.col("z") / F.lit(total)).alias("rank"))
 
