@@ -71,23 +71,25 @@ def cell_flow_rank(rides: DataFrame, damping: float = 0.85, tolerance: float = 1
     out_w = edges.groupBy("u_lat", "u_lng").agg(F.sum("w").alias("out_w"))
     edges = (edges.join(out_w, ["u_lat", "u_lng"])
              .select("u_lat", "u_lng", "v_lat", "v_lng", (F.col("w") / F.col("out_w")).alias("p"))
+             .repartition("u_lat", "u_lng")
              .checkpoint())
     nodes = (flows.select(F.col("u_lat").alias("cell_lat"), F.col("u_lng").alias("cell_lng"))
              .union(flows.select("v_lat", "v_lng")).distinct().checkpoint())
     n = nodes.count()
     if n == 0:
         return spark.createDataFrame([], "cell_lat bigint, cell_lng bigint, rank double")
-    small = n <= MAX_BROADCAST_ROWS
     teleport = F.lit(1.0 / n)
 
     def step(inflow: DataFrame | None) -> DataFrame:
         # z(u) = d * inflow(u) + 1/N; a cell no edge reaches keeps z = 1/N, so
-        # only cells with inflow are carried from step to step.
+        # only cells with inflow are carried from step to step. The edges are
+        # stored hash-partitioned by source cell and the inflow comes out of
+        # an aggregate partitioned the same way, so the join shuffles neither.
         if inflow is None:
             weighted = edges.withColumn("_z", teleport)
         else:
             src = inflow.select(F.col("cell_lat").alias("u_lat"), F.col("cell_lng").alias("u_lng"), "_in")
-            weighted = (edges.join(F.broadcast(src) if small else src, ["u_lat", "u_lng"], "left")
+            weighted = (edges.join(src, ["u_lat", "u_lng"], "left")
                         .withColumn("_z", F.lit(damping) * F.coalesce("_in", F.lit(0.0)) + teleport))
         return (weighted.groupBy(F.col("v_lat").alias("cell_lat"), F.col("v_lng").alias("cell_lng"))
                 .agg(F.sum(F.col("_z") * F.col("p")).alias("_in")))
