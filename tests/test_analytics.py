@@ -29,6 +29,14 @@ def test_components_match_union_find(spark):
                    ("pass", "p3"): "p3", ("vehicle", "v4"): "p3"}
 
 
+def test_long_chain_of_links_is_one_component(spark):
+    # An invented chain of 601 nodes in scrambled order, a separate pair, a self-link and a null end.
+    chain = [((i * 191) % 601, ((i + 1) * 191) % 601) for i in range(600)]
+    links = spark.createDataFrame(chain + [(1000, 999), (2000, 2000), (3000, None)], "a long, b long")
+    got = {r["node"]: r["component"] for r in graph.connected_components(links).collect()}
+    assert got == {**{n: 0 for n in range(601)}, 999: 999, 1000: 999}
+
+
 def test_pagerank_matches_dense_solution(spark):
     # Four invented cells with flows a->b (2), b->c, c->a, a->c and a dangling cell d reached from c.
     a, b, c, d = (52.101, 4.101), (52.111, 4.111), (52.121, 4.121), (52.131, 4.131)
