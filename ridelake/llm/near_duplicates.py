@@ -160,7 +160,8 @@ def _confirmed(pairs: DataFrame, docs: DataFrame, shingle_words: int, percent: i
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
     kind = docs.schema["doc_id"].dataType.simpleString()
     path = run_folder(spark, "near-duplicate-shingles")
-    docs.join(wanted, "doc_id").mapInArrow(map_texts(work), f"doc_id {kind}, shingles array<long>").write.parquet(path)
+    # A shuffle join at every size: the list of candidates grows with the corpus.
+    docs.join(wanted.hint("merge"), "doc_id").mapInArrow(map_texts(work), f"doc_id {kind}, shingles array<long>").write.parquet(path)
     sets = spark.read.parquet(path)
     both = F.size(F.array_intersect("sa", "sb"))
     return (pairs.join(sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("sa")), "a")
