@@ -17,7 +17,7 @@ BLOCK_DOCS = 8
 # Blocks after which the schedule repeats, about: weights are rounded to this fraction.
 PERIOD = 1000
 # Documents of a source that are put in order together.
-_RUN_DOCS = 20_000
+_RUN_DOCS = 2_000
 
 
 def smoothed_weights(docs: DataFrame, exponent: float = 0.7, source_col: str = "source") -> DataFrame:
