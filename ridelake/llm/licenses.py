@@ -73,7 +73,8 @@ RULES = [
 # Every known sentence has one of these; texts without them are passed over.
 _TRIGGER = "(?i)licen[cs]e|copyright|permi|warrant|redistribut|rights|bsd|cc0|domain|endorse|©|\\(c\\)"
 _SENTENCE_END = re.compile(r"(?<=[.;:!?])\s+|\n\s*\n")
-_NOISE = re.compile(r"[\s*#\"'“”`]+|//+")
+_QUOTES = re.compile("[\"'“”`]")
+_NOISE = re.compile(r"(?:[\s*#]|//)+")
 _KNOWN = [(name, re.compile(pattern)) for name, pattern in SENTENCES.items()]
 
 
@@ -81,7 +82,7 @@ def known_sentences(text: str) -> list[tuple[str, str, int, int]]:
     """(identifier, version, start, end) of each licence sentence in ``text``, in order."""
     found, start = [], 0
     for end, following in [*((m.start(), m.end()) for m in _SENTENCE_END.finditer(text)), (len(text), len(text))]:
-        sentence = _NOISE.sub(" ", text[start:end].lower()).strip()
+        sentence = _NOISE.sub(" ", _QUOTES.sub("", text[start:end].lower())).strip()
         for name, pattern in _KNOWN:
             if match := pattern.search(sentence):
                 found.append((name, next((g for g in match.groups() if g), ""), start, end))

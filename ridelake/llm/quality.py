@@ -103,9 +103,9 @@ def quality_scores(docs: DataFrame, labels: DataFrame, trusted_docs: int = TRUST
     """
     trusted = trusted_sample(labels, trusted_docs)
     everything, good = bucket_counts(docs, trusted)
-    # One more count in every bucket keeps unseen ones finite.
-    ratio = np.log((good + 1) / (good.sum() + BUCKETS)) - np.log((everything + 1) / (everything.sum() + BUCKETS))
-    ratio = ratio if good.any() else np.zeros(BUCKETS)
+    # The trusted shares start from those of the corpus, so a few trusted texts reject nothing for lack of evidence.
+    share = np.maximum(everything, 1) / max(everything.sum(), 1)
+    ratio = np.log((good + BUCKETS * share) / ((good.sum() + BUCKETS) * share))
 
     added = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "score"]
     docs = docs.drop(*added, "base_failed", "kept")
