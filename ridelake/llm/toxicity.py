@@ -8,6 +8,7 @@ these features.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -17,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridelake.llm.words import NOT_ALPHANUMERIC, map_texts, mix, split_words
+from ridelake.session import run_folder
 
 LENGTHS = (4, 5, 6)
 BUCKETS = 1 << 20
@@ -27,6 +29,7 @@ LEAST_DOCS = 3
 # So are those whose log ratio is nearer to 0 than this, which say little.
 LEAST_RATIO = 1.0
 _STEPS = 80
+_COUNT_TASKS = 6
 _DECAY = 1e-4
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
@@ -77,30 +80,52 @@ def fit(docs: DataFrame, labels: DataFrame, fitted_docs: int = FITTED_DOCS) -> C
     sample = (labels.where("toxic in (0, 1) and doc_id is not null").select("doc_id", "toxic")
               .orderBy(F.xxhash64("doc_id"), "doc_id", "toxic").limit(fitted_docs))
 
-    def work(batch: pa.RecordBatch) -> pa.RecordBatch:
+    def grams(batch: pa.RecordBatch) -> pa.RecordBatch:
         buckets, text = _ngrams(batch.column("text"))
         order = np.argsort(text, kind="stable")
         parts = np.split(buckets[order], np.searchsorted(text[order], np.arange(1, batch.num_rows)))
         return pa.RecordBatch.from_arrays([batch.column("toxic"), pa.array([np.unique(p).tobytes() for p in parts])],
                                           ["toxic", "buckets"])
-    rows = (docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id").select(F.col("toxic").cast("int"), "text")
-            .mapInArrow(map_texts(work), "toxic int, buckets binary").collect())  # fitted_docs rows
-    label = np.array([r.toxic for r in rows], float)
-    share = (label.sum() + 1) / (len(label) + 2)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = np.zeros((2, BUCKETS), np.int64)
+        for batch in batches:
+            for label, buckets in zip(batch.column("toxic").to_pylist(), batch.column("buckets").to_pylist()):
+                seen[label][np.frombuffer(buckets, np.int32)] += 1
+        used = np.flatnonzero(seen.any(axis=0))
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(seen[0, used]), pa.array(seen[1, used])],
+                                         ["bucket", "n_clean", "n_toxic"])
+    spark = docs.sparkSession
+    path = run_folder(spark, "toxicity-sample")
+    (docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id").select(F.col("toxic").cast("int"), "text")
+     .mapInArrow(map_texts(grams), "toxic int, buckets binary").write.parquet(path))
+    fitted = spark.read.parquet(path)
+    label_counts = dict(fitted.groupBy("toxic").count().collect())
+    share = (label_counts.get(1, 0) + 1) / (sum(label_counts.values()) + 2)
     nothing = Classifier(np.zeros(BUCKETS, np.float32), float(np.log(share / (1 - share))))
-    if not 0 < label.sum() < len(label):
+    if len(label_counts) < 2:
         return nothing
-    size = np.array([len(r.buckets) // 4 for r in rows])
+    counts = (fitted.coalesce(_COUNT_TASKS).mapInArrow(count, "bucket long, n_clean long, n_toxic long")
+              .groupBy("bucket").agg(F.sum("n_clean").alias("n_clean"), F.sum("n_toxic").alias("n_toxic")).checkpoint())
+    clean, toxic = counts.agg(F.sum("n_clean"), F.sum("n_toxic")).first()
+    telling = (counts.where(F.col("n_clean") + F.col("n_toxic") >= LEAST_DOCS)
+               .select("bucket", (F.log((F.col("n_toxic") + 1) / F.lit(float(toxic + BUCKETS)))
+                                  - F.log((F.col("n_clean") + 1) / F.lit(float(clean + BUCKETS)))).alias("ratio"))
+               .where(F.abs("ratio") >= LEAST_RATIO).toPandas())
+    ratio = np.zeros(BUCKETS, np.float32)
+    ratio[telling.bucket] = telling.ratio
+
+    def keep_telling(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            all_ = (np.frombuffer(b, np.int32) for b in batch.column("buckets").to_pylist())
+            yield pa.RecordBatch.from_arrays([batch.column("toxic"), pa.array([b[ratio[b] != 0].tobytes() for b in all_], pa.binary())],
+                                             ["toxic", "buckets"])
+    rows = fitted.mapInArrow(keep_telling, "toxic int, buckets binary").collect()  # fitted_docs rows
+    label = np.array([r.toxic for r in rows], float)
+    row = np.repeat(np.arange(len(label), dtype=np.int32), [len(r.buckets) // 4 for r in rows])
     bucket = np.frombuffer(b"".join(r.buckets for r in rows), np.int32)
     del rows
-    row = np.repeat(np.arange(len(label), dtype=np.int32), size)
-    seen = np.bincount(bucket, minlength=BUCKETS)
-    toxic = np.bincount(bucket, label[row], BUCKETS)
-    ratio = np.log((toxic + 1) / (toxic.sum() + BUCKETS)) - np.log((seen - toxic + 1) / ((seen - toxic).sum() + BUCKETS))
-    ratio[(seen < LEAST_DOCS) | (np.abs(ratio) < LEAST_RATIO)] = 0
-    known = ratio[bucket] != 0
-    bucket, row = bucket[known], row[known]
-    value = ratio[bucket].astype(np.float32)
+    value = ratio[bucket]
     # Accelerated gradient descent on the mean log loss. Its curvature is at most a quarter of the largest mean square.
     rate = 4 / max(np.bincount(row, value * value, len(label)).mean(), 1.0)
     weight = ahead = np.zeros(BUCKETS)
