@@ -22,7 +22,11 @@ def rounded_ratio(numerator: Column, denominator: Column) -> Column:
 
     NULL when there is nothing to divide or the denominator is 0.
     """
-    return F.round(F.try_divide(numerator, F.when(denominator != 0, denominator)), 0).cast("double")
+    # Whole part and remainder are exact; a decimal quotient would be rounded once already.
+    divisor = F.when(denominator != 0, denominator)
+    rest = F.abs(numerator) % divisor
+    whole = (F.abs(numerator) - rest) / divisor + F.when(2 * rest >= divisor, 1).otherwise(0)
+    return (F.signum(numerator) * whole).cast("double")
 
 
 def rounded_mean(values: Column) -> Column:

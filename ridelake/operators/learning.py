@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ridelake.functions.text import city_key
-from ridelake.functions.timecols import iso_weekday
+from ridelake.functions.timecols import instant, iso_weekday
 from ridelake.operators.skew import broadcast_if_small
 
 MEDIAN_ACCURACY = 10_000
@@ -31,9 +31,9 @@ def hourly_demand_forecast(mart: DataFrame, forecast_start: dt.datetime, forecas
     """
     rides = mart.where(F.col("ride_day").isNotNull() & F.col("ride_hour").isNotNull()
                        & F.col("ride_id").isNotNull()).select("city_name", _slot(mart).alias("slot"))
-    start = F.lit(forecast_start).cast("timestamp")
+    start = instant(forecast_start)
     history = rides.where(F.col("slot") < start)
-    window_start = F.lit(forecast_start - dt.timedelta(weeks=weeks)).cast("timestamp")
+    window_start = instant(forecast_start - dt.timedelta(weeks=weeks))
     profile = (history.where(F.col("slot") >= window_start)
                .groupBy("city_name", iso_weekday("slot").alias("_wd"), F.hour("slot").alias("_h"))
                .agg((F.count("*") / F.lit(float(weeks))).alias("predicted")))

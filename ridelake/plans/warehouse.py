@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridelake.functions.timecols import utc_day
+from ridelake.functions.timecols import instant, utc_day
 from ridelake.operators import quality
 from ridelake.operators.allocation import build_mart, mart_rows
 from ridelake.operators.dedup import distinct_passes, distinct_rides
@@ -193,5 +193,5 @@ def _merge_days(wh: Warehouse, path: str, schema, new: DataFrame, day_of: str, n
 
 def new_rows_since(raw: DataFrame, since: dt.datetime) -> DataFrame:
     """Raw rows loaded at or after ``since``: the batch an incremental refresh folds in."""
-    return raw.where(F.col("loaded_at") >= F.lit(since).cast("timestamp"))
+    return raw.where(F.col("loaded_at") >= instant(since))
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -53,9 +54,17 @@ def source_gate(listing: DataFrame, spec: LoadSpec) -> DataFrame:
             .select("source_prefix", "n_files", "ready", "all_ready"))
 
 
-def _local_path(path):
-    """A file URI as a plain path, so listings from different readers compare equal."""
-    return F.regexp_replace(path, "^file:/+", "/")
+def _plain_path(path):
+    """A file's URL, as the readers give it, with its escapes (such as %20) undone; a local file's path alone."""
+    # url_decode would turn a plus sign into a space.
+    return F.url_decode(F.replace(F.regexp_replace(path, "^file:/+", "/"), F.lit("+"), F.lit("%2B")))
+
+
+def _qualified(spark: SparkSession, root: str) -> str:
+    """``root`` with the scheme and host of its file system, written like :func:`_plain_path`."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(root)
+    full = path.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(path).toString()
+    return re.sub("^file:/+", "/", full).rstrip("/") + "/"
 
 
 def read_landing_folder(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
@@ -67,19 +76,17 @@ def read_landing_folder(spark: SparkSession, root: str) -> tuple[DataFrame, Data
     its position within its split plus the lines of the earlier splits of the
     same file.
     """
-    base = root.rstrip("/") + "/"
-    plain_base = base.replace("file://", "", 1) if base.startswith("file://") else base
-    start = len(plain_base) + 1
+    base = _qualified(spark, root)
 
     def relative(path):
-        return F.substring(_local_path(path), start, 1 << 20)
+        return F.substring(_plain_path(path), len(base) + 1, 1 << 20)
 
-    files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(base)
-             .select("path", "length", "modificationTime"))
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root)
+             .select(F.col("_metadata.file_path").alias("path"), "length", "modificationTime"))
     listing = files.select(relative(F.col("path")).alias("file_path"),
                            F.col("length").alias("size_bytes"),
                            F.col("modificationTime").alias("modified_at"))
-    raw = (spark.read.option("recursiveFileLookup", "true").text(base)
+    raw = (spark.read.option("recursiveFileLookup", "true").text(root)
            .select("value", F.col("_metadata.file_path").alias("_path"),
                    F.col("_metadata.file_block_start").alias("_block"),
                    F.monotonically_increasing_id().alias("_seq")))

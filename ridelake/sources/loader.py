@@ -9,6 +9,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ridelake.functions.timecols import instant
 from ridelake.sources.csv_lines import parse_source_lines
 from ridelake.sources.landing import discover_source_files, source_gate
 from ridelake.sources.spec import LoadSpec
@@ -104,7 +105,7 @@ def good_rows(parsed: DataFrame, bad: DataFrame, prefix: str, loaded_at: dt.date
     cols = [c for c in parsed.columns if c not in ("file_path", "line_no", "line_ok")]
     return (parsed.join(rejected, "file_path", "left_anti")
             .select(*cols, F.col("file_path").alias("source_file"),
-                    F.lit(loaded_at).cast("timestamp").alias("loaded_at")))
+                    instant(loaded_at).alias("loaded_at")))
 
 
 def run_load(lines: DataFrame, listing: DataFrame, spec: LoadSpec, raw_paths: dict[str, str],
@@ -124,6 +125,8 @@ def run_load(lines: DataFrame, listing: DataFrame, spec: LoadSpec, raw_paths: di
     if not all(r["all_ready"] for r in gate):
         empty = spark.createDataFrame([], "status string, file string, table string, message string")
         return LoadResult(STATUS_NOT_READY, empty, {})
+    if not spec.sources:
+        return LoadResult(STATUS_OK, load_report(lines, listing, spec), {})
     parsed = {p: df.checkpoint() for p, df in parse_all(lines, listing, spec).items()}
     bad = bad_line_files(parsed, spec).checkpoint()
     appended = {}

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ridelake.functions.timecols import instant
 from ridelake.plans.warehouse import Warehouse, refresh_days
 from ridelake.streaming.rides import watched_folder
 from ridelake.sources.csv_lines import parse_lines, source_lines
@@ -34,7 +35,7 @@ def line_stream(spark: SparkSession, path: str, max_files_per_trigger: int | Non
     reader = spark.readStream.schema(LINES_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(*watched_folder(reader, path))
+    return reader.parquet(*watched_folder(spark, reader, path))
 
 
 def good_file_rows(batch: DataFrame, listing: DataFrame, spec: LoadSpec, prefix: str,
@@ -48,7 +49,7 @@ def good_file_rows(batch: DataFrame, listing: DataFrame, spec: LoadSpec, prefix:
     rejected = parsed.where(~F.col("line_ok")).select("file_path").distinct()
     return (parsed.join(rejected, "file_path", "left_anti")
             .select(F.col("file_path").alias("source_file"), "line_no", *source.names,
-                    F.lit(loaded_at).cast("timestamp").alias("loaded_at")))
+                    instant(loaded_at).alias("loaded_at")))
 
 
 def _now() -> dt.datetime:

@@ -21,9 +21,10 @@ from ridelake.schemas import RIDE_COLUMNS, RIDE_SCHEMA, RIDES_RAW_SCHEMA
 LATE_ALERT_HOURS = 24
 
 
-def watched_folder(reader, path: str) -> tuple[str]:
-    """A file stream watches a folder: a single ``*.parquet`` file is watched through its folder."""
-    if path.rstrip("/").endswith(".parquet"):
+def watched_folder(spark: SparkSession, reader, path: str) -> tuple[str]:
+    """A file stream watches a folder: a table that is a single file is watched through its folder."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    if location.getFileSystem(spark._jsc.hadoopConfiguration()).isFile(location):
         folder, name = path.rstrip("/").rsplit("/", 1)
         reader.option("pathGlobFilter", name)
         return (folder,)
@@ -35,7 +36,7 @@ def ride_stream(spark: SparkSession, path: str, max_files_per_trigger: int | Non
     reader = spark.readStream.schema(RIDES_RAW_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(*watched_folder(reader, path))
+    return reader.parquet(*watched_folder(spark, reader, path))
 
 
 def distinct_ride_rows(stream: DataFrame) -> DataFrame:

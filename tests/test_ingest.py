@@ -125,3 +125,22 @@ def test_landing_tables_parse(spark, small_dir):
     assert bad and all(r["bad_lines"] >= 1 and r["table_name"] == "rides_raw" for r in bad)
     spec = ingest.validate_load_spec(spark, small_dir)
     assert spec.where("NOT valid").count() == 0
+
+
+def test_file_names_with_spaces_and_escapes_keep_their_lines(spark, tmp_path):
+    from ridelake.sources.landing import read_landing_folder
+    names = ["rides_a b.csv", "rides_50%.csv", "rides_é+1.csv", "rides_%20.csv"]
+    for name in names:
+        (tmp_path / name).write_text("head\nline\n", encoding="utf-8")
+    for root in (str(tmp_path), f"file://{tmp_path}/"):
+        listing, lines = read_landing_folder(spark, root)
+        assert sorted(r.file_path for r in listing.collect()) == sorted(names)
+        assert sorted((r.file_path, r.line_no) for r in lines.collect()) == sorted((n, i) for n in names for i in (1, 2))
+
+
+def test_ratios_are_rounded_once(spark):
+    from pyspark.sql import functions as F
+    from ridelake.functions.money import rounded_ratio
+    rows = spark.createDataFrame([(114999999, 10000000), (115, 10), (-115, 10), (5, 0), (None, 1), (-4, 10)], "n long, d long")
+    got = [r[0] for r in rows.select(rounded_ratio(F.col("n").cast("decimal(38,0)"), F.col("d"))).collect()]
+    assert got == [11.0, 12.0, -12.0, None, None, 0.0]

@@ -43,3 +43,10 @@ def test_resume_after_stop(spark, scratch):
     hours = rides.read_changelog(spark, hours_out, ["city_name", "window_start"])
     assert hours.agg(F.sum("rides")).first()[0] == batch.where(
         "city_name IS NOT NULL AND time_ride_start IS NOT NULL").count()
+
+
+def test_a_table_of_part_files_streams_like_a_single_file(spark, small_dir, tmp_path):
+    from ridelake.streaming import jobs
+    spark.read.parquet(f"{small_dir}/rides_raw.parquet").repartition(3).write.parquet(f"{tmp_path}/rides_raw.parquet")
+    one, parts = (sorted(map(str, jobs.stream_city_hour_counts(spark, d).collect())) for d in (small_dir, str(tmp_path)))
+    assert one and one == parts
