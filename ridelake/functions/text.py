@@ -32,7 +32,7 @@ def csv_fields(line: Column, delimiter: str = ",") -> Column:
     Quoted fields keep their quotes here; see :func:`csv_value`.
     """
     d = re.escape(delimiter)
-    quoted = '"[^"]*+(?:""[^"]*+)*+"(?=' + d + '|$)'
+    quoted = '"[^"]*+(?:""[^"]*+)*+"(?=' + d + r'|\z)'
     plain = "[^" + d + "]*+"
     pattern = d + "(" + quoted + "|" + plain + ")"
     return F.regexp_extract_all(F.concat(F.lit(delimiter), line), F.lit(pattern), 1)
@@ -41,7 +41,7 @@ def csv_fields(line: Column, delimiter: str = ",") -> Column:
 def csv_value(field: Column) -> Column:
     """Unquote a raw field; an empty field (quoted or not) is NULL."""
     unquoted = F.when(
-        field.rlike('^".*"$'),
-        F.regexp_replace(F.regexp_extract(field, '^"(.*)"$', 1), '""', '"'),
+        field.rlike(r'(?s)\A".*"\z'),
+        F.regexp_replace(F.regexp_extract(field, r'(?s)\A"(.*)"\z', 1), '""', '"'),
     ).otherwise(field)
     return F.when(unquoted == "", F.lit(None).cast("string")).otherwise(unquoted)

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import datetime as dt
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ridelake.operators.allocation import days_to_refresh as refresh_days_of
 from ridelake.plans.catalog import RideTables
@@ -61,7 +63,28 @@ def load_landing_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the landing files into a fresh raw layer and return the per-file report."""
     t = RideTables(spark, data_dir)
     wh = _warehouse(spark, t, "load")
-    return loader.run_load(t.landing_lines(), t.landing_listing(), t.load_spec, wh.raw_paths).report
+    return loader.run_load(t.landing_lines(), t.landing_listing(), t.load_spec, wh.loads).report.drop("rows_added")
+
+
+def load_pending_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the landing files twice over and return both reports: the second run adds no row again."""
+    t = RideTables(spark, data_dir)
+    wh = _warehouse(spark, t, "load-pending")
+    spec = replace(t.load_spec, write_disposition=loader.APPEND)
+    reports = [loader.run_load(t.landing_lines(), t.landing_listing(), spec, wh.loads).report
+               .select(F.lit(run).cast("bigint").alias("run"), "file", "table", "status", "rows_added") for run in (1, 2)]
+    return reports[0].unionByName(reports[1])
+
+
+def replace_raw_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reload the raw tables from the landing files, and count the rows that each source file has in them."""
+    t = RideTables(spark, data_dir)
+    wh = _warehouse(spark, t, "replace-raw")
+    loader.run_load(t.landing_lines(), t.landing_listing(), replace(t.load_spec, write_disposition=loader.REPLACE), wh.loads)
+    counts = [raw.groupBy("source_file").agg(F.count("*").alias("rows"))
+              .select(F.lit(name).alias("table_name"), "source_file", "rows")
+              for name, raw in ((RIDES_RAW, wh.rides_raw()), (PASSES_RAW, wh.passes_raw()))]
+    return counts[0].unionByName(counts[1])
 
 
 def consumed_files(spark: SparkSession, data_dir: str, clean: bool = True) -> DataFrame:

@@ -1,6 +1,6 @@
 """The stored tables of one deployment and the jobs that load, build and refresh them.
 
-Layout under a root folder: ``raw/<table>`` (append-only loads),
+Layout under a root folder: ``loads`` (landing files, with a log of them),
 ``business/rides_dwh`` and ``business/pass_purchases_dwh`` (de-duplicated,
 partitioned by day) and ``mart/rides_datamart`` (partitioned by ride_day).
 """
@@ -20,6 +20,7 @@ from ridelake.operators.allocation import build_mart, mart_rows
 from ridelake.operators.dedup import distinct_passes, distinct_rides
 from ridelake.schemas import (MART_COLUMNS, MART_SCHEMA, PARTITION_DAY, PASS_SCHEMA, PASSES_RAW_SCHEMA,
                               RIDE_SCHEMA, RIDES_RAW_SCHEMA)
+from ridelake.sources.file_loads import FileLoads
 from ridelake.sources.loader import STATUS_OK, run_load
 from ridelake.sources.spec import LoadSpec
 from ridelake.sources.tables import (path_exists, read_by_day, read_parquet, read_partitioned, stage,
@@ -38,7 +39,7 @@ class Warehouse:
     """Paths and readers of the stored tables under ``root``.
 
     ``raw_seed`` optionally names existing raw tables (Parquet paths) that
-    the raw layer starts from; loads append under ``raw/`` beside them.
+    the raw layer starts from.
     """
 
     def __init__(self, spark: SparkSession, root: str, raw_seed: dict[str, list[str]] | None = None):
@@ -47,7 +48,7 @@ class Warehouse:
         self.raw_seed = raw_seed or {}
 
     def raw_path(self, table: str) -> str:
-        """Folder that batch loads append to."""
+        """Folder for raw rows that other tools append."""
         return f"{self.root}/raw/{table}"
 
     def stream_raw_path(self, table: str) -> str:
@@ -55,8 +56,9 @@ class Warehouse:
         return f"{self.root}/raw_stream/{table}"
 
     @property
-    def raw_paths(self) -> dict[str, str]:
-        return {t: self.raw_path(t) for t in (RIDES_RAW, PASSES_RAW)}
+    def loads(self) -> FileLoads:
+        """Loaded landing files, with the log of them."""
+        return FileLoads(self.spark, f"{self.root}/loads")
 
     @property
     def rides_dwh_path(self) -> str:
@@ -74,12 +76,20 @@ class Warehouse:
         return f"{self.root}/_staging/{name}-{dt.datetime.now(dt.timezone.utc):%Y%m%d%H%M%S%f}"
 
     def _raw(self, table: str, schema) -> DataFrame:
-        """Seed tables, batch loads and streamed batches of one raw table, as one DataFrame."""
+        """Seed tables, loaded files and streamed batches of one raw table, as one DataFrame.
+
+        Once a load has replaced the table, rows that came before it no longer count.
+        """
+        loaded, replaced_at = self.loads.current(table)
         paths = [p for p in self.raw_seed.get(table, []) + [self.raw_path(table)]
                  if path_exists(self.spark, p)]
         parts = [read_parquet(self.spark, paths, schema)] if paths else []
         if path_exists(self.spark, self.stream_raw_path(table)):
             parts.append(self.spark.read.parquet(self.stream_raw_path(table)).select(*schema.fieldNames()))
+        if replaced_at is not None:
+            parts = [part.where(F.col("loaded_at") > instant(replaced_at)) for part in parts]
+        if loaded:
+            parts.append(read_parquet(self.spark, loaded, schema))
         if not parts:
             return self.spark.createDataFrame([], schema)
         df = parts[0].select(*schema.fieldNames())
@@ -150,7 +160,7 @@ def refresh(wh: Warehouse, lines: DataFrame, listing: DataFrame, spec: LoadSpec,
     Status 1 (a feed has no file) loads nothing; status 2 (some file
     rejected) keeps the good files in raw but rebuilds nothing.
     """
-    load = run_load(lines, listing, spec, wh.raw_paths, loaded_at)
+    load = run_load(lines, listing, spec, wh.loads, loaded_at)
     if load.status != STATUS_OK:
         log.warning("load ended with status %d; models not rebuilt", load.status)
         return RefreshResult(load.status, load.report, None)

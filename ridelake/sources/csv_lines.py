@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ridelake.functions.text import csv_fields, csv_value
-from ridelake.operators.skew import broadcast_if_small
 from ridelake.sources.landing import discover_source_files
 from ridelake.sources.spec import LoadSpec, SourceSpec
 
@@ -62,7 +61,7 @@ def source_lines(lines: DataFrame, listing: DataFrame, spec: LoadSpec, source: S
     """Lines of the files that belong to ``source``, with the file's listing row."""
     files = (discover_source_files(listing, spec).where(F.col("source_prefix") == source.prefix)
              .select("file_path"))
-    return lines.join(broadcast_if_small(files), "file_path", "left_semi")
+    return lines.join(files, "file_path", "left_semi")
 
 
 def parse_lines(lines: DataFrame, spec: LoadSpec, source: SourceSpec) -> DataFrame:
@@ -74,7 +73,7 @@ def parse_lines(lines: DataFrame, spec: LoadSpec, source: SourceSpec) -> DataFra
     a value does not convert to its declared type, or a REQUIRED column is
     empty; bad lines carry NULL in every column.
     """
-    text = F.regexp_replace(F.col("line"), "\r$", "")
+    text = F.regexp_replace(F.col("line"), r"\r\z", "")
     n = len(source.columns)
     data = (lines.where(F.col("line_no") > spec.skip_leading_rows)
             .select("file_path", "line_no", text.alias("_text"))

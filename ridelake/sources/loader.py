@@ -6,14 +6,18 @@ import datetime as dt
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ridelake.functions.timecols import instant
+from ridelake.session import checkpoint_root
 from ridelake.sources.csv_lines import parse_source_lines
+from ridelake.sources.file_loads import FileLoads
 from ridelake.sources.landing import discover_source_files, source_gate
 from ridelake.sources.spec import LoadSpec
 
+# How a load treats the rows a raw table has already.
+APPEND, REPLACE = "WRITE_APPEND", "WRITE_TRUNCATE"
 STATUS_OK, STATUS_NOT_READY, STATUS_FILE_ERRORS = 0, 1, 2
 
 
@@ -46,16 +50,21 @@ def schema_drift_files(lines: DataFrame, listing: DataFrame, spec: LoadSpec) ->
         [(s.prefix, spec.field_delimiter.join(s.names)) for s in spec.sources],
         "source_prefix string, expected string")
     files = discover_source_files(listing, spec).select("source_prefix", "file_path")
-    header = F.regexp_replace(F.regexp_replace(F.col("line"), "^\\ufeff", ""), "\r$", "")
+    header = F.regexp_replace(F.regexp_replace(F.col("line"), "^\\ufeff", ""), r"\r\z", "")
     first = lines.where(F.col("line_no") == 1).select("file_path", header.alias("header"))
     return (files.join(first, "file_path").join(F.broadcast(expected), "source_prefix")
             .where(F.col("header") != F.col("expected"))
             .select("source_prefix", "file_path", "header"))
 
 
-def load_report(lines: DataFrame, listing: DataFrame, spec: LoadSpec,
-                bad_files: DataFrame | None = None) -> DataFrame:
-    """Outcome per (feed, matching file): status, file, table, message.
+def _rejection() -> Column:
+    """Why a file is rejected; NULL for a file without bad lines."""
+    return F.when(F.col("bad_lines").isNotNull(), F.format_string(
+        "rejected: %d line(s) cannot be loaded, first at line %d", F.col("bad_lines"), F.col("first_bad_line")))
+
+
+def load_report(lines: DataFrame, listing: DataFrame, spec: LoadSpec) -> DataFrame:
+    """What a first load would report per (feed, matching file): status, file, table, message.
 
     Empty when a feed has no file (the load does not start). A file with any
     bad line is an 'error' with a message; every other file, zero-byte ones
@@ -65,19 +74,15 @@ def load_report(lines: DataFrame, listing: DataFrame, spec: LoadSpec,
     if not spec.sources:
         return spark.createDataFrame([], "status string, file string, table string, message string")
     gate = source_gate(listing, spec).select("source_prefix", "all_ready")
-    bad = bad_files if bad_files is not None else bad_line_files(parse_all(lines, listing, spec), spec)
+    bad = bad_line_files(parse_all(lines, listing, spec), spec)
     tables = spark.createDataFrame([(s.prefix, s.table) for s in spec.sources],
                                    "source_prefix string, table string")
     files = (discover_source_files(listing, spec).join(F.broadcast(gate), "source_prefix")
              .where("all_ready").join(F.broadcast(tables), "source_prefix"))
     joined = files.join(bad.select("source_prefix", "file_path", "bad_lines", "first_bad_line"),
                         ["source_prefix", "file_path"], "left")
-    is_bad = F.col("bad_lines").isNotNull()
-    message = F.when(is_bad, F.format_string(
-        "rejected: %d line(s) cannot be loaded, first at line %d", F.col("bad_lines"),
-        F.col("first_bad_line")))
-    return joined.select(F.when(is_bad, "error").otherwise("ok").alias("status"),
-                         F.col("file_path").alias("file"), "table", message.alias("message"))
+    return joined.select(F.when(F.col("bad_lines").isNotNull(), "error").otherwise("ok").alias("status"),
+                         F.col("file_path").alias("file"), "table", _rejection().alias("message"))
 
 
 def consumed_files(report: DataFrame, clean: bool) -> DataFrame:
@@ -94,9 +99,10 @@ def report_json(report: DataFrame) -> DataFrame:
 
 @dataclass
 class LoadResult:
+    """``report`` has one row per (feed, matching file): status, file, table, message and rows_added."""
+
     status: int
     report: DataFrame
-    appended: dict[str, DataFrame]
 
 
 def good_rows(parsed: DataFrame, bad: DataFrame, prefix: str, loaded_at: dt.datetime) -> DataFrame:
@@ -108,32 +114,63 @@ def good_rows(parsed: DataFrame, bad: DataFrame, prefix: str, loaded_at: dt.date
                     instant(loaded_at).alias("loaded_at")))
 
 
-def run_load(lines: DataFrame, listing: DataFrame, spec: LoadSpec, raw_paths: dict[str, str],
+def _matching_files(listing: DataFrame, spec: LoadSpec, loads: FileLoads, replaces: bool) -> DataFrame:
+    """Each feed's files with ``skipped``: whether an earlier load has this version of the file."""
+    tables = listing.sparkSession.createDataFrame([(s.prefix, s.table) for s in spec.sources],
+                                                  "source_prefix string, table_name string")
+    versions = (loads.log().groupBy("table_name", "file_path")
+                .agg(F.max("modified_at").alias("loaded_version")))
+    known = F.coalesce(F.col("loaded_version") >= F.col("modified_at"), F.lit(False))
+    return (discover_source_files(listing, spec).join(tables, "source_prefix")
+            .join(listing.select("file_path", "modified_at"), "file_path")
+            .join(versions, ["table_name", "file_path"], "left")
+            .select("source_prefix", "table_name", "file_path", "size_bytes", "modified_at",
+                    (known & F.lit(not replaces)).alias("skipped")))
+
+
+def run_load(lines: DataFrame, listing: DataFrame, spec: LoadSpec, loads: FileLoads,
              loaded_at: dt.datetime | None = None) -> LoadResult:
-    """Load every matching landing file into its raw table and report each file.
-
-    Status 1 and nothing written when a feed has no file. Otherwise each
-    feed's lines are parsed once and kept in the checkpoint folder; files
-    with a bad line are rejected whole, and the rest are appended in one write
-    per feed (a write commits all its files or none). Status 0 when every
-    file loaded, else 2. ``raw_paths`` maps a raw table name to its folder.
-    Files are not deleted: :func:`consumed_files` lists those that may be.
+    """Load the landing files into their raw tables and report each file.
+
+    Status 1 and nothing written when a feed has no file. Otherwise files with a bad line
+    are rejected whole and the others are loaded. With WRITE_APPEND, files that an
+    earlier load has are skipped unless they were modified since. With WRITE_TRUNCATE, all
+    files are loaded and replace the tables they belong to; a table without a good file stays.
+    Status 0 when no file was rejected, else 2. Files are not deleted:
+    :func:`consumed_files` lists those that may be.
     """
+    if spec.write_disposition not in (APPEND, REPLACE):
+        raise ValueError(f"unsupported write disposition {spec.write_disposition!r}")
     spark = listing.sparkSession
     loaded_at = loaded_at or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     gate = source_gate(listing, spec).collect()
-    if not all(r["all_ready"] for r in gate):
-        empty = spark.createDataFrame([], "status string, file string, table string, message string")
-        return LoadResult(STATUS_NOT_READY, empty, {})
-    if not spec.sources:
-        return LoadResult(STATUS_OK, load_report(lines, listing, spec), {})
-    parsed = {p: df.checkpoint() for p, df in parse_all(lines, listing, spec).items()}
+    if not spec.sources or not all(r["all_ready"] for r in gate):
+        empty = spark.createDataFrame(
+            [], "status string, file string, table string, message string, rows_added bigint")
+        return LoadResult(STATUS_NOT_READY if spec.sources else STATUS_OK, empty)
+    checkpoint_root(spark)
+    replaces = spec.write_disposition == REPLACE
+    files = _matching_files(listing, spec, loads, replaces).checkpoint()
+    pending = files.where("not skipped")
+    parsed = {s.prefix: parse_source_lines(lines, pending.where(F.col("source_prefix") == s.prefix), spec, s.prefix)
+              .checkpoint() for s in spec.sources}
     bad = bad_line_files(parsed, spec).checkpoint()
-    appended = {}
+    load_id = loads.new_load()
     for s in spec.sources:
-        rows = good_rows(parsed[s.prefix], bad, s.prefix, loaded_at)
-        rows.write.mode("append").parquet(raw_paths[s.table])
-        appended[s.table] = rows
-    report = load_report(lines, listing, spec, bad).checkpoint()
-    errors = report.where(F.col("status") == "error").limit(1).count()
-    return LoadResult(STATUS_FILE_ERRORS if errors else STATUS_OK, report, appended)
+        loads.write(load_id, s.table, good_rows(parsed[s.prefix], bad, s.prefix, loaded_at))
+    sizes = reduce(DataFrame.unionByName, [
+        df.groupBy("file_path").agg(F.count("*").alias("n")).withColumn("source_prefix", F.lit(prefix))
+        for prefix, df in parsed.items()])
+    key = ["source_prefix", "file_path"]
+    status = F.when(F.col("skipped"), "skipped").when(F.col("bad_lines").isNotNull(), "error").otherwise("ok")
+    outcome = (files.join(bad.drop("table_name"), key, "left").join(sizes, key, "left")
+               .withColumn("status", status)
+               .withColumn("rows_added", F.when(F.col("status") == "ok", F.coalesce("n", F.lit(0))).otherwise(0))
+               .checkpoint())
+    loads.commit(outcome.where("status = 'ok'").select(
+        F.lit(load_id).alias("load_id"), instant(loaded_at).alias("loaded_at"), "table_name", "file_path",
+        "modified_at", F.col("rows_added").alias("rows"), F.lit(replaces).alias("replaces")))
+    report = outcome.select("status", F.col("file_path").alias("file"), F.col("table_name").alias("table"),
+                            _rejection().alias("message"), F.col("rows_added").cast("bigint").alias("rows_added"))
+    errors = report.where("status = 'error'").limit(1).count()
+    return LoadResult(STATUS_FILE_ERRORS if errors else STATUS_OK, report)

@@ -1,5 +1,6 @@
 """Feed discovery, the readiness gate, CSV line parsing and the file loader."""
 
+import dataclasses
 import datetime as dt
 import os
 from decimal import Decimal
@@ -8,6 +9,8 @@ from pyspark.sql import functions as F
 
 from ridelake.sources import landing, loader
 from ridelake.sources.csv_lines import parse_lines, parse_source_lines
+from ridelake.sources.file_loads import FileLoads
+from ridelake.schemas import RIDES_RAW_SCHEMA
 from ridelake.sources.spec import ColumnSpec, LoadSpec, SourceSpec
 
 RIDE_COLS = ["ride_id", "vehicle_id", "vehicle_type", "time_ride_start", "time_ride_end", "lng_start",
@@ -77,14 +80,14 @@ def test_load_report_and_rejection(spark, scratch):
     listing = _listing(spark, [("rides_a.csv", 100), ("rides_b.csv", 100), ("pass_purchases_e.csv", 0)])
     lines = _lines(spark, {"rides_a.csv": [HEADER, GOOD, QUOTES],
                            "rides_b.csv": [HEADER, GOOD.replace("r1,", "r5,", 1), GOOD.replace("2.005", "oops")]})
-    raw = {"rides_raw": os.path.join(scratch, "rides"), "pass_purchases_raw": os.path.join(scratch, "passes")}
-    result = loader.run_load(lines, listing, SPEC, raw, dt.datetime(2024, 7, 1, 3))
+    loads = FileLoads(spark, scratch)
+    result = loader.run_load(lines, listing, SPEC, loads, dt.datetime(2024, 7, 1, 3))
     assert result.status == loader.STATUS_FILE_ERRORS
     report = {r["file"]: (r["status"], r["table"], r["message"]) for r in result.report.collect()}
     assert report["rides_a.csv"] == ("ok", "rides_raw", None)
     assert report["pass_purchases_e.csv"] == ("ok", "pass_purchases_raw", None)
     assert report["rides_b.csv"][0] == "error" and report["rides_b.csv"][2]
-    stored = spark.read.parquet(raw["rides_raw"])
+    stored = loads.read("rides_raw", RIDES_RAW_SCHEMA)
     assert sorted(r["ride_id"] for r in stored.collect()) == ["r1", "r2"]
     assert {r["source_file"] for r in stored.collect()} == {"rides_a.csv"}
     consumed = {r["file_path"] for r in loader.consumed_files(result.report, True).collect()}
@@ -97,10 +100,9 @@ def test_load_report_and_rejection(spark, scratch):
 def test_gate_failure_loads_nothing(spark, scratch):
     listing = _listing(spark, [("rides_a.csv", 100)])
     lines = _lines(spark, {"rides_a.csv": [HEADER, GOOD]})
-    raw = {"rides_raw": os.path.join(scratch, "rides"), "pass_purchases_raw": os.path.join(scratch, "passes")}
-    result = loader.run_load(lines, listing, SPEC, raw)
+    result = loader.run_load(lines, listing, SPEC, FileLoads(spark, scratch))
     assert result.status == loader.STATUS_NOT_READY and result.report.count() == 0
-    assert not os.path.exists(raw["rides_raw"])
+    assert os.listdir(scratch) == []
 
 
 def test_read_landing_folder(spark, scratch):
@@ -144,3 +146,31 @@ def test_ratios_are_rounded_once(spark):
     rows = spark.createDataFrame([(114999999, 10000000), (115, 10), (-115, 10), (5, 0), (None, 1), (-4, 10)], "n long, d long")
     got = [r[0] for r in rows.select(rounded_ratio(F.col("n").cast("decimal(38,0)"), F.col("d"))).collect()]
     assert got == [11.0, 12.0, -12.0, None, None, 0.0]
+
+
+def test_files_load_once_unless_modified_or_replaced(spark, scratch):
+    loads = FileLoads(spark, scratch)
+    listing = _listing(spark, [("rides_a.csv", 100), ("rides_b.csv", 100), ("pass_purchases_e.csv", 0)])
+    lines = _lines(spark, {"rides_a.csv": [HEADER, GOOD, GOOD], "rides_b.csv": [HEADER, "oops"]})
+
+    def load(files=listing, **changes):
+        result = loader.run_load(lines, files, dataclasses.replace(SPEC, **changes), loads)
+        report = {r["file"]: (r["status"], r["rows_added"]) for r in result.report.collect()}
+        return report, loads.read("rides_raw", RIDES_RAW_SCHEMA).count()
+
+    assert load() == ({"rides_a.csv": ("ok", 2), "rides_b.csv": ("error", 0), "pass_purchases_e.csv": ("ok", 0)}, 2)
+    assert load() == ({"rides_a.csv": ("skipped", 0), "rides_b.csv": ("error", 0),
+                       "pass_purchases_e.csv": ("skipped", 0)}, 2)
+    later = listing.withColumn("modified_at", F.expr("modified_at + interval 1 second"))
+    assert load(later)[1] == 4
+    for _ in range(2):
+        report, rows = load(write_disposition="WRITE_TRUNCATE")
+        assert report["rides_a.csv"] == ("ok", 2) and rows == 2
+
+
+def test_line_ends_inside_fields_are_kept(spark):
+    # Made-up lines: a doubled carriage return at the end, and quoted fields holding line separators.
+    city = ['"a\rb"', '"a\u2028b"', '"c\r"', 'd\r']
+    lines = _lines(spark, {"rides_a.csv": [HEADER, *(GOOD.rsplit(',"', 1)[0] + "," + c + "\r" for c in city)]})
+    got = [r["city_name"] for r in parse_lines(lines, SPEC, SPEC.source("rides")).orderBy("line_no").collect()]
+    assert got == ["a\rb", "a\u2028b", "c\r", "d\r"]
