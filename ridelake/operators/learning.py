@@ -7,9 +7,9 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ridelake.functions.text import city_key
 from ridelake.functions.timecols import instant, iso_weekday
-from ridelake.operators.skew import broadcast_if_small
+from ridelake.operators.cities import type_key, with_city_key
+from ridelake.session import checkpoint_root
 
 MEDIAN_ACCURACY = 10_000
 
@@ -60,44 +60,32 @@ DURATION_LEVELS = [
 ]
 
 
-def type_key(vehicle_type: Column) -> Column:
-    """Vehicle type without case, spaces or punctuation: 'E-Bike' and 'ebike' agree."""
-    return F.lower(F.regexp_replace(vehicle_type, "[^\\p{L}\\p{N}]", ""))
-
-
-def _with_keys(rows: DataFrame) -> DataFrame:
-    """Add city_key (see functions.text.city_key) via a lookup of the distinct names."""
-    names = rows.select("city_name").distinct().where(F.col("city_name").isNotNull())
-    lookup = broadcast_if_small(names.select("city_name", city_key(F.col("city_name")).alias("city_key")))
-    return (rows.join(lookup, "city_name", "left")
-            .withColumn("type_key", type_key(F.col("vehicle_type"))))
-
-
 def _duration_rows(mart: DataFrame) -> DataFrame:
     rows = (mart.where(F.col("ride_day").isNotNull() & F.col("ride_mins").between(0, 180))
             .select("ride_id", "ride_day", "city_name", "vehicle_type", "ride_hour",
                     iso_weekday("ride_day").alias("weekday"), "ride_mins"))
-    return _with_keys(rows)
+    return with_city_key(rows).withColumn("type_key", type_key(F.col("vehicle_type")))
 
 
-def _medians(train: DataFrame, keys: list[str], min_rows: int) -> DataFrame:
-    return (train.groupBy(*keys)
-            .agg(F.percentile_approx("ride_mins", 0.5, MEDIAN_ACCURACY).cast("double").alias("_med"),
-                 F.count("*").alias("_n"))
-            .where(F.col("_n") >= min_rows).drop("_n"))
+def _level_medians(train: DataFrame, min_rows: int) -> list[DataFrame]:
+    """For each feature set, the median ride minutes of its groups with at least ``min_rows`` rides."""
+    return [(train.groupBy(*keys)
+             .agg(F.percentile_approx("ride_mins", 0.5, MEDIAN_ACCURACY).cast("double").alias(f"level_{i}"),
+                  F.count("*").alias("n"))
+             .where(F.col("n") >= min_rows).drop("n")) for i, keys in enumerate(DURATION_LEVELS)]
 
 
-def _predict(train: DataFrame, rows: DataFrame, levels: list[list[str]], min_rows: int) -> DataFrame:
-    """Median ride minutes of the finest level with enough rows, else the overall median."""
+def _with_predictions(train: DataFrame, rows: DataFrame, min_rows: int) -> DataFrame:
+    """``rows`` with ``from_0``, ``from_1`` ...: the finest median from that level on, else the overall median."""
     overall = train.agg(F.percentile_approx("ride_mins", 0.5, MEDIAN_ACCURACY).cast("double")).first()[0]
     out = rows
-    preds = []
-    for i, keys in enumerate(levels):
-        med = broadcast_if_small(_medians(train, keys, min_rows).withColumnRenamed("_med", f"_m{i}"))
-        cond = [out[k].eqNullSafe(med[k]) for k in keys]
-        out = out.join(med, cond, "left").select(out["*"], med[f"_m{i}"])
-        preds.append(F.col(f"_m{i}"))
-    return out.withColumn("predicted_mins", F.coalesce(*preds, F.lit(overall)))
+    for keys, medians in zip(DURATION_LEVELS, _level_medians(train, min_rows)):
+        of = {k: f"of_{k}" for k in keys}
+        same = [F.col(k).eqNullSafe(F.col(of[k])) for k in keys]
+        out = out.join(medians.withColumnsRenamed(of), same, "left").drop(*of.values())
+    levels = [F.col(f"level_{i}") for i in range(len(DURATION_LEVELS))]
+    return out.select(*rows.columns, *[F.coalesce(*levels[i:], F.lit(overall)).alias(f"from_{i}")
+                                       for i in range(len(levels))])
 
 
 def ride_duration_model(mart: DataFrame, test_start: dt.date, validation_weeks: int = 4,
@@ -109,60 +97,15 @@ def ride_duration_model(mart: DataFrame, test_start: dt.date, validation_weeks:
     ``validation_weeks`` of the training period, then the tables are refitted
     on all training rows. Returns ride_id, ride_mins and predicted_mins.
     """
-    rows = _duration_rows(mart)
+    checkpoint_root(mart.sparkSession)
+    rows = _duration_rows(mart).checkpoint()
     start = F.lit(test_start).cast("date")
-    train = rows.where(F.col("ride_day") < start).checkpoint()
-    test = rows.where(F.col("ride_day") >= start)
+    train, test = rows.where(F.col("ride_day") < start), rows.where(F.col("ride_day") >= start)
     val_start = F.lit(test_start - dt.timedelta(weeks=validation_weeks)).cast("date")
     fit, val = train.where(F.col("ride_day") < val_start), train.where(F.col("ride_day") >= val_start)
-    best, best_err = len(DURATION_LEVELS) - 1, None
-    for i in range(len(DURATION_LEVELS)):
-        scored = _predict(fit, val, DURATION_LEVELS[i:], min_rows)
-        err = scored.agg(F.avg(F.abs(F.col("ride_mins") - F.col("predicted_mins")))).first()[0]
-        if err is not None and (best_err is None or err < best_err):
-            best, best_err = i, err
-    scored = _predict(train, test, DURATION_LEVELS[best:], min_rows)
-    return scored.select("ride_id", "ride_mins", "predicted_mins")
-
-
-# Rides per (type, city, duration band) needed before fares are judged against it.
-FARE_MIN_GROUP = 30
-# Robust z-score above which a fare is flagged (Iglewicz and Hoaglin).
-FARE_Z_LIMIT = 3.5
-
-
-def fare_anomaly_flags(mart: DataFrame) -> DataFrame:
-    """Rides whose fare is unusual for their vehicle type, city and duration band.
-
-    Compares each fare with the median of its group using the median absolute
-    deviation (robust to the outliers being looked for); also flags negative
-    fares and fares on rides of zero or negative length. Output: one row per
-    flagged ride with the expected fare, the robust score and the reason.
-    """
-    band = (F.when(F.col("ride_mins").isNull(), F.lit(-1))
-            .when(F.col("ride_mins") < 5, 0).when(F.col("ride_mins") < 10, 1)
-            .when(F.col("ride_mins") < 20, 2).when(F.col("ride_mins") < 40, 3).otherwise(4))
-    rides = (mart.where(F.col("amount_ride").isNotNull())
-             .select("ride_id", "city_name", "vehicle_type", "ride_day", "ride_mins",
-                     F.col("amount_ride").cast("double").alias("fare"), band.alias("band")))
-    keys = ["vehicle_type", "city_name", "band"]
-    med = (rides.groupBy(*keys)
-           .agg(F.percentile_approx("fare", 0.5, MEDIAN_ACCURACY).alias("expected_fare"),
-                F.count("*").alias("_n")))
-    med_b = broadcast_if_small(med)
-    cond = [rides[k].eqNullSafe(med_b[k]) for k in keys]
-    with_med = rides.join(med_b, cond, "left").select(rides["*"], "expected_fare", "_n")
-    dev = F.abs(F.col("fare") - F.col("expected_fare"))
-    mad = (with_med.groupBy(*keys)
-           .agg(F.percentile_approx(dev, 0.5, MEDIAN_ACCURACY).alias("_mad")))
-    mad_b = broadcast_if_small(mad)
-    cond = [with_med[k].eqNullSafe(mad_b[k]) for k in keys]
-    scored = with_med.join(mad_b, cond, "left").select(with_med["*"], "_mad")
-    score = F.when(F.col("_mad") > 0, F.abs(F.col("fare") - F.col("expected_fare"))
-                   / (F.lit(1.4826) * F.col("_mad")))
-    reason = (F.when(F.col("fare") < 0, "negative_fare")
-              .when((F.col("ride_mins") <= 0) & (F.col("fare") > 0), "fare_without_ride")
-              .when((F.col("_n") >= FARE_MIN_GROUP) & (score > FARE_Z_LIMIT), "unusual_for_group"))
-    return (scored.select("ride_id", "city_name", "vehicle_type", "ride_day", "ride_mins", "fare",
-                          "expected_fare", score.alias("robust_z"), reason.alias("reason"))
-            .where(F.col("reason").isNotNull()))
+    errors = _with_predictions(fit, val, min_rows).agg(
+        *[F.avg(F.abs(F.col("ride_mins") - F.col(f"from_{i}"))) for i in range(len(DURATION_LEVELS))]).first()
+    # Without rides to validate on, the coarsest level is the safe choice.
+    best = min(range(len(errors)), key=lambda i: errors[i]) if errors[0] is not None else len(errors) - 1
+    return _with_predictions(train, test, min_rows).select(
+        "ride_id", "ride_mins", F.col(f"from_{best}").alias("predicted_mins"))

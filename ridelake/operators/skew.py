@@ -72,21 +72,6 @@ def top_k_per_group(df: DataFrame, group: list[str], order: list[Column], k: int
             .where(F.col(rank_col) <= k))
 
 
-# Largest number of rows a side may have and still be broadcast after a count.
-MAX_BROADCAST_ROWS = 1_000_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast when a count shows it has at most ``max_rows`` rows.
-
-    The count runs once; beyond the bound the caller's join stays a shuffle
-    join, which adaptive execution may still split when one key is skewed.
-    """
-    if df.count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
-
 # monotonically_increasing_id keeps the row index within a partition in its low 33 bits.
 _ROW_INDEX_BITS = 33
 

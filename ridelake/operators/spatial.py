@@ -1,13 +1,12 @@
-"""Spatial analytics: trip distance and speed, grid flows, PageRank of cells, service zones."""
+"""Spatial analytics: trip distance and speed, grid flows, PageRank of cells."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridelake.functions.geo import grid_cell, haversine_km
 from ridelake.functions.timecols import seconds_between
-from ridelake.operators.skew import MAX_BROADCAST_ROWS
 
 COORDS = ["lat_start", "lng_start", "lat_end", "lng_end"]
 
@@ -108,49 +107,9 @@ def cell_flow_rank(rides: DataFrame, damping: float = 0.85, tolerance: float = 1
                  .agg(F.sum(change)).first()[0] or 0.0) * damping
         if delta < tolerance:
             break
+    else:
+        raise RuntimeError(f"cell ranks still change after {max_iterations} steps; allow more or a larger tolerance")
     z = (nodes.join(inflow, ["cell_lat", "cell_lng"], "left")
          .select("cell_lat", "cell_lng", (F.lit(damping) * F.coalesce("_in", F.lit(0.0)) + teleport).alias("z")))
     total = z.agg(F.sum("z")).first()[0]
     return z.select("cell_lat", "cell_lng", (F.col("z") / F.lit(total)).alias("rank"))
-
-
-def ride_zone_clusters(rides: DataFrame, zones_per_city: int = 8, iterations: int = 10) -> DataFrame:
-    """Service zones per city: weighted k-means over ~1 km cells of ride starts.
-
-    Starts are first reduced to one weighted point per (city, cell), so the
-    work of each step grows with the area served, not with the ride count.
-    Initial centres are each city's busiest cells. Output: one row per zone
-    with its centre, the rides starting in it and its number of cells.
-    """
-    valid = (F.col("city_name").isNotNull() & F.col("lat_start").between(-90, 90)
-             & F.col("lng_start").between(-180, 180))
-    pts = (rides.where(valid)
-           .groupBy("city_name", grid_cell(F.col("lat_start")).alias("cell_lat"),
-                    grid_cell(F.col("lng_start")).alias("cell_lng"))
-           .agg(F.count("*").alias("n"), F.avg("lat_start").alias("lat"), F.avg("lng_start").alias("lng"))
-           .checkpoint())
-    w = Window.partitionBy("city_name").orderBy(F.desc("n"), "cell_lat", "cell_lng")
-    centers = (pts.withColumn("zone", F.row_number().over(w)).where(F.col("zone") <= zones_per_city)
-               .select("city_name", "zone", "lat", "lng").checkpoint())
-    # Centres never outnumber zones_per_city per city, so one count decides.
-    small = centers.count() <= MAX_BROADCAST_ROWS
-    assigned = None
-    for _ in range(iterations):
-        centers_side = F.broadcast(centers) if small else centers
-        cand = pts.join(centers_side.select("city_name", "zone", F.col("lat").alias("c_lat"),
-                                            F.col("lng").alias("c_lng")), "city_name")
-        # Squared equirectangular distance: exact enough to pick the nearest centre.
-        d2 = (F.pow(F.col("lat") - F.col("c_lat"), 2)
-              + F.pow((F.col("lng") - F.col("c_lng")) * F.cos(F.radians(F.col("lat"))), 2))
-        assigned = (cand.groupBy("city_name", "cell_lat", "cell_lng", "n", "lat", "lng")
-                    .agg(F.min_by("zone", F.struct(d2, F.col("zone"))).alias("zone")))
-        centers = (assigned.groupBy("city_name", "zone")
-                   .agg((F.sum(F.col("lat") * F.col("n")) / F.sum("n")).alias("lat"),
-                        (F.sum(F.col("lng") * F.col("n")) / F.sum("n")).alias("lng"))
-                   .checkpoint())
-    sizes = assigned.groupBy("city_name", "zone").agg(F.sum("n").alias("rides"),
-                                                      F.count("*").alias("cells"))
-    return (centers.join(sizes, ["city_name", "zone"])
-            .select("city_name", F.col("zone").cast("int").alias("zone"),
-                    F.col("lat").alias("center_lat"), F.col("lng").alias("center_lng"),
-                    "rides", "cells"))

@@ -6,7 +6,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ridelake.operators import dedup, estimates, graph, learning, passes, spatial, vehicles
+from ridelake.operators import dedup, estimates, fares, graph, learning, passes, spatial, vehicles, zones
 from ridelake.plans.catalog import RideTables
 from ridelake.plans.sql_tables import WITH_MART, WITH_RIDES, WITH_RIDES_PASSES
 
@@ -80,7 +80,11 @@ def cell_flow_rank(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ride_zone_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spatial.ride_zone_clusters(RideTables(spark, data_dir).rides())
+    return zones.ride_zone_clusters(rides_latest_by_key(spark, data_dir))
+
+
+def ride_zone_assignments(spark: SparkSession, data_dir: str) -> DataFrame:
+    return zones.ride_zone_assignments(rides_latest_by_key(spark, data_dir))
 
 
 def pass_vehicle_components(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,7 +112,7 @@ def ride_duration_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fare_anomaly_flags(spark: SparkSession, data_dir: str) -> DataFrame:
-    return learning.fare_anomaly_flags(RideTables(spark, data_dir).mart())
+    return fares.fare_anomaly_flags(RideTables(spark, data_dir).rides())
 
 
 # What each job returns, stated in SQL over the raw tables (see sql_tables).

@@ -5,8 +5,9 @@ from __future__ import annotations
 import re
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from ridelake.sources.spec import LoadSpec
 
@@ -67,36 +68,48 @@ def _qualified(spark: SparkSession, root: str) -> str:
     return re.sub("^file:/+", "/", full).rstrip("/") + "/"
 
 
+def _relative(spark: SparkSession, root: str):
+    """Turns a file's URL into its path below ``root``."""
+    base = _qualified(spark, root)
+    return lambda path: F.substring(_plain_path(path), len(base) + 1, 1 << 20)
+
+
+def with_line_numbers(spark: SparkSession, root: str, text: DataFrame) -> DataFrame:
+    """file_path (relative to ``root``), line_no (from 1) and line, from ``text`` as :func:`text_lines` selects it.
+
+    Files are read in parallel splits; a line's number is its position within its split plus
+    the lines of the earlier splits of the same file.
+    """
+    raw = text.withColumn("_seq", F.monotonically_increasing_id())
+    in_block = Window.partitionBy("_path", "_block").orderBy("_seq")
+    numbered = raw.withColumn("_pos", F.row_number().over(in_block))
+    earlier = Window.partitionBy("_path").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = (numbered.groupBy("_path", "_block").agg(F.count("*").alias("_n"))
+              .withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0))))
+    return (numbered.join(blocks, ["_path", "_block"])
+            .select(_relative(spark, root)(F.col("_path")).alias("file_path"),
+                    (F.col("_before") + F.col("_pos")).cast("bigint").alias("line_no"),
+                    F.col("value").alias("line")))
+
+
+def text_lines(reader: DataFrameReader | DataStreamReader, root: str) -> DataFrame:
+    """All lines below ``root`` with the file and split that each comes from."""
+    return (reader.option("recursiveFileLookup", "true").text(root)
+            .select("value", F.col("_metadata.file_path").alias("_path"),
+                    F.col("_metadata.file_block_start").alias("_block")))
+
+
 def read_landing_folder(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
     """List a landing folder and read its lines, as the two tables the loader takes.
 
     Returns ``(listing, lines)``: listing has file_path (relative to ``root``,
     '/'-separated), size_bytes and modified_at; lines has file_path, line_no
-    (1-based) and line. Files are read in parallel splits; a line's number is
-    its position within its split plus the lines of the earlier splits of the
-    same file.
+    (1-based) and line.
     """
-    base = _qualified(spark, root)
-
-    def relative(path):
-        return F.substring(_plain_path(path), len(base) + 1, 1 << 20)
-
+    relative = _relative(spark, root)
     files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root)
              .select(F.col("_metadata.file_path").alias("path"), "length", "modificationTime"))
     listing = files.select(relative(F.col("path")).alias("file_path"),
                            F.col("length").alias("size_bytes"),
                            F.col("modificationTime").alias("modified_at"))
-    raw = (spark.read.option("recursiveFileLookup", "true").text(root)
-           .select("value", F.col("_metadata.file_path").alias("_path"),
-                   F.col("_metadata.file_block_start").alias("_block"),
-                   F.monotonically_increasing_id().alias("_seq")))
-    in_block = Window.partitionBy("_path", "_block").orderBy("_seq")
-    numbered = raw.withColumn("_pos", F.row_number().over(in_block))
-    earlier = Window.partitionBy("_path").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    blocks = (numbered.groupBy("_path", "_block").agg(F.count("*").alias("_n"))
-              .withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0))))
-    lines = (numbered.join(blocks, ["_path", "_block"])
-             .select(relative(F.col("_path")).alias("file_path"),
-                     (F.col("_before") + F.col("_pos")).cast("bigint").alias("line_no"),
-                     F.col("value").alias("line")))
-    return listing, lines
+    return listing, with_line_numbers(spark, root, text_lines(spark.read, root))

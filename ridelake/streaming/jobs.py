@@ -68,7 +68,7 @@ def ingest_on_arrival(spark: SparkSession, data_dir: str) -> DataFrame:
     out, ckpt = _folder(spark, "ingest")
     stream = landing.line_stream(spark, t.path("landing_lines"))
     writer = stream.writeStream.foreachBatch(
-        landing.ingest_writer(t.landing_listing(), t.load_spec, out, "rides"))
+        landing.ingest_writer(t.load_spec, out, "rides"))
     rides.run(writer, ckpt)
     return landing.read_ingested(spark, out).drop("loaded_at")
 
@@ -81,7 +81,7 @@ def stream_ingest_and_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
                    {RIDES_RAW: [t.path(RIDES_RAW)], PASSES_RAW: [t.path(PASSES_RAW)]})
     build_models(wh)
     stream = landing.line_stream(spark, t.path("landing_lines"))
-    writer = stream.writeStream.foreachBatch(landing.ingest_and_refresh_writer(wh, t.landing_listing(), t.load_spec))
+    writer = stream.writeStream.foreachBatch(landing.ingest_and_refresh_writer(wh, t.load_spec))
     rides.run(writer, f"{root}/checkpoint")
     return wh.mart()
 

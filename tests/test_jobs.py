@@ -11,12 +11,12 @@ import duckdb
 import pytest
 from pyspark.sql import functions as F
 
-from ridelake.operators import learning, spatial
+from ridelake.operators import fares, learning, zones
 from ridelake.operators.allocation import build_mart
 from ridelake.operators.dedup import distinct_passes, distinct_rides
 from ridelake.plans import analytics, ingest
 from ridelake.plans.catalog import RideTables
-from ridelake.schemas import MART_COLUMNS, MART_SCHEMA
+from ridelake.schemas import MART_COLUMNS, RIDE_SCHEMA
 from ridelake.sources.csv_lines import parse_source_lines
 from ridelake.streaming import jobs as streams
 from tests import fixtures as fx
@@ -152,48 +152,28 @@ def test_whole_jobs_match_rebuilds(spark, small_dir):
     assert appended.count() == good["rides_raw"].count()
 
 
-def _lower_median(values):
-    values = sorted(values)
-    return values[math.ceil(0.5 * len(values)) - 1]
-
-
-def test_fare_flags_match_brute_force(spark):
-    # Invented mart rows: one busy group with an outlier, a small group, a negative fare, a free ride.
-    rows = [(f"a{i}", dt.date(2024, 3, 1), 8, "scooter", "Alba", 7, decimal.Decimal(f"{2 + (i % 5) * 0.1:.2f}"),
-             decimal.Decimal("0")) for i in range(40)]
-    rows += [("a_out", dt.date(2024, 3, 1), 8, "scooter", "Alba", 7, decimal.Decimal("40.00"), decimal.Decimal("0")),
-             ("b1", dt.date(2024, 3, 1), 9, "ebike", "Alba", 25, decimal.Decimal("90.00"), decimal.Decimal("0")),
-             ("neg", dt.date(2024, 3, 1), 9, "ebike", "Brio", 12, decimal.Decimal("-1.00"), decimal.Decimal("0")),
-             ("zero", dt.date(2024, 3, 1), 9, "ebike", "Brio", 0, decimal.Decimal("3.00"), None),
-             ("nofare", dt.date(2024, 3, 1), 9, "ebike", "Brio", 0, None, None)]
-    mart = spark.createDataFrame(rows, MART_SCHEMA)
-
-    def band(mins):
-        if mins is None:
-            return -1
-        return 0 if mins < 5 else 1 if mins < 10 else 2 if mins < 20 else 3 if mins < 40 else 4
-
-    groups = {}
-    for r in rows:
-        if r[6] is not None:
-            groups.setdefault((r[3], r[4], band(r[5])), []).append(float(r[6]))
-    expected = {}
-    for r in rows:
-        if r[6] is None:
-            continue
-        fare, key = float(r[6]), (r[3], r[4], band(r[5]))
-        med = _lower_median(groups[key])
-        mad = _lower_median([abs(x - med) for x in groups[key]])
-        z = abs(fare - med) / (1.4826 * mad) if mad > 0 else None
-        if fare < 0:
-            expected[r[0]] = "negative_fare"
-        elif r[5] is not None and r[5] <= 0 and fare > 0:
-            expected[r[0]] = "fare_without_ride"
-        elif len(groups[key]) >= learning.FARE_MIN_GROUP and z is not None and z > learning.FARE_Z_LIMIT:
-            expected[r[0]] = "unusual_for_group"
-    got = {r["ride_id"]: r["reason"] for r in learning.fare_anomaly_flags(mart).collect()}
-    assert got == expected
-    assert expected["a_out"] == "unusual_for_group"
+def test_fare_flags_find_planted_fares(spark):
+    # Invented rides: 1.00 and 0.25 per started minute, on passes 0.00 or 1.00, in a big and some small cities.
+    def ride(name, seconds, fare, covered=False, city="Alba", kind="scooter"):
+        start = dt.datetime(2024, 3, 1, 8)
+        return (name, "v1", kind, start, seconds and start + dt.timedelta(seconds=seconds), 4.1, 52.1, 52.1, 4.1,
+                fare and decimal.Decimal(fare), "p1" if covered else None, city)
+
+    def price(seconds):
+        return f"{1 + 0.25 * math.ceil(seconds / 60):.2f}"
+    rows = []
+    for i in range(200):
+        seconds = 61 + 37 * i % 2400
+        rows.append(ride(f"full{i}", seconds, price(seconds), city=["Alba", " alba", "Brio"][i % 3] if i % 20 else f"c{i}",
+                         kind="Scooter" if i % 7 == 0 else "scooter"))
+        rows.append(ride(f"pass{i}", seconds, "1.00" if i % 5 == 0 else "0.00", covered=True))
+    rows.append(ride("day", 86_000, price(86_000)))
+    planted = [ride("over", 600, "35.00"), ride("over_small", 600, "35.00", city="c0"), ride("on_pass", 1800, "8.50", covered=True),
+               ride("negative", 600, "-1.00"), ride("backwards", -60, "3.00"), ride("short", 20, "1.25"),
+               ride("no_end", None, "3.00"), ride("no_fare", 600, None)]
+    got = {r["ride_id"]: r["reason"] for r in fares.fare_anomaly_flags(spark.createDataFrame(rows + planted, RIDE_SCHEMA)).collect()}
+    assert got == {"over": "unusual_for_group", "over_small": "unusual_for_group", "on_pass": "unusual_for_group",
+                   "negative": "negative_fare", "backwards": "fare_without_ride"}
 
 
 def _blob_ride(rid, lat, lng, city):
@@ -201,23 +181,22 @@ def _blob_ride(rid, lat, lng, city):
             lng, lat, lat, lng, "1.00", None, city)
 
 
-def test_zone_clusters_split_separated_blobs(spark):
-    # Invented starts: two far-apart groups in one city, one cell in another, and unusable rows.
-    rows = [_blob_ride(f"n{i}", 52.10 + (i % 3) * 0.012, 4.10 + (i % 2) * 0.012, "Alba") for i in range(30)]
-    rows += [_blob_ride(f"s{i}", 52.60 + (i % 2) * 0.012, 4.60, "Alba") for i in range(10)]
-    rows += [_blob_ride(f"b{i}", 48.80, 2.30, "Brio") for i in range(4)]
-    rows += [_blob_ride("x1", 95.0, 2.3, "Brio"), _blob_ride("x2", 48.8, 2.3, None)]
-    got = spatial.ride_zone_clusters(fx.rides_raw(spark, rows), zones_per_city=2).collect()
-    by_city = {}
-    for r in got:
-        by_city.setdefault(r["city_name"], []).append(r)
-    assert sorted(r["rides"] for r in by_city["Alba"]) == [10, 30]
-    assert [(r["rides"], r["cells"]) for r in by_city["Brio"]] == [(4, 1)]
-    north = next(r for r in by_city["Alba"] if r["rides"] == 30)
-    mean_lat = sum(52.10 + (i % 3) * 0.012 for i in range(30)) / 30
-    mean_lng = sum(4.10 + (i % 2) * 0.012 for i in range(30)) / 30
-    assert abs(north["center_lat"] - mean_lat) < 1e-9 and abs(north["center_lng"] - mean_lng) < 1e-9
-    assert north["cells"] == 6
+def test_zones_split_separated_blobs(spark):
+    # Invented starts: two groups in one city, one cell in another, and unusable rows.
+    rows = [_blob_ride(f"n{i}", 52.105 + (i % 3) * 0.01, 4.105 + (i % 2) * 0.01, ["Alba", "alba "][i % 2]) for i in range(30)]
+    rows += [_blob_ride(f"s{i}", 52.305 + (i % 2) * 0.01, 4.205, "ALBA") for i in range(10)]
+    rows += [_blob_ride(f"b{i}", 48.805, 2.305, "Brio") for i in range(4)]
+    faulty = [_blob_ride("x0", 0.0, 0.0, "Alba"), _blob_ride("x1", 4.1, 52.1, "Alba"), _blob_ride("x2", 48.8, 2.3, None),
+              _blob_ride("x3", None, 2.3, "Brio")]
+    rides = fx.rides_raw(spark, rows + faulty)
+    got = {(r["city_key"], r["zone"]): r for r in zones.ride_zone_clusters(rides, zones_per_city=2).collect()}
+    assert sorted((k[0], r["rides"], r["cells"]) for k, r in got.items()) == [("alba", 10, 2), ("alba", 30, 6), ("brio", 4, 1)]
+    north = next(r for r in got.values() if r["rides"] == 30)
+    assert abs(north["center_lat"] - 52.115) < 1e-9 and abs(north["center_lng"] - 4.11) < 1e-9
+    of = {r["ride_id"]: (r["city_key"], r["zone"]) for r in zones.ride_zone_assignments(rides, zones_per_city=2).collect()}
+    assert len(of) == len(rows) + 4
+    assert of["x0"] == of["x1"] == ("alba", None) and of["x2"] == (None, None) and of["x3"] == ("brio", None)
+    assert {got[of[f"n{i}"]]["rides"] for i in range(30)} == {30}
 
 
 def test_duration_model_beats_group_median(spark, data_root):

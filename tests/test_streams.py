@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 
 from ridelake.operators.allocation import rides_per_pass
 from ridelake.operators.dedup import distinct_rides
-from ridelake.streaming import rides
+from ridelake.sources.spec import ColumnSpec, LoadSpec, SourceSpec
+from ridelake.streaming import landing, rides
 from tests import fixtures as fx
 
 
@@ -50,3 +51,25 @@ def test_a_table_of_part_files_streams_like_a_single_file(spark, small_dir, tmp_
     spark.read.parquet(f"{small_dir}/rides_raw.parquet").repartition(3).write.parquet(f"{tmp_path}/rides_raw.parquet")
     one, parts = (sorted(map(str, jobs.stream_city_hour_counts(spark, d).collect())) for d in (small_dir, str(tmp_path)))
     assert one and one == parts
+
+
+def test_csv_files_are_ingested_as_they_land(spark, tmp_path):
+    # Made-up feed files; the bad one has a word for an amount.
+    spec = LoadSpec(sources=(SourceSpec("passes", "passes_raw", (
+        ColumnSpec("pass_id", "STRING", "REQUIRED"), ColumnSpec("amount", "NUMERIC"))),))
+    root, out = tmp_path / "landing", str(tmp_path / "raw")
+    (root / "passes").mkdir(parents=True)
+
+    def run():
+        stream = landing.file_stream(spark, str(root), max_files_per_trigger=1)
+        rides.run(stream.writeStream.foreachBatch(landing.ingest_writer(spec, out, "passes", str(root))), out + "_ckpt")
+        return sorted((r["source_file"], r["line_no"], r["pass_id"]) for r in landing.read_ingested(spark, out).collect())
+
+    (root / "passes_a b.csv").write_text("pass_id,amount\np1,1.00\np2,2.00\n")
+    (root / "notes.txt").write_text("p8,8.00\np9,9.00\n")
+    first = [("passes_a b.csv", 2, "p1"), ("passes_a b.csv", 3, "p2")]
+    assert run() == first
+    (root / "passes_bad.csv").write_text("pass_id,amount\np3,3.00\np4,oops\n")
+    (root / "passes" / "c.csv").write_text("pass_id,amount\np5,5.00\n")
+    assert run() == [("passes/c.csv", 2, "p5"), *first]
+    assert run() == [("passes/c.csv", 2, "p5"), *first]
