@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from ridelake.functions.money import pass_share
 from ridelake.functions.timecols import utc_day, utc_hour, whole_minutes
+from ridelake.operators.cities import with_name_key
+from ridelake.operators.dedup import latest_ride_versions
 from ridelake.operators.skew import HOT_KEY_FANOUT, HOT_KEY_ROWS, MAX_HOT_KEYS, hot_keys, salted_join
 from ridelake.schemas import MART_COLUMNS, SHARE
 
@@ -79,6 +81,15 @@ def build_mart(rides: DataFrame, passes: DataFrame, **kwargs) -> DataFrame:
     return mart_rows(rides, passes, **kwargs).select(*MART_COLUMNS)
 
 
+def keyed_mart(rides_raw: DataFrame, passes_raw: DataFrame) -> DataFrame:
+    """The mart with one row per ride id: latest ride versions, each pass's latest price, unified names."""
+    rides = with_name_key(with_name_key(latest_ride_versions(rides_raw), "city_name", "city"), "vehicle_type", "kind")
+    unified = rides.withColumns({"city_name": F.col("city"), "vehicle_type": F.replace("kind", F.lit("-"), F.lit(""))})
+    prices = (passes_raw.where(F.col(KEY).isNotNull()).groupBy(KEY)
+              .agg(F.max(F.struct("loaded_at", "gross_amount")).alias("last")).select(KEY, "last.gross_amount"))
+    return build_mart(unified, prices)
+
+
 def days_to_refresh(history: DataFrame, new_rows: DataFrame) -> DataFrame:
     """Mart days whose rows change when ``new_rows`` join ``history``.
 

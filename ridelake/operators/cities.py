@@ -13,7 +13,15 @@ def type_key(vehicle_type: Column) -> Column:
     return F.lower(F.regexp_replace(vehicle_type, "[^\\p{L}\\p{N}]", ""))
 
 
+def with_name_key(rows: DataFrame, column: str, key: str) -> DataFrame:
+    """``rows`` with the column ``key``: the name without case, outer spaces and Unicode form.
+
+    The key function (functions.text.city_key) sees distinct spellings only.
+    """
+    names = rows.select(column).where(F.col(column).isNotNull()).distinct()
+    return rows.join(names.select(column, city_key(F.col(column)).alias(key)), column, "left")
+
+
 def with_city_key(rows: DataFrame) -> DataFrame:
-    """``rows`` with ``city_key`` (see functions.text.city_key); the key function sees distinct spellings only."""
-    names = rows.select("city_name").where(F.col("city_name").isNotNull()).distinct()
-    return rows.join(names.select("city_name", city_key(F.col("city_name")).alias("city_key")), "city_name", "left")
+    """``rows`` with ``city_key``, which spellings of one city share."""
+    return with_name_key(rows, "city_name", "city_key")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ridelake.functions.text import city_key
@@ -104,8 +104,8 @@ def invalid_durations(rides: DataFrame) -> DataFrame:
             .where(F.col("problem").isNotNull()))
 
 
-def coordinate_faults(rides: DataFrame) -> DataFrame:
-    """Rides with a missing, impossible or (0, 0) GPS point; the first problem applies."""
+def coordinate_problem() -> Column:
+    """What is wrong with a ride's GPS points: missing, impossible or (0, 0), in this order; NULL if nothing."""
     lats = [F.col("lat_start"), F.col("lat_end")]
     lngs = [F.col("lng_start"), F.col("lng_end")]
     missing = reduce(lambda a, b: a | b, [c.isNull() for c in lats + lngs])
@@ -113,8 +113,12 @@ def coordinate_faults(rides: DataFrame) -> DataFrame:
                           [(c < -90) | (c > 90) for c in lats] + [(c < -180) | (c > 180) for c in lngs])
     zero = (((F.col("lat_start") == 0) & (F.col("lng_start") == 0))
             | ((F.col("lat_end") == 0) & (F.col("lng_end") == 0)))
-    problem = F.when(missing, "missing").when(out_of_range, "out_of_range").when(zero, "zero_point")
-    return (rides.select("ride_id", "city_name", problem.alias("problem"))
+    return F.when(missing, "missing").when(out_of_range, "out_of_range").when(zero, "zero_point")
+
+
+def coordinate_faults(rides: DataFrame) -> DataFrame:
+    """Rides with a faulty GPS point, and its problem."""
+    return (rides.select("ride_id", "city_name", coordinate_problem().alias("problem"))
             .where(F.col("problem").isNotNull()))
 
 

@@ -6,9 +6,9 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ridelake.operators import dedup, estimates, fares, graph, learning, passes, spatial, vehicles, zones
+from ridelake.operators import dedup, estimates, fares, fleet, graph, learning, passes, spatial, vehicles, zones
 from ridelake.plans.catalog import RideTables
-from ridelake.plans.sql_tables import WITH_MART, WITH_RIDES, WITH_RIDES_PASSES
+from ridelake.plans.sql_tables import WITH_MART, WITH_RIDES, WITH_RIDES_PASSES, name_key_sql
 
 # Forecast horizon: the last two weeks of the ride history (UTC).
 FORECAST_START = dt.datetime(2024, 6, 17)
@@ -87,6 +87,14 @@ def ride_zone_assignments(spark: SparkSession, data_dir: str) -> DataFrame:
     return zones.ride_zone_assignments(rides_latest_by_key(spark, data_dir))
 
 
+def peak_vehicles_in_use(spark: SparkSession, data_dir: str) -> DataFrame:
+    return fleet.peak_vehicles_in_use(RideTables(spark, data_dir).rides())
+
+
+def cell_stock_needed(spark: SparkSession, data_dir: str) -> DataFrame:
+    return fleet.cell_stock_needed(rides_latest_by_key(spark, data_dir))
+
+
 def pass_vehicle_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return graph.pass_vehicle_components(RideTables(spark, data_dir).rides())
 
@@ -233,3 +241,34 @@ SELECT city_name, CAST(floor(lat_start * 100.0) AS BIGINT) AS start_lat_cell,
 FROM r WHERE city_name IS NOT NULL AND lat_start IS NOT NULL AND lng_start IS NOT NULL
   AND lat_end IS NOT NULL AND lng_end IS NOT NULL
 GROUP BY ALL"""
+
+PEAK_VEHICLES_IN_USE_SQL = WITH_RIDES + """, v AS (
+  SELECT DISTINCT """ + name_key_sql("city_name") + """ AS city_key, vehicle_id, timezone('UTC', time_ride_start) AS s,
+         timezone('UTC', time_ride_end) AS e
+  FROM r WHERE city_name IS NOT NULL AND vehicle_id IS NOT NULL AND time_ride_end > time_ride_start),
+u AS (
+  SELECT *, unnest(generate_series(date_trunc('day', s), e - INTERVAL 1 microsecond, INTERVAL 1 day)) AS day FROM v),
+t AS (SELECT DISTINCT city_key, day, greatest(s, day) AS t FROM u),
+c AS (
+  SELECT t.city_key, t.day, t, count(DISTINCT vehicle_id) AS n FROM t JOIN u ON u.city_key = t.city_key AND u.day = t.day
+  AND s <= t AND t < e GROUP BY ALL)
+SELECT city_key, CAST(day AS DATE) AS day, max(n) AS peak_vehicles, timezone('UTC', arg_min(t, (-n, t))) AS peak_at,
+       (SELECT count(DISTINCT vehicle_id) FROM u WHERE u.city_key = c.city_key AND u.day = c.day) AS vehicles
+FROM c GROUP BY city_key, day"""
+
+CELL_STOCK_NEEDED_SQL = "WITH l AS (" + RIDES_LATEST_BY_KEY_SQL + """),
+g AS (
+  SELECT * FROM l WHERE city_name IS NOT NULL AND time_ride_end > time_ride_start
+    AND lat_start BETWEEN -90 AND 90 AND lat_end BETWEEN -90 AND 90
+    AND lng_start BETWEEN -180 AND 180 AND lng_end BETWEEN -180 AND 180
+    AND NOT (lat_start = 0 AND lng_start = 0) AND NOT (lat_end = 0 AND lng_end = 0)),
+e AS (
+  SELECT city_name, lat_start AS lat, lng_start AS lng, time_ride_start AS t, 1 AS c FROM g
+  UNION ALL SELECT city_name, lat_end, lng_end, time_ride_end, -1 FROM g),
+k AS (
+  SELECT """ + name_key_sql("city_name") + """ AS city_key, CAST(floor(lat * 100) AS BIGINT) AS cell_lat,
+         CAST(floor(lng * 100) AS BIGINT) AS cell_lng, CAST(timezone('UTC', t) AS DATE) AS day, t, c FROM e),
+w AS (SELECT *, sum(c) OVER (PARTITION BY city_key, cell_lat, cell_lng, day ORDER BY t) AS lead FROM k)
+SELECT city_key, cell_lat, cell_lng, day, count(*) FILTER (c = 1) AS departures, count(*) FILTER (c = -1) AS arrivals,
+       CAST(greatest(max(lead), 0) AS BIGINT) AS vehicles_needed
+FROM w GROUP BY ALL"""

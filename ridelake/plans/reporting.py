@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
-from ridelake.operators import allocation, reports
+from ridelake.operators import allocation, reports, restatements
 from ridelake.plans.catalog import REPORT_CITY, RideTables
 from ridelake.plans.sql_tables import WITH_MART, WITH_RIDES
 
+# When the revenue that restated_day_revenue compares with was reported (UTC).
+REPORTED_AT = dt.datetime(2024, 6, 1)
+
 
 def list_cities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cities of the mart, for a city picker."""
@@ -54,6 +59,24 @@ def peak_hour_per_group(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.peak_hour_per_group(RideTables(spark, data_dir).mart())
 
 
+def restated_day_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue per day and city as reported at :data:`REPORTED_AT` and as known now."""
+    t = RideTables(spark, data_dir)
+    return restatements.restated_day_revenue(t.rides_raw(), t.passes_raw(), REPORTED_AT)
+
+
+def pass_revenue_statement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pass money taken, earned and still unearned per month."""
+    t = RideTables(spark, data_dir)
+    return restatements.pass_revenue_statement(t.passes(), t.mart())
+
+
+def pass_share_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Changes of shares that were reported before, per pass and day of loading."""
+    t = RideTables(spark, data_dir)
+    return restatements.pass_share_drift(t.rides_raw(), t.passes_raw())
+
+
 def rides_per_pass(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rides of each pass over all history: the divisor of the price allocation."""
     return allocation.rides_per_pass(RideTables(spark, data_dir).rides())
@@ -181,3 +204,49 @@ DROPPED_REPORT_RIDES_SQL = WITH_MART + """
 SELECT city_name, vehicle_type, count(ride_id) AS dropped_rides,
        CAST(sum(amount_ride) AS DOUBLE) AS dropped_fare
 FROM m WHERE amount_pass IS NULL GROUP BY city_name, vehicle_type"""
+
+
+def _totals_sql(when: str) -> str:
+    return f"""SELECT ride_day, city_name, count(ride_id) AS rides_{when}, CAST(sum(amount_ride) AS DOUBLE) AS fares_{when},
+    CAST(sum(amount_pass) AS DOUBLE) AS pass_revenue_{when} FROM m GROUP BY ALL"""
+
+
+_KNOWN_SQL = "loaded_at < TIMESTAMPTZ '2024-06-01 00:00:00+00'"
+
+RESTATED_DAY_REVENUE_SQL = f"""
+SELECT b.ride_day, b.city_name, rides_before, rides_after, fares_before, fares_after, pass_revenue_before, pass_revenue_after
+FROM ({WITH_MART.replace("FROM rides_raw", "FROM rides_raw WHERE " + _KNOWN_SQL)
+      .replace("FROM pass_purchases_raw", "FROM pass_purchases_raw WHERE " + _KNOWN_SQL)} {_totals_sql("before")}) b
+JOIN ({WITH_MART} {_totals_sql("after")}) a
+  ON a.ride_day IS NOT DISTINCT FROM b.ride_day AND a.city_name IS NOT DISTINCT FROM b.city_name"""
+
+PASS_REVENUE_STATEMENT_SQL = WITH_MART + """, t AS (
+  SELECT CAST(date_trunc('month', timezone('UTC', time_purchase)) AS DATE) AS month, gross_amount AS sold, 0 AS earned FROM p
+  UNION ALL SELECT CAST(date_trunc('month', ride_day) AS DATE), 0, amount_pass FROM m),
+s AS (SELECT month, coalesce(sum(sold), 0) AS sold, coalesce(sum(earned), 0) AS earned FROM t GROUP BY month)
+SELECT month, CAST(sold AS DOUBLE) AS sold, CAST(earned AS DOUBLE) AS earned,
+       CASE WHEN month IS NOT NULL THEN CAST((SELECT sum(e.sold - e.earned) FROM s e WHERE e.month <= s.month) AS DOUBLE) END
+         AS unearned_balance
+FROM s"""
+
+PASS_SHARE_DRIFT_SQL = """
+WITH d AS (
+  SELECT DISTINCT CAST(timezone('UTC', loaded_at) AS DATE) AS day FROM (
+    SELECT loaded_at FROM rides_raw UNION ALL SELECT loaded_at FROM pass_purchases_raw)),
+r AS (
+  SELECT pass_purchase_id, ride_id, CAST(timezone('UTC', min(loaded_at)) AS DATE) AS seen FROM rides_raw
+  GROUP BY ride_id, vehicle_id, vehicle_type, time_ride_start, time_ride_end, lng_start, lat_start, lat_end, lng_end,
+           gross_amount, pass_purchase_id, city_name),
+p AS (
+  SELECT pass_purchase_id, gross_amount, CAST(timezone('UTC', min(loaded_at)) AS DATE) AS seen FROM pass_purchases_raw
+  GROUP BY pass_purchase_id, time_purchase, gross_amount),
+n AS (SELECT day, pass_purchase_id, count(ride_id) AS n FROM d JOIN r ON seen <= day GROUP BY ALL),
+t AS (SELECT day, pass_purchase_id, sum(gross_amount) AS t FROM d JOIN p ON seen <= day GROUP BY ALL),
+s AS (
+  SELECT pass_purchase_id, day, n, t, CAST(t AS DOUBLE) / n AS share FROM n JOIN t USING (day, pass_purchase_id)
+  WHERE n > 0 AND t IS NOT NULL),
+x AS (SELECT *, lag(n) OVER w AS n0, lag(t) OVER w AS t0, lag(share) OVER w AS share0 FROM s
+      WINDOW w AS (PARTITION BY pass_purchase_id ORDER BY day))
+SELECT pass_purchase_id, day AS refresh_day, n0 AS rides_before, share0 AS share_before, share AS share_after,
+       n0 * (share - share0) AS restated_amount
+FROM x WHERE n0 <> n OR t0 <> t"""

@@ -42,3 +42,8 @@ m AS (
 WITH_RIDES = "WITH " + RIDES_CTE + "\n"
 WITH_RIDES_PASSES = "WITH " + RIDES_CTE + ",\n" + PASSES_CTE + "\n"
 WITH_MART = "WITH " + RIDES_CTE + ",\n" + PASSES_CTE + ",\n" + MART_CTE + "\n"
+
+
+def name_key_sql(column: str) -> str:
+    """The key that spellings of a name share; DuckDB's lower() folds all letters of the tables but the dotted capital I."""
+    return f"lower(trim(replace(nfc_normalize({column}), chr(304), 'i' || chr(775))))"

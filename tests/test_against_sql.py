@@ -20,6 +20,12 @@ CASES = [
     (analytics.ride_distance_speed, analytics.RIDE_DISTANCE_SPEED_SQL),
     (analytics.od_cell_matrix, analytics.OD_CELL_MATRIX_SQL),
     (analytics.top_vehicles_by_revenue, analytics.TOP_VEHICLES_BY_REVENUE_SQL),
+    (analytics.peak_vehicles_in_use, analytics.PEAK_VEHICLES_IN_USE_SQL),
+    (analytics.cell_stock_needed, analytics.CELL_STOCK_NEEDED_SQL),
+    (models.keyed_rides_datamart, models.KEYED_RIDES_DATAMART_SQL),
+    (reporting.restated_day_revenue, reporting.RESTATED_DAY_REVENUE_SQL),
+    (reporting.pass_revenue_statement, reporting.PASS_REVENUE_STATEMENT_SQL),
+    (reporting.pass_share_drift, reporting.PASS_SHARE_DRIFT_SQL),
     (ingest.discover_source_files, ingest.DISCOVER_SOURCE_FILES_SQL),
     (ingest.source_gate, ingest.SOURCE_GATE_SQL),
     (ingest.validate_load_spec, ingest.VALIDATE_LOAD_SPEC_SQL),
