@@ -44,11 +44,6 @@ def week_monday(ts) -> Column:
     return F.to_date(F.date_trunc("week", col(ts)))
 
 
-def hour_start(ts) -> Column:
-    """The instant truncated to its UTC hour."""
-    return F.date_trunc("hour", col(ts))
-
-
 def instant(value: dt.datetime) -> Column:
     """A fixed point in time; a value without a zone is UTC, whatever zone the machine is in."""
     return F.lit(value if value.tzinfo else value.replace(tzinfo=dt.timezone.utc)).cast("timestamp")

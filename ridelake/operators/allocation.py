@@ -9,7 +9,7 @@ from ridelake.functions.money import pass_share
 from ridelake.functions.timecols import utc_day, utc_hour, whole_minutes
 from ridelake.operators.cities import with_name_key
 from ridelake.operators.dedup import latest_ride_versions
-from ridelake.operators.skew import HOT_KEY_FANOUT, HOT_KEY_ROWS, MAX_HOT_KEYS, hot_keys, salted_join
+from ridelake.operators.skew import HOT_KEY_ROWS, MAX_HOT_KEYS, hot_keys, salted_join
 from ridelake.schemas import MART_COLUMNS, SHARE
 
 KEY = "pass_purchase_id"
@@ -50,8 +50,7 @@ def ride_features(rides: DataFrame) -> DataFrame:
 
 
 def mart_rows(rides: DataFrame, passes: DataFrame, counting_rides: DataFrame | None = None,
-              hot_threshold: int = HOT_KEY_ROWS, max_hot: int = MAX_HOT_KEYS,
-              fanout: int = HOT_KEY_FANOUT) -> DataFrame:
+              hot_threshold: int = HOT_KEY_ROWS, max_hot: int = MAX_HOT_KEYS) -> DataFrame:
     """Mart rows of ``rides``, keeping ``pass_purchase_id`` for reconciliation.
 
     One row per ride and per pass row with its pass id (a pass recorded with two
@@ -70,7 +69,7 @@ def mart_rows(rides: DataFrame, passes: DataFrame, counting_rides: DataFrame | N
     feats = ride_features(rides)
     no_pass = feats.where(F.col(KEY).isNull()).withColumn("amount_pass", F.lit(0).cast(SHARE))
     with_pass = feats.where(F.col(KEY).isNotNull())
-    hot = hot_keys(counts, KEY, "rides_per_pass", hot_threshold, max_hot, fanout)
+    hot = hot_keys(counts, KEY, "rides_per_pass", hot_threshold, max_hot)
     joined = salted_join(with_pass, shares, KEY, hot, "left")
     cols = MART_COLUMNS + [KEY]
     return no_pass.select(*cols).unionByName(joined.select(*cols))

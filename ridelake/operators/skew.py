@@ -19,18 +19,18 @@ HOT_KEY_ROWS = 200_000
 # of hot keys therefore never exceeds this many rows. Keys beyond it fall back
 # to the adaptive skew-join split.
 MAX_HOT_KEYS = 10_000
-# Number of tasks a hot key is spread over.
-HOT_KEY_FANOUT = 32
 
 
 def hot_keys(counts: DataFrame, key: str, count_col: str,
-             threshold: int = HOT_KEY_ROWS, limit: int = MAX_HOT_KEYS,
-             fanout: int = HOT_KEY_FANOUT) -> DataFrame:
-    """At most ``limit`` keys with ``count_col >= threshold``, with their fan-out."""
+             threshold: int = HOT_KEY_ROWS, limit: int = MAX_HOT_KEYS) -> DataFrame:
+    """At most ``limit`` keys with ``count_col >= threshold``, and how many tasks to spread each over.
+
+    A task gets about ``threshold`` rows of a key, however many the key has.
+    """
     return (counts.where(F.col(key).isNotNull() & (F.col(count_col) >= threshold))
             .orderBy(F.desc(count_col), F.asc(key))
             .limit(limit)
-            .select(key, F.lit(fanout).alias("_fanout")))
+            .select(key, F.ceil(F.col(count_col) / threshold).cast("int").alias("_fanout")))
 
 
 def salted_join(big: DataFrame, small: DataFrame, key: str, hot: DataFrame,
@@ -109,12 +109,11 @@ def positions_within(df: DataFrame, group: list[str], order: list[str],
 
 
 def skew_safe_join(big: DataFrame, small: DataFrame, key: str, how: str = "inner",
-                   threshold: int = HOT_KEY_ROWS, limit: int = MAX_HOT_KEYS,
-                   fanout: int = HOT_KEY_FANOUT) -> DataFrame:
+                   threshold: int = HOT_KEY_ROWS, limit: int = MAX_HOT_KEYS) -> DataFrame:
     """Join ``big`` to a table with few rows per ``key``, salting the hottest keys of ``big``.
 
     Counts ``big`` per key (aggregated before the shuffle) to find the hot keys.
     """
     counts = big.groupBy(key).agg(F.count("*").alias("_rows"))
-    hot = hot_keys(counts, key, "_rows", threshold, limit, fanout)
+    hot = hot_keys(counts, key, "_rows", threshold, limit)
     return salted_join(big, small, key, hot, how)

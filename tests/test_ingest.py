@@ -174,3 +174,10 @@ def test_line_ends_inside_fields_are_kept(spark):
     lines = _lines(spark, {"rides_a.csv": [HEADER, *(GOOD.rsplit(',"', 1)[0] + "," + c + "\r" for c in city)]})
     got = [r["city_name"] for r in parse_lines(lines, SPEC, SPEC.source("rides")).orderBy("line_no").collect()]
     assert got == ["a\rb", "a\u2028b", "c\r", "d\r"]
+
+
+def test_quarantine_names_the_first_bad_line(spark):
+    # Made-up lines: a word for an amount, too few fields, and one good file.
+    listing = _listing(spark, [("rides_a.csv", 100), ("rides_b.csv", 100), ("pass_purchases_e.csv", 0)])
+    lines = _lines(spark, {"rides_a.csv": [HEADER, GOOD, GOOD.replace("2.005", "oops"), "", "r9,v1"], "rides_b.csv": [HEADER, GOOD]})
+    assert [tuple(r) for r in loader.quarantine_bad_files(lines, listing, SPEC).collect()] == [("rides_a.csv", "rides_raw", 2, 3)]

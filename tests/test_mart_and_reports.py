@@ -34,7 +34,7 @@ def test_mart_rows(spark):
 
 def test_salted_join_gives_the_same_mart(spark):
     # Every pass counts as hot here, so all pass rides take the salted path.
-    assert _mart(spark, hot_threshold=1, fanout=4) == _mart(spark)
+    assert _mart(spark, hot_threshold=1) == _mart(spark)
 
 
 def test_repeated_pass_row_multiplies_rides(spark):
@@ -99,3 +99,18 @@ def test_two_versions_of_a_ride_both_stay(spark):
     assert [(x["ride_id"], x["n"]) for x in dup] == [("r01", 2)]
     versions = quality.ride_versions(r).collect()[0]
     assert versions["differing_columns"] == ["gross_amount"]
+
+
+def test_ride_versions_name_every_differing_field(spark):
+    # Invented versions: one pair differs in fare and end (once NULL), another is a plain repeat.
+    first = fx.RIDES[3]
+    changed = (*first[:4], None, *first[5:9], "7.00", *first[10:])
+    rides = distinct_rides(fx.rides_raw(spark, [first, changed, fx.RIDES[0], fx.RIDES[0]]))
+    got = [(r["ride_id"], r["versions"], r["differing_columns"]) for r in quality.ride_versions(rides).collect()]
+    assert got == [("r03", 2, ["time_ride_end", "gross_amount"])]
+
+
+def test_report_map_has_a_key_for_rides_without_a_type(spark):
+    untyped = ("u1", "v9", None, *fx.RIDES[0][3:])
+    mart = allocation.build_mart(distinct_rides(fx.rides_raw(spark, [untyped])), distinct_passes(fx.passes_raw(spark)))
+    assert list(reports.city_report_map(mart, "Alba").collect()[0]["report"]) == ["unknown"]
