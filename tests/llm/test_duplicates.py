@@ -1,5 +1,6 @@
 """Near duplicates and repeated passages against versions that compare everything with everything."""
 
+import random
 import re
 
 from pyspark.sql import functions as F
@@ -48,6 +49,16 @@ def test_groups_match_comparing_all_pairs(spark):
     assert got == _expected_groups(rows, 3, 85)
 
 
+def test_links_within_a_crowd_of_documents_just_under_the_threshold(spark):
+    # Two texts are linked only if three of their seven changed places coincide.
+    rows = [(i, _edited(3, 352, random.Random(i).sample(range(0, 352, 3), 7)), "a") for i in range(150)]
+    got = {r.doc_id: (r.n_shingles, r.component_id)
+           for r in near_duplicate_groups(corpus.frame(spark, rows), shingle_words=3, percent=85).collect()}
+    expected = _expected_groups(rows, 3, 85)
+    assert 20 < len({group for _, group in expected.values()}) < 140
+    assert got == expected
+
+
 def test_one_document_of_a_group_stays_with_its_columns(spark):
     rows = [(3, corpus.text(60, 1), "a"), (2, corpus.text(60, 1), "b"), (2, corpus.text(60, 1), "b"), (None, corpus.text(60, 1), "c")]
     docs = corpus.frame(spark, rows).withColumn("component_id", F.lit("own")).withColumn("n_shingles", F.lit(None).cast("int"))
