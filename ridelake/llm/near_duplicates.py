@@ -5,18 +5,19 @@ are sorted in several orders, each starting with other hash functions, and
 neighbours in an order that share a long enough prefix are candidates. How
 deep two neighbours agree depends on how crowded their region is: among
 thousands of copies the sort brings together those that agree furthest. Each
-candidate is then confirmed on the full shingle sets. In regions too crowded for
-every two documents to be neighbours, those that are still in different groups
-are compared afterwards.
+candidate is then confirmed on the full shingle sets. Where neighbours end up in
+different groups, these groups are sorted again in further orders, until that
+joins no more of them.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import reduce
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -31,14 +32,13 @@ ORDERS = 32
 DEPTH = 24
 # Neighbours must agree on this many leading hash functions.
 LEAST_PREFIX = 4
-# Each document meets this many followers in each order; see _across_groups for the others.
+# Each document meets this many followers in each order.
 FOLLOWERS = 2
 # Shingles hashed at once, which bounds memory for very long documents.
 _BLOCK = 4096
 
 _SEEDS = np.random.default_rng(20240229)
 _FACTORS = _SEEDS.integers(1, 2**63, HASHES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-_PICKS = np.stack([_SEEDS.permutation(HASHES)[:DEPTH] for _ in range(ORDERS)])
 
 
 def _shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
@@ -52,12 +52,11 @@ def _shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
             else runs[:0] for i in range(len(texts))]
 
 
-def _signature(shingles: np.ndarray) -> np.ndarray:
-    """One byte per hash function, eight to a whole number."""
+def _signature(shingles: np.ndarray) -> bytes:
     least = np.full(HASHES, np.iinfo(np.uint64).max, np.uint64)
     for at in range(0, len(shingles), _BLOCK):
         np.minimum(least, (shingles[at:at + _BLOCK, None] * _FACTORS).min(axis=0), out=least)
-    return (mix(least) >> np.uint64(56)).astype(np.uint8).view(np.int64)
+    return (mix(least) >> np.uint64(56)).astype(np.uint8).tobytes()
 
 
 def signatures(docs: DataFrame, shingle_words: int, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -68,21 +67,27 @@ def signatures(docs: DataFrame, shingle_words: int, id_col: str = "doc_id", text
                       + int(mix(s).sum(dtype=np.uint64)).to_bytes(8, "little") for s in sets]
         return pa.RecordBatch.from_arrays(
             [batch.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()), pa.array(set_hashes, pa.binary()),
-             pa.array([_signature(s) if len(s) else None for s in sets], pa.list_(pa.int64()))],
+             pa.array([_signature(s) if len(s) else None for s in sets], pa.binary())],
             ["doc_id", "n_shingles", "set_hash", "signature"])
     rows = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
     kind = rows.schema["doc_id"].dataType.simpleString()
-    return rows.mapInArrow(map_texts(work), f"doc_id {kind}, n_shingles long, set_hash binary, signature array<long>")
+    return rows.mapInArrow(map_texts(work), f"doc_id {kind}, n_shingles long, set_hash binary, signature binary")
 
 
-def _sorted_orders(signed: DataFrame) -> DataFrame:
-    """One row per document and order, keyed so that sorting puts like signatures side by side."""
+def _sorted_orders(signed: DataFrame, sorting: int) -> DataFrame:
+    """One row per document and order, keyed so that sorting puts like signatures side by side.
+
+    Every number ``sorting`` has orders of its own.
+    """
+    seeds = np.random.default_rng([20240229, sorting])
+    picks = np.stack([seeds.permutation(HASHES)[:DEPTH] for _ in range(ORDERS)])
+
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, batch.num_rows, 1000):
                 part = batch.slice(at, 1000)
-                bytes_ = part.column("signature").flatten().to_numpy().view(np.uint8).reshape(-1, HASHES)
-                keys = np.concatenate([np.full((len(bytes_), ORDERS, 1), 0, np.uint8), bytes_[:, _PICKS]], axis=2)
+                bytes_ = np.frombuffer(b"".join(part.column("signature").to_pylist()), np.uint8).reshape(-1, HASHES)
+                keys = np.concatenate([np.full((len(bytes_), ORDERS, 1), 0, np.uint8), bytes_[:, picks]], axis=2)
                 keys[:, :, 0] = np.arange(ORDERS)
                 offsets = np.arange(len(bytes_) * ORDERS + 1, dtype=np.int32) * (DEPTH + 1)
                 key = pa.Array.from_buffers(pa.binary(), len(offsets) - 1,
@@ -97,28 +102,26 @@ def _sorted_orders(signed: DataFrame) -> DataFrame:
 
 
 def _neighbours(ordered: DataFrame, percent: int) -> DataFrame:
-    """Pairs (``a``, ``b``) of near rows in sorted partitions, and rows ``a`` that may have missed others of their ``region``.
-
-    A region is a run of rows with the same first hash functions. A row can miss others if the region goes on
-    beyond its followers, or over the edge of the partition.
-    """
-    def output(a: pa.Array, b: pa.Array | None, region: pa.Array | None) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([a, pa.nulls(len(a), a.type) if b is None else b,
-                                           pa.nulls(len(a), pa.binary()) if region is None else region], ["a", "b", "region"])
-
-    def crowded(batch: pa.RecordBatch) -> pa.RecordBatch:
-        return output(batch.column("doc_id"), None, pc.binary_slice(batch.column("key"), 0, LEAST_PREFIX + 1))
-
-    def compare(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        region = np.frombuffer(b"".join(batch.column("key").to_pylist()), np.uint8).reshape(-1, DEPTH + 1)[:, :LEAST_PREFIX + 1]
-        size, ids = batch.column("n_shingles").to_numpy(), batch.column("doc_id")
+    """Pairs (``a``, ``b``) of near rows in sorted partitions, plus the rows at the partitions' edges."""
+    def pairs(batch: pa.RecordBatch) -> pa.RecordBatch:
+        key = np.frombuffer(b"".join(batch.column("key").to_pylist()), np.uint8).reshape(-1, DEPTH + 1)
+        size = batch.column("n_shingles").to_numpy()
+        left, right = [], []
         for step in range(1, FOLLOWERS + 1):
-            same = (region[:-step] == region[step:]).all(axis=1)
+            same = (key[:-step, :LEAST_PREFIX + 1] == key[step:, :LEAST_PREFIX + 1]).all(axis=1)
             small, large = np.minimum(size[:-step], size[step:]), np.maximum(size[:-step], size[step:])
             at = np.flatnonzero(same & (100 * small >= percent * large))  # else the sets differ too much in size
-            yield output(ids.take(pa.array(at)), ids.take(pa.array(at + step)), None)
-        beyond = np.flatnonzero((region[:-FOLLOWERS - 1] == region[FOLLOWERS + 1:]).all(axis=1))
-        yield crowded(batch.take(pa.array(np.union1d(beyond, beyond + FOLLOWERS + 1))))
+            left.append(at)
+            right.append(at + step)
+        ids = batch.column("doc_id")
+        a, b = ids.take(pa.array(np.concatenate(left))), ids.take(pa.array(np.concatenate(right)))
+        none = pa.nulls(len(a), pa.binary())
+        return pa.RecordBatch.from_arrays([a, b, none, pa.nulls(len(a), pa.int64())], ["a", "b", "key", "n_shingles"])
+
+    def edge(batch: pa.RecordBatch) -> pa.RecordBatch:
+        ids = batch.column("doc_id")
+        return pa.RecordBatch.from_arrays([ids, pa.nulls(len(ids), ids.type), batch.column("key"),
+                                           batch.column("n_shingles")], ["a", "b", "key", "n_shingles"])
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         before = None
@@ -126,49 +129,31 @@ def _neighbours(ordered: DataFrame, percent: int) -> DataFrame:
             if not batch.num_rows:
                 continue
             if before is None:
-                yield crowded(batch.slice(0, FOLLOWERS + 1))
+                yield edge(batch.slice(0, FOLLOWERS))
             else:
                 batch = pa.Table.from_batches([before, batch]).combine_chunks().to_batches()[0]
-            yield from compare(batch)
-            before = batch.slice(max(0, batch.num_rows - FOLLOWERS - 1))
+            if batch.num_rows > FOLLOWERS:
+                yield pairs(batch)
+            before = batch.slice(max(0, batch.num_rows - FOLLOWERS))
         if before is not None:
-            yield crowded(before)
+            yield edge(before)
     kind = ordered.schema["doc_id"].dataType.simpleString()
-    return ordered.mapInArrow(work, f"a {kind}, b {kind}, region binary")
-
+    return ordered.mapInArrow(work, f"a {kind}, b {kind}, key binary, n_shingles long")
 
-def candidate_pairs(signed: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
-    """Distinct pairs (``a`` < ``b``) of neighbours in some sorted order, and the documents (``region``, ``doc_id``) of crowded regions."""
-    path = run_folder(signed.sparkSession, "near-duplicate-neighbours")
-    ordered = _sorted_orders(signed).repartitionByRange("key", "doc_id").sortWithinPartitions("key", "doc_id")
-    _neighbours(ordered, percent).write.parquet(path)
-    found = signed.sparkSession.read.parquet(path)
-    pairs = found.where("b is not null and a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    return pairs.distinct(), found.where("b is null").select("region", F.col("a").alias("doc_id")).distinct()
 
-
-def _across_groups(crowded: DataFrame, signed: DataFrame, percent: int) -> DataFrame:
-    """Pairs (``a`` < ``b``) of documents of one crowded region that are in different groups and have like signatures.
-
-    ``signed`` has each document's ``component``. Most regions hold one group and need no further work. In the others,
-    the documents outside the largest group meet all the rest. Signatures may differ by six standard
-    deviations more than those of two sets with a similarity of ``percent`` / 100 do on average.
-    """
-    placed = crowded.join(signed.select("doc_id", "component").distinct(), "doc_id")
-    mixed = (placed.groupBy("region", "component").count().groupBy("region")
-             .agg(F.max_by("component", F.struct("count", "component")).alias("largest"), F.count("*").alias("groups"))
-             .where("groups > 1").select("region", "largest"))
-    rows = (placed.select("region", "doc_id").join(mixed, "region").join(signed, "doc_id").checkpoint())
-    one = rows.where("component != largest").select("region", *[F.col(c).alias(f"one_{c}") for c in signed.columns])
-    differing = HASHES * (1 - percent / 100)
-    most_bits = 4 * (differing + 6 * (differing * percent / 100) ** 0.5)  # unequal bytes differ in four bits on average
-    bits = sum(F.bit_count(F.col("signature")[i].bitwiseXOR(F.col("one_signature")[i])) for i in range(HASHES // 8))
-    return (one.join(rows, "region")
-            .where((F.col("component") != F.col("one_component"))
-                   & ((F.col("component") == F.col("largest")) | (F.col("one_doc_id") < F.col("doc_id")))
-                   & (100 * F.least("n_shingles", "one_n_shingles") >= percent * F.greatest("n_shingles", "one_n_shingles"))
-                   & (bits <= most_bits))
-            .select(F.least("doc_id", "one_doc_id").alias("a"), F.greatest("doc_id", "one_doc_id").alias("b")).distinct())
+def candidate_pairs(signed: DataFrame, percent: int, sorting: int = 0) -> DataFrame:
+    """Distinct pairs (``a`` < ``b``) of documents that are neighbours in some sorted order."""
+    spark = signed.sparkSession
+    found = run_folder(spark, "near-duplicate-neighbours")
+    ordered = _sorted_orders(signed, sorting).repartitionByRange("key", "doc_id").sortWithinPartitions("key", "doc_id")
+    _neighbours(ordered, percent).write.parquet(found)
+    found = spark.read.parquet(found)
+    # A few rows per partition: neighbours that a partition boundary separates meet here.
+    edges = (found.where("b is null").select("key", F.col("a").alias("doc_id"), "n_shingles").distinct()
+             .coalesce(1).sortWithinPartitions("key", "doc_id"))
+    pairs = found.where("b is not null").select("a", "b").union(
+        _neighbours(edges, percent).where("b is not null").select("a", "b"))
+    return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).where("a != b").distinct()
 
 
 def _confirmed(pairs: DataFrame, docs: DataFrame, shingle_words: int, percent: int) -> DataFrame:
@@ -193,6 +178,35 @@ def _confirmed(pairs: DataFrame, docs: DataFrame, shingle_words: int, percent: i
             .where(100 * both >= percent * (F.size("sa") + F.size("sb") - both)).select("a", "b"))
 
 
+def _joined_groups(signed: DataFrame, pairs: DataFrame, confirm: Callable[[DataFrame], DataFrame], percent: int) -> DataFrame:
+    """Columns ``node`` and ``component`` for groups that further sorted orders join.
+
+    ``signed`` has each document's ``component`` so far, and ``pairs`` the candidates it came from. Only groups
+    with a candidate in another group are sorted again.
+    """
+    found, joined = [], None
+    for sorting in count(1):
+        groups = signed.select("doc_id", "component").distinct()
+        if joined is not None:
+            groups = (groups.join(joined.toDF("component", "now"), "component", "left")
+                      .select("doc_id", "component", F.coalesce("now", "component").alias("now")))
+        else:
+            groups = groups.withColumn("now", F.col("component"))
+
+        def apart(some: DataFrame) -> DataFrame:
+            return (some.join(groups.toDF("a", "from", "from_now"), "a").join(groups.toDF("b", "to", "to_now"), "b")
+                    .where("from_now != to_now"))
+        crowded = apart(pairs).select(F.explode(F.array("from_now", "to_now")).alias("now")).distinct()
+        again = groups.join(crowded, "now").select("doc_id").distinct()
+        pairs = apart(candidate_pairs(signed.join(again, "doc_id").drop("component"), percent, sorting)).checkpoint()
+        links = pairs.join(confirm(pairs.select("a", "b")), ["a", "b"]).select("from", "to").distinct().checkpoint()
+        pairs = pairs.select("a", "b")
+        found.append(links)
+        joined = connected_components(reduce(DataFrame.union, found), "from", "to")
+        if links.isEmpty():
+            return joined
+
+
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
                           id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Columns ``doc_id``, ``n_shingles`` and ``component_id``, one row per distinct id.
@@ -218,22 +232,20 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int
     classes = linkable.groupBy("set_hash").agg(
         F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"),
         F.first("signature").alias("signature"))
-    pairs, crowded = candidate_pairs(classes, percent)
-    links = _confirmed(pairs.checkpoint(), docs, shingle_words, percent)
     copies = (linkable.select("set_hash", F.col("doc_id").alias("a"))
               .join(classes.select("set_hash", F.col("doc_id").alias("b")), "set_hash").where("a != b").select("a", "b"))
 
-    components = connected_components(links.unionByName(copies))
+    def confirm(pairs: DataFrame) -> DataFrame:
+        return _confirmed(pairs, docs, shingle_words, percent)
+    pairs = candidate_pairs(classes, percent).checkpoint()
+    components = connected_components(confirm(pairs).unionByName(copies))
 
     def with_component(rows: DataFrame) -> DataFrame:
         return (rows.join(components, F.col("doc_id") == F.col("node"), "left")
                 .select(*rows.columns, F.coalesce("component", "doc_id").alias("component")))
-    placed = with_component(classes.drop("set_hash"))
-    links = _confirmed(_across_groups(crowded, placed, percent).checkpoint(), docs, shingle_words, percent)
-    ends = placed.select("doc_id", "component").distinct()
-    merged = connected_components(links.join(ends.toDF("a", "from"), "a").join(ends.toDF("b", "to"), "b"), "from", "to")
+    joined = _joined_groups(with_component(classes.drop("set_hash")).checkpoint(), pairs, confirm, percent)
     sizes = signed.groupBy("doc_id").agg(F.max("n_shingles").alias("n_shingles"))
-    return (with_component(sizes).join(merged.toDF("component", "component_id"), "component", "left")
+    return (with_component(sizes).join(joined.toDF("component", "component_id"), "component", "left")
             .select("doc_id", "n_shingles", F.coalesce("component_id", "component").alias("component_id")))
 
 
