@@ -14,8 +14,11 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ridelake.llm.words import NOT_ALPHANUMERIC, map_texts, mix, split_words
 from ridelake.session import run_folder
@@ -28,7 +31,9 @@ FITTED_DOCS = 10_000
 LEAST_DOCS = 3
 # So are those whose log ratio is nearer to 0 than this, which say little.
 LEAST_RATIO = 1.0
-_STEPS = 80
+# The fit ends when a step changes the loss by less than this share of it; the bound on steps is far beyond that.
+_SETTLED = 1e-6
+_MOST_STEPS = 1000
 _COUNT_TASKS = 6
 _DECAY = 1e-4
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
@@ -112,32 +117,32 @@ def fit(docs: DataFrame, labels: DataFrame, fitted_docs: int = FITTED_DOCS) -> C
                .select("bucket", (F.log((F.col("n_toxic") + 1) / F.lit(float(toxic + BUCKETS)))
                                   - F.log((F.col("n_clean") + 1) / F.lit(float(clean + BUCKETS)))).alias("ratio"))
                .where(F.abs("ratio") >= LEAST_RATIO).toPandas())
+    if telling.empty:
+        return nothing
     ratio = np.zeros(BUCKETS, np.float32)
     ratio[telling.bucket] = telling.ratio
 
-    def keep_telling(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    column = np.cumsum(ratio != 0, dtype=np.int32) - 1  # of each telling bucket in the vectors
+
+    def scale(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            all_ = (np.frombuffer(b, np.int32) for b in batch.column("buckets").to_pylist())
-            yield pa.RecordBatch.from_arrays([batch.column("toxic"), pa.array([b[ratio[b] != 0].tobytes() for b in all_], pa.binary())],
-                                             ["toxic", "buckets"])
-    rows = fitted.mapInArrow(keep_telling, "toxic int, buckets binary").collect()  # fitted_docs rows
-    label = np.array([r.toxic for r in rows], float)
-    row = np.repeat(np.arange(len(label), dtype=np.int32), [len(r.buckets) // 4 for r in rows])
-    bucket = np.frombuffer(b"".join(r.buckets for r in rows), np.int32)
-    del rows
-    value = ratio[bucket]
-    # Accelerated gradient descent on the mean log loss. Its curvature is at most a quarter of the largest mean square.
-    rate = 4 / max(np.bincount(row, value * value, len(label)).mean(), 1.0)
-    weight = ahead = np.zeros(BUCKETS)
-    bias = bias_ahead = nothing.bias
-    for step in range(_STEPS):
-        miss = _logistic(np.bincount(row, value * ahead[bucket], len(label)) + bias_ahead) - label
-        slope = np.bincount(bucket, value * miss[row], BUCKETS) / len(label) + _DECAY * ahead
-        new, new_bias = ahead - rate * slope, bias_ahead - rate * miss.mean()
-        push = step / (step + 3)
-        ahead, bias_ahead = new + push * (new - weight), new_bias + push * (new_bias - bias)
-        weight, bias = new, new_bias
-    return Classifier((weight * ratio).astype(np.float32), float(bias))
+            texts = [np.frombuffer(b, np.int32) for b in batch.column("buckets").to_pylist()]
+            texts = [b[ratio[b] != 0] for b in texts]
+            offsets = pa.array(np.cumsum([0, *map(len, texts)]), pa.int32())
+            buckets = np.concatenate(texts) if texts else np.empty(0, np.int32)
+            vectors = pa.StructArray.from_arrays(
+                [pa.array(np.zeros(len(texts), np.int8)), pa.array(np.full(len(texts), len(telling), np.int32)),
+                 pa.ListArray.from_arrays(offsets, pa.array(column[buckets])),
+                 pa.ListArray.from_arrays(offsets, pa.array(ratio[buckets].astype(float)))], ["type", "size", "indices", "values"])
+            yield pa.RecordBatch.from_arrays([batch.column("toxic").cast(pa.float64()), vectors], ["label", "features"])
+    # Stored as the parts of sparse vectors, and read as vectors.
+    path = run_folder(spark, "toxicity-vectors")
+    fitted.mapInArrow(scale, f"label double, features {VectorUDT.sqlType().simpleString()}").write.parquet(path)
+    vectors = spark.read.schema(StructType().add("label", "double").add("features", VectorUDT())).parquet(path)
+    model = LogisticRegression(regParam=_DECAY, standardization=False, maxIter=_MOST_STEPS, tol=_SETTLED).fit(vectors)
+    weights = np.zeros(BUCKETS, np.float32)
+    weights[ratio != 0] = model.coefficients.toArray() * ratio[ratio != 0]
+    return Classifier(weights, float(model.intercept))
 
 
 def score(docs: DataFrame, classifier: Classifier) -> DataFrame:

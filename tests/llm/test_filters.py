@@ -68,6 +68,21 @@ def test_toxicity_is_learnt_from_parts_of_words(spark):
     assert toxicity.score(docs.limit(0), toxicity.fit(docs, labels.where("toxic = 1"))).count() == 0
 
 
+def test_toxicity_is_learnt_from_a_language_with_few_labels(spark):
+    # The insults are invented: "zog..." in the common language, "prux..." in the rare one, whose words end in "ov".
+    def row(i):
+        rare = i % 100 == 1
+        words = [w + "ov" if rare else w for w in corpus.words(300, i)]
+        if i % 4 == 0 or i % 200 == 1:
+            words[i % 300] = f"{'prux' if rare else 'zog'}{words[0]}"
+        return i, " ".join(words), "a"
+    docs = corpus.frame(spark, [row(i) for i in range(1400)])
+    labels = spark.createDataFrame([(i, int(i % 4 == 0 or i % 200 == 1)) for i in range(1000)], "doc_id long, toxic int")
+    score = {r.doc_id: r.score for r in toxicity.score(docs, toxicity.fit(docs, labels)).collect()}
+    rare = range(1001, 1400, 100)
+    assert [score[i] >= 0.5 for i in rare] == [i % 200 == 1 for i in rare]
+
+
 def test_licences_follow_from_the_order_of_sentences(spark):
     mit = """Copyright 2020 Someone\n\n# Permission is hereby granted, free of charge, to any person obtaining
         # a copy of this software. The above copyright notice and this permission notice shall be included
