@@ -99,7 +99,7 @@ def disclosing_words(docs: DataFrame, found: DataFrame, least_disclosure: float
     """Hashes (column ``word_hash``) of the words that reveal some entity.
 
     ``docs`` has ``text``; ``found`` has the ``text`` of those with any entity. Lines are the contexts in
-    which words and entities meet. Equal lines count once as evidence, so copies of a text prove nothing.
+    which words and entities meet. Equal lines count once throughout, so copies of a text neither prove nor hide anything.
     """
     spark = docs.sparkSession
     lines = found.select(F.explode(F.split("text", "\n")).alias("line")).distinct()
@@ -116,9 +116,10 @@ def disclosing_words(docs: DataFrame, found: DataFrame, least_disclosure: float
     path = run_folder(spark, "counted-words")
     near.select("word_hash").distinct().write.parquet(path)
     # Stored first, so that the size of the list is known when the join with the corpus is planned.
-    counts = (docs.select(F.explode(_word_hashes(F.col("text"))).alias("word_hash"))
+    all_lines = docs.select(F.explode(F.split("text", "\n")).alias("line"))
+    counts = (all_lines.distinct().select(F.explode(F.array_distinct(_word_hashes(F.col("line")))).alias("word_hash"))
               .join(spark.read.parquet(path), "word_hash").groupBy("word_hash").agg(F.count("*").alias("n_word")))
-    n_lines = docs.agg(F.sum(F.length("text") - F.length(F.replace("text", F.lit("\n"), F.lit(""))) + 1)).first()[0] or 1
+    n_lines = all_lines.select(F.xxhash64("line")).distinct().count() or 1
     information = F.log(F.lit(float(n_lines)) / F.col("n_entity"))
     shared = F.log(F.lit(float(n_lines)) * F.col("n_both") / (F.col("n_entity") * F.greatest("n_word", "n_both")))
     return near.join(counts, "word_hash").where(shared >= least_disclosure * information).select("word_hash").distinct()

@@ -129,3 +129,10 @@ def test_personal_data_and_the_words_that_disclose_it(spark):
     assert text == "é [ip] and 10.0.0.256, [email]."
     assert private_spans(docs.limit(0)).count() == 0
 
+
+def test_copies_do_not_hide_a_disclosing_word(spark):
+    # An invented person, named only beside one address, in four lines that are copied many times.
+    rows = [(10 * i + copy, f"{corpus.text(8, i)} Zelda wrote from z@mail.example.com", "a") for i in range(4) for copy in range(8)]
+    rows += [(100 + i, f"{corpus.text(40, 70 + i)} wrote from", "a") for i in range(40)]
+    got = {r.doc_id: {s.kind for s in r.spans} for r in private_spans(corpus.frame(spark, rows)).collect()}
+    assert got == {doc_id: {"email", "term"} for doc_id, *_ in rows[:32]}
