@@ -11,6 +11,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
@@ -40,7 +41,7 @@ def _masked(words: Words, mask: tuple[int, ...]) -> tuple[np.ndarray, np.ndarray
 
 
 def _split(texts: pa.Array) -> Words:
-    return split_words(texts, separators=NOT_ALPHANUMERIC, fold_case=True)
+    return split_words(pc.utf8_lower(texts), separators=NOT_ALPHANUMERIC)
 
 
 class _Items:
@@ -101,7 +102,7 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, block_items: int =
     """Columns ``doc_id``, ``item_id``, ``first_word`` and ``equal_words``, one row per document and item found in it.
 
     ``docs`` has ``doc_id`` and ``text``, ``benchmark`` has ``item_id`` and ``text``; other columns are ignored.
-    Words are runs of letters and digits, A-Z lower-cased. An item is found
+    Words are runs of letters and digits, lower-cased. An item is found
     where 15 consecutive words, or the whole item if it is shorter, agree
     with the document in at least 80 % of places. ``first_word`` counts the document's words from 0.
 

@@ -51,6 +51,13 @@ def test_benchmark_items_are_found_despite_exchanged_words(spark):
     assert benchmark_overlaps(docs.limit(0), benchmark).count() == 0
 
 
+def test_benchmark_items_are_found_in_capitals_with_accents(spark):
+    item = " ".join(f"é{w}" for w in corpus.words(15, 1))
+    benchmark = spark.createDataFrame([(1, item)], "item_id long, text string")
+    docs = corpus.frame(spark, [(1, f"{corpus.text(30, 2)} {item.upper()}", "a")])
+    assert [tuple(r) for r in benchmark_overlaps(docs, benchmark).collect()] == [(1, 1, 30, 15)]
+
+
 def test_toxicity_is_learnt_from_parts_of_words(spark):
     # The insults are invented: words that begin with "zog".
     def row(i):
