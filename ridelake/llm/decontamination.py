@@ -21,7 +21,10 @@ from ridelake.session import run_folder
 
 # Words that a mask looks at. Together they find every overlap of 15 words of which 12 are equal.
 MASKS = ((0, 1, 2, 3, 4), (0, 1, 2, 4, 5))
+# The same for whole items of 5 to 14 words, of which 80 % are equal.
+SHORT_MASKS = ((0, 1, 2, 3), (0, 1, 2, 4), (0, 1, 3, 4), (0, 2, 3, 4))
 OVERLAP_WORDS = 15
+LEAST_WORDS = 5
 LEAST_PERCENT = 80
 # Items compared with the documents at once; more items take more passes over the documents.
 BLOCK_ITEMS = 20_000
@@ -53,8 +56,14 @@ class _Items:
         self.hashes, self.first = words.hashes, words.first
         self.of = np.repeat(np.arange(len(ids)), np.diff(words.first))
         self.seeds = []
-        for mask in MASKS:
+        size = np.diff(words.first)
+        long, short = size >= OVERLAP_WORDS, (size >= LEAST_WORDS) & (size < OVERLAP_WORDS)
+        for mask, some in [*((m, long) for m in MASKS), *((m, short) for m in SHORT_MASKS)]:
             hashes, start = _masked(words, mask)
+            meant = some[self.of[start]]
+            hashes, start = hashes[meant], start[meant]
+            if not len(start):
+                continue
             order = np.argsort(hashes)
             known = np.zeros(1 << _FILTER_BITS, bool)
             known[hashes >> np.uint64(64 - _FILTER_BITS)] = True

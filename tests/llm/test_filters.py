@@ -1,6 +1,7 @@
 """Quality, benchmark leaks, toxicity, licences, secrets and personal data on small made-up texts."""
 
 import random
+from itertools import combinations
 
 from pyspark.sql import functions as F
 
@@ -58,6 +59,21 @@ def test_benchmark_items_are_found_in_capitals_with_accents(spark):
     assert [tuple(r) for r in benchmark_overlaps(docs, benchmark).collect()] == [(1, 1, 30, 15)]
 
 
+def test_short_benchmark_items_are_found_wherever_words_were_exchanged(spark):
+    sizes = {n: n // 5 for n in range(4, 15)}  # and how many words may differ
+    items = {n: [f"{w}{n}" for w in corpus.words(n, n)] for n in sizes}
+    benchmark = spark.createDataFrame([(n, " ".join(words)) for n, words in items.items()], "item_id long, text string")
+    rows, expected = [], set()
+    for n, most in sizes.items():
+        for changed in (c for k in (most, most + 1) for c in combinations(range(n), k)):
+            text = " ".join("other" if i in changed else w for i, w in enumerate(items[n]))
+            if n >= 5 and len(changed) == most:
+                expected.add((len(rows), n, n - most))
+            rows.append((len(rows), f"{corpus.text(9, 1)} {text} {corpus.text(9, 2)}", "a"))
+    got = benchmark_overlaps(corpus.frame(spark, rows), benchmark).collect()
+    assert {(r.doc_id, r.item_id, r.equal_words) for r in got} == expected
+
+
 def test_toxicity_is_learnt_from_parts_of_words(spark):
     # The insults are invented: words that begin with "zog".
     def row(i):
