@@ -12,12 +12,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ridelake.session import run_folder
+
 # Documents in a block.
 BLOCK_DOCS = 8
-# Blocks after which the schedule repeats, about: weights are rounded to this fraction.
-PERIOD = 1000
 # Documents of a source that are put in order together.
 _RUN_DOCS = 2_000
+# Blocks of the schedule put together at once.
+_STRETCH = 250
 
 
 def smoothed_weights(docs: DataFrame, exponent: float = 0.7, source_col: str = "source") -> DataFrame:
@@ -28,37 +30,38 @@ def smoothed_weights(docs: DataFrame, exponent: float = 0.7, source_col: str = "
     return docs.groupBy(F.col(source_col).alias("source")).agg(F.pow(F.count("*"), F.lit(exponent)).alias("weight"))
 
 
-def block_schedule(weights: DataFrame, period: int = PERIOD) -> DataFrame:
-    """One period of the schedule: ``source``, its number of ``turns`` in it, and ``times``, the blocks it gets.
+def block_schedule(sources: DataFrame) -> DataFrame:
+    """Which block comes when: ``source``, its ``block`` and the ``time``, both from 0.
 
-    A source has one turn at least; sources without a positive weight have none and are left out.
-    The schedule is made in one row, so it suits thousands of sources, not millions.
+    ``sources`` has ``source``, ``weight`` (above 0) and ``blocks``; the schedule ends when each source must have had that many.
+    Weights are not rounded, so the mix is as close to them after millions of blocks as at the start.
+    The schedule is made in one row, in time proportional to its blocks times the sources.
     """
-    positive = weights.where("weight > 0").groupBy("source").agg(F.sum("weight").alias("weight"))
-    turns = F.greatest(F.lit(1), F.round(F.col("weight") * period / F.sum("weight").over(Window.partitionBy(F.lit(0)))))
-    listed = (positive.select(turns.cast("long").alias("turns"), "source")
-              .agg(F.sort_array(F.collect_list(F.struct("turns", "source"))).alias("sources")).where("size(sources) > 0")
-              .withColumn("period", F.expr("aggregate(sources, 0L, (n, s) -> n + s.turns)")))
+    listed = (sources.agg(F.sort_array(F.collect_list(F.struct(F.col("weight").cast("double").alias("weight"), "source", "blocks"))).alias("sources"))
+              .where("size(sources) > 0").withColumn("total", F.expr("aggregate(sources, 0D, (n, s) -> n + s.weight)"))
+              .withColumn("length", F.expr("array_max(transform(sources, s -> ceil(s.blocks * total / s.weight)))")))
     # done: blocks each source has had; the next is the one due first among those released.
     step = """
-        transform(array(array_min(filter(transform(sources, (s, i) -> if(
-            (state.done[i] * period) div s.turns <= t,
-            struct(((state.done[i] + 1) * period + s.turns - 1) div s.turns as due, i as source_at), null)),
-            x -> x is not null)).source_at), chosen ->
+        transform(array(array_min(transform(sources, (s, i) -> struct(
+            floor(state.done[i] * total / s.weight) > t as early,
+            ceil((state.done[i] + 1) * total / s.weight) as due, i as source_at))).source_at), chosen ->
         struct(transform(state.done, (n, i) -> if(i = chosen, n + 1, n)) as done,
-               concat(state.plan, array(chosen)) as plan))[0]"""
-    plan = F.expr(f"""aggregate(sequence(0L, period - 1),
-        struct(transform(sources, s -> 0L) as done, cast(array() as array<int>) as plan),
-        (state, t) -> {step}).plan""")
-    return (listed.select("sources", "period", plan.alias("plan"))
-            .select("sources", "period", F.posexplode("plan").alias("time", "source_at"))
-            .select(F.expr("sources[source_at]").alias("s"), "period", F.col("time").cast("long").alias("time"))
-            .groupBy("s", "period").agg(F.sort_array(F.collect_list("time")).alias("times"))
-            .select("s.source", "s.turns", "period", "times"))
+               concat(state.plan, array(struct(chosen as source_at, state.done[chosen] as block))) as plan))[0]"""
+    # Stretches are lists of their own, so that a long plan is not copied at every step.
+    kind = "array<struct<source_at:int,block:bigint>>"
+    plan = F.expr(f"""aggregate(sequence(0L, (length - 1) div {_STRETCH}),
+        struct(transform(sources, s -> 0L) as done, cast(array() as array<{kind}>) as plan),
+        (whole, k) -> transform(array(aggregate(sequence(k * {_STRETCH}, least(length, (k + 1) * {_STRETCH}) - 1),
+            struct(whole.done as done, cast(array() as {kind}) as plan), (state, t) -> {step})), part ->
+            struct(part.done as done, concat(whole.plan, array(part.plan)) as plan))[0]).plan""")
+    return (listed.select("sources", plan.alias("plan")).select("sources", F.posexplode("plan").alias("stretch", "part"))
+            .select("sources", "stretch", F.posexplode("part").alias("at", "turn"))
+            .select(F.expr("sources[turn.source_at].source").alias("source"), "turn.block",
+                    (F.col("stretch").cast("long") * _STRETCH + F.col("at")).alias("time")))
 
 
 def mix_sources(docs: DataFrame, weights: DataFrame, key: str = "doc_id", source_col: str = "source",
-                block_docs: int = BLOCK_DOCS, period: int = PERIOD, seed: int = 0) -> DataFrame:
+                block_docs: int = BLOCK_DOCS, seed: int = 0) -> DataFrame:
     """``docs`` with ``position``, their place in the mixture from 0, and ``epoch``, how often they came before.
 
     Every document of a weighted source appears. Where a source runs out
@@ -73,11 +76,13 @@ def mix_sources(docs: DataFrame, weights: DataFrame, key: str = "doc_id", source
     docs = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("record"),
                        F.col(f"`{source_col}`").alias("source"), F.xxhash64(F.lit(seed), F.col(f"`{key}`")).alias("draw"))
     sizes = docs.groupBy("source").agg(F.count("*").alias("n"))
-    plan = (block_schedule(weights, period).join(sizes.withColumnRenamed("source", "of"), F.expr("source <=> of"))
-            .drop("of").withColumn("blocks", F.expr(f"(n + {block_docs - 1}) div {block_docs}"))
-            .withColumn("ends", F.expr("(blocks - 1) div turns * period + times[cast((blocks - 1) % turns as int)] + 1"))
-            .withColumn("length", F.max("ends").over(Window.partitionBy(F.lit(0))))
-            .withColumn("places", F.expr(f"(length div period * turns + size(filter(times, t -> t < length % period))) * {block_docs}")))
+    weighted = (weights.where("weight > 0").groupBy(F.col("source").alias("of")).agg(F.sum("weight").alias("weight"))
+                .join(sizes, F.expr("source <=> of")).select("source", "weight", F.expr(f"(n + {block_docs - 1}) div {block_docs}").alias("blocks")))
+    path = run_folder(docs.sparkSession, "mixture-schedule")
+    block_schedule(weighted).write.parquet(path)
+    schedule = docs.sparkSession.read.parquet(path).toDF("of", "at", "time")
+    plan = (schedule.groupBy("of").agg(((F.max("at") + 1) * block_docs).alias("places"))
+            .join(sizes, F.expr("source <=> of")).select("source", "n", "places"))
     # Order each source by its draws in runs of bounded size; a run starts where those before it end.
     placed = (docs.join(F.broadcast(plan.select(F.struct("*").alias("plan"))), F.expr("source <=> plan.source"))
               .withColumn("run", F.expr(f"pmod(draw, greatest(1L, plan.n div {_RUN_DOCS}))")))
@@ -90,6 +95,6 @@ def mix_sources(docs: DataFrame, weights: DataFrame, key: str = "doc_id", source
             .withColumn("epoch", F.explode(F.expr("sequence(0L, (plan.places - 1 - rank) div plan.n)")))
             .withColumn("nth", F.expr("rank + epoch * plan.n"))
             .withColumn("block", F.expr(f"nth div {block_docs}"))
-            .withColumn("position", F.expr(f"""(block div plan.turns * plan.period
-                + plan.times[cast(block % plan.turns as int)]) * {block_docs} + nth % {block_docs}"""))
+            .drop("of", "at").join(schedule, F.expr("source <=> of and block = at"))
+            .withColumn("position", F.expr(f"time * {block_docs} + nth % {block_docs}"))
             .select("record.*", "position", "epoch"))

@@ -38,20 +38,44 @@ def test_one_more_shard_takes_keys_only_into_itself(spark):
     assert all(400 < n < 620 for n in Counter(r.s8 for r in rows).values())
 
 
+def _schedule(spark, sources):
+    """The source of each block in turn, after checking that blocks and times have no gaps."""
+    plan = block_schedule(spark.createDataFrame(sources, "source string, weight double, blocks long")).collect()
+    plan.sort(key=lambda r: r.time)
+    assert [r.time for r in plan] == list(range(len(plan)))
+    had = Counter()
+    for r in plan:
+        assert r.block == had[r.source]
+        had[r.source] += 1
+    return [r.source for r in plan]
+
+
 def test_schedule_stays_within_a_block_of_every_weight(spark):
-    weights = {"a": 0.5, "b": 0.3, "c": 0.13, None: 0.07, "never": 0.0}
-    plan = block_schedule(spark.createDataFrame(list(weights.items()), "source string, weight double"), period=100).collect()
-    turns = {r.source: r.turns for r in plan}
-    assert turns == {"a": 50, "b": 30, "c": 13, None: 7}
-    order = {t: r.source for r in plan for t in r.times}
-    assert sorted(order) == list(range(100))
-    for source, n in turns.items():
+    weights = {"a": 50, "b": 30, "c": 13, None: 7}
+    order = _schedule(spark, [(s, float(n), n) for s, n in weights.items()])
+    assert len(order) == 100 and Counter(order) == weights
+    for source, n in weights.items():
         had = 0
         for t in range(100):
             had += order[t] == source
             assert abs(had - n * (t + 1) / 100) < 1
 
 
+def test_schedule_keeps_small_and_uneven_weights_to_its_end(spark):
+    weights = {"most": 7_000.4, "some": 2_996.6, "few": 3.0}  # "few" has one block in 3,333
+    order = _schedule(spark, [(s, w, int(w)) for s, w in weights.items()])
+    had, total = Counter(), sum(weights.values())
+    for t, source in enumerate(order):
+        had[source] += 1
+        assert all(abs(had[s] - w * (t + 1) / total) < 1 for s, w in weights.items())
+
+
+def test_mixture_leaves_no_gap_for_a_source_without_documents(spark):
+    docs = corpus.frame(spark, [(i, "text", "ab"[i % 2]) for i in range(100)])
+    weights = spark.createDataFrame([("a", 1.0), ("b", 2.0), ("none", 3.0), ("never", 0.0)], "source string, weight double")
+    assert sorted(r.position for r in mix_sources(docs, weights).collect()) == list(range(mix_sources(docs, weights).count()))
+
+
 def test_mixture_has_all_documents_and_no_gaps(spark):
     docs = corpus.frame(spark, _rows()).withColumn("rank", F.lit(0)).withColumn("position", F.lit(-1))
     mixed = mix_sources(docs, smoothed_weights(docs), block_docs=4)
