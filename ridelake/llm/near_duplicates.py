@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ridelake.llm.words import map_texts, mix, split_words, whole_hashes, word_runs
+from ridelake.llm.words import map_texts, mix, shingle_sets
 from ridelake.operators.graph import connected_components
 from ridelake.session import run_folder
 
@@ -41,17 +41,6 @@ _SEEDS = np.random.default_rng(20240229)
 _FACTORS = _SEEDS.integers(1, 2**63, HASHES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
-def _shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
-    """The sorted distinct shingles of each text; a text of fewer words is one shingle."""
-    words = split_words(texts, fold_case=True)
-    runs, start = word_runs(words, width)
-    first = np.searchsorted(start, words.first)
-    whole = whole_hashes(words)
-    counts = np.diff(words.first)
-    return [np.unique(runs[first[i]:first[i + 1]]) if counts[i] >= width else whole[i:i + 1] if counts[i]
-            else runs[:0] for i in range(len(texts))]
-
-
 def _signature(shingles: np.ndarray) -> bytes:
     least = np.full(HASHES, np.iinfo(np.uint64).max, np.uint64)
     for at in range(0, len(shingles), _BLOCK):
@@ -62,7 +51,7 @@ def _signature(shingles: np.ndarray) -> bytes:
 def signatures(docs: DataFrame, shingle_words: int, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Columns ``doc_id``, ``n_shingles``, ``set_hash`` (128 bits of the set as a whole) and ``signature``."""
     def work(batch: pa.RecordBatch) -> pa.RecordBatch:
-        sets = _shingle_sets(batch.column("text"), shingle_words)
+        sets = shingle_sets(batch.column("text"), shingle_words)
         set_hashes = [int(s.sum(dtype=np.uint64)).to_bytes(8, "little")
                       + int(mix(s).sum(dtype=np.uint64)).to_bytes(8, "little") for s in sets]
         return pa.RecordBatch.from_arrays(
@@ -159,7 +148,7 @@ def candidate_pairs(signed: DataFrame, percent: int, sorting: int = 0) -> DataFr
 def _confirmed(pairs: DataFrame, docs: DataFrame, shingle_words: int, percent: int) -> DataFrame:
     """The pairs whose full shingle sets have a Jaccard similarity of at least ``percent`` / 100."""
     def work(batch: pa.RecordBatch) -> pa.RecordBatch:
-        sets = _shingle_sets(batch.column("text"), shingle_words)
+        sets = shingle_sets(batch.column("text"), shingle_words)
         offsets = np.cumsum([0, *map(len, sets)]).astype(np.int32)
         values = np.concatenate(sets).view(np.int64) if sets else np.empty(0, np.int64)
         return pa.RecordBatch.from_arrays(

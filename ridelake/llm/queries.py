@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ridelake.llm import toxicity
 from ridelake.llm.decontamination import benchmark_overlaps
+from ridelake.llm.lexical_search import best_documents
 from ridelake.llm.licenses import licence_notices
 from ridelake.llm.mixing import mix_sources, smoothed_weights
 from ridelake.llm.near_duplicates import near_duplicate_groups
@@ -14,6 +15,8 @@ from ridelake.llm.private_data import FORMS, private_spans
 from ridelake.llm.quality import quality_scores
 from ridelake.llm.repeated_passages import cut_repeated_passages
 from ridelake.llm.sharding import shard_of, shuffle_into_shards
+from ridelake.llm.similarity_join import similar_groups
+from ridelake.llm.whitening import fit, to_grid, whiten
 from ridelake.session import prepare
 
 
@@ -98,3 +101,19 @@ def private_data(spark: SparkSession, data_dir: str) -> DataFrame:
     return docs.join(private_spans(_table(spark, data_dir, "documents")), ["doc_id", "text_hash"], "left").select(
         "doc_id", *[F.size(F.filter(spans, lambda s: s.kind == kind)).cast("long").alias(f"n_{kind}") for kind in FORMS],
         F.sha2(listed(F.filter(spans, lambda s: s.kind != "term")), 256).alias("base_sha256"), listed(spans).alias("spans"))
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of documents that share nine tenths of their three-word shingles, directly or in a chain."""
+    return similar_groups(_table(spark, data_dir, "documents"), shingle_words=3, percent=90)
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding along the 16 largest principal components, each scaled to unit variance."""
+    grid = to_grid(_table(spark, data_dir, "embeddings"))
+    return whiten(grid, fit(grid, most=16))
+
+
+def benchmark_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best, by shared words."""
+    return best_documents(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))

@@ -106,6 +106,17 @@ def whole_hashes(words: Words) -> np.ndarray:
     return _run_hashes(words.hashes, words.first[:-1], words.first[1:], _WORD_BASE)
 
 
+def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
+    """The sorted distinct shingles of each text; a text of fewer words is one shingle."""
+    words = split_words(texts, fold_case=True)
+    runs, start = word_runs(words, width)
+    first = np.searchsorted(start, words.first)
+    whole = whole_hashes(words)
+    counts = np.diff(words.first)
+    return [np.unique(runs[first[i]:first[i + 1]]) if counts[i] >= width else whole[i:i + 1] if counts[i]
+            else runs[:0] for i in range(len(texts))]
+
+
 def text_chunks(texts: pa.Array, size: int = CHUNK_BYTES) -> Iterator[slice]:
     """Consecutive row ranges of about ``size`` bytes of text each, at least one row long."""
     ends = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False)) if len(texts) else []
