@@ -90,16 +90,16 @@ def _short_lists(n: str, percent: int) -> Column:
 
 
 def _shared(held: DataFrame) -> DataFrame:
-    """The rows (``set_key``, ``shingle``) whose shingle another set has too, with the length of its list."""
-    lists = held.groupBy("shingle").agg(
-        F.count("*").alias("length"), F.min("set_key").alias("a"), F.max("set_key").alias("b"))
-    return held.join(lists.where("a < b").select("shingle", "length"), "shingle")
+    """The rows (``set_key``, ``shingle``) whose shingle another row has too, with the ``length`` of its list."""
+    lists = held.groupBy("shingle").agg(F.count("*").alias("length")).where("length > 1")
+    # A shuffle join at every size: both sides grow with the corpus.
+    return held.join(lists.hint("merge"), "shingle")
 
 
 def _linkable(summaries: DataFrame, percent: int) -> DataFrame:
     """One ``doc_id`` for each ``set_key`` that has too few shingles of its own to rule out links."""
     new = summaries.where("low is not null")
-    # A set that several tasks met counts several times here, which can only keep it in.
+    # A set that several tasks met shares its shingles with itself here, which can only keep it in.
     shared = _shared(new.select("set_key", F.explode("low").alias("shingle"))).groupBy("set_key").count()
     own = F.col("n_low") - F.coalesce("count", F.lit(0))
     return (new.select("doc_id", "set_key", "n_shingles", F.size("low").alias("n_low")).join(shared, "set_key", "left")
