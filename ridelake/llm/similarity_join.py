@@ -75,13 +75,17 @@ def _summaries(docs: DataFrame, width: int) -> DataFrame:
 
 
 def _full_sets(docs: DataFrame, width: int) -> DataFrame:
-    """``set_key`` and all ``shingles`` of the documents, which carry the key wanted of them."""
+    """``set_key``, ``n`` and all ``shingles`` of the documents, which carry the key wanted of them.
+
+    A repeated row gives a repeated set. It shares all its shingles with itself, which can only keep it in.
+    """
     def work(batch: pa.RecordBatch) -> pa.RecordBatch:
         sets = shingle_sets(batch.column("text"), width)
         keys = _set_keys(sets)
-        rows = pa.RecordBatch.from_arrays([pa.array(keys), _lists(sets)], ["set_key", "shingles"])
+        rows = pa.RecordBatch.from_arrays([pa.array(keys), pa.array([len(s) for s in sets], pa.int64()), _lists(sets)],
+                                          ["set_key", "n", "shingles"])
         return rows.filter(pa.array(keys == batch.column("set_key").to_numpy()))
-    return docs.mapInArrow(map_texts(work), "set_key long, shingles array<long>").dropDuplicates(["set_key"])
+    return docs.mapInArrow(map_texts(work), "set_key long, n long, shingles array<long>")
 
 
 def _short_lists(n: str, percent: int) -> Column:
@@ -109,9 +113,9 @@ def _linkable(summaries: DataFrame, percent: int) -> DataFrame:
 
 def _regions(sets: DataFrame, percent: int) -> DataFrame:
     """Columns ``set_key`` and ``region`` of sets that meet others in their short lists, directly or in a chain."""
-    held = sets.select("set_key", F.size("shingles").alias("n"), F.explode("shingles").alias("shingle"))
-    by_length = (_shared(held).groupBy("set_key", "n")
-                 .agg(F.array_sort(F.collect_list(F.struct("length", "shingle"))).alias("lists")))
+    by_length = (_shared(sets.select("set_key", F.explode("shingles").alias("shingle"))).groupBy("set_key")
+                 .agg(F.array_sort(F.collect_list(F.struct("length", "shingle"))).alias("lists"))
+                 .join(sets.select("set_key", "n").distinct(), "set_key"))
     # Lists with nothing but the set itself are the shortest.
     left = _short_lists("n", percent) - (F.col("n") - F.size("lists"))
     short = (by_length.withColumn("left", left).where("left > 0")
@@ -281,15 +285,17 @@ def similar_groups(docs: DataFrame, shingle_words: int = 3, percent: int = 90,
     """
     docs = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text")).where("doc_id is not null")
     summaries = _stored(_summaries(docs, shingle_words), "similar-summaries")
-    linkable = _stored(_linkable(summaries, percent), "similar-linkable")
+    # The list of these documents grows with the corpus: a shuffle join at every size.
+    linkable = _linkable(summaries, percent).hint("merge")
     sets = _stored(_full_sets(docs.join(linkable, "doc_id"), shingle_words), "similar-sets")
     regions = _regions(sets, percent)
-    members = sets.join(regions, "set_key")
-    blocks = members.groupBy("region").agg(F.ceil(F.sum(F.size("shingles")) / block_shingles).alias("blocks"))
-    members = (members.join(blocks, "region").withColumn("label", F.col("set_key"))
-               .withColumn("block", F.pmod(F.xxhash64("set_key"), F.col("blocks"))))
+    blocks = (sets.select("set_key", "n").join(regions, "set_key").groupBy("region")
+              .agg(F.ceil(F.sum("n") / block_shingles).alias("blocks")))
+    places = _stored(regions.join(blocks, "region").select(
+        "set_key", "region", "blocks", F.pmod(F.xxhash64("set_key"), F.col("blocks")).alias("block")), "similar-places")
+    members = sets.join(places.hint("merge"), "set_key").withColumn("label", F.col("set_key"))
     links = _stored(_search(members.withColumn("asks", F.lit(None).cast("boolean")), percent, block_shingles), "similar-links")
-    if not blocks.where("blocks > 1").isEmpty():
+    if not places.where("blocks > 1").isEmpty():
         links = _between_blocks(members, links, percent, block_shingles)
     groups = connected_components(links, "a", "b").toDF("set_key", "label")
     # A document without shingles is a group of its own.
