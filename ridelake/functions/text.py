@@ -24,24 +24,23 @@ def city_key(names: Column) -> Column:
     return pandas_udf(normalise, "string")(names)
 
 
-def csv_fields(line: Column, delimiter: str = ",") -> Column:
+def csv_fields(line: Column, delimiter: str = ",", quote: str = '"') -> Column:
     """Split one CSV line into raw field texts (array<string>).
 
     A field is either quoted ("..." with doubled quotes inside, followed by
-    the delimiter or the end of the line) or runs to the next delimiter.
+    the delimiter or the end of the line) or runs to the next delimiter. An empty ``quote`` turns quoting off.
     Quoted fields keep their quotes here; see :func:`csv_value`.
     """
-    d = re.escape(delimiter)
-    quoted = '"[^"]*+(?:""[^"]*+)*+"(?=' + d + r'|\z)'
-    plain = "[^" + d + "]*+"
-    pattern = d + "(" + quoted + "|" + plain + ")"
+    d, q = re.escape(delimiter), re.escape(quote)
+    quoted = f"{q}[^{q}]*+(?:{q}{q}[^{q}]*+)*+{q}(?={d}|\\z)|" if quote else ""
+    pattern = f"{d}({quoted}[^{d}]*+)"
     return F.regexp_extract_all(F.concat(F.lit(delimiter), line), F.lit(pattern), 1)
 
 
-def csv_value(field: Column) -> Column:
-    """Unquote a raw field; an empty field (quoted or not) is NULL."""
-    unquoted = F.when(
-        field.rlike(r'(?s)\A".*"\z'),
-        F.regexp_replace(F.regexp_extract(field, r'(?s)\A"(.*)"\z', 1), '""', '"'),
-    ).otherwise(field)
-    return F.when(unquoted == "", F.lit(None).cast("string")).otherwise(unquoted)
+def csv_value(field: Column, quote: str = '"', null_marker: str = "") -> Column:
+    """Unquote a raw field; a field that is ``null_marker`` (quoted or not) is NULL."""
+    if quote:
+        whole = f"(?s)\\A{re.escape(quote)}(.*){re.escape(quote)}\\z"
+        field = F.when(field.rlike(whole), F.replace(F.regexp_extract(field, whole, 1), F.lit(quote * 2), F.lit(quote))
+                       ).otherwise(field)
+    return F.when(field != null_marker, field)

@@ -78,11 +78,20 @@ def parse_lines(lines: DataFrame, spec: LoadSpec, source: SourceSpec) -> DataFra
     data = (lines.where(F.col("line_no") > spec.skip_leading_rows)
             .select("file_path", "line_no", text.alias("_text"))
             .where(F.col("_text") != "")
-            .select("file_path", "line_no", csv_fields(F.col("_text"), spec.field_delimiter).alias("_f")))
+            .select("file_path", "line_no", csv_fields(F.col("_text"), spec.field_delimiter, spec.quote_character).alias("_f")))
     # One projection per step, so each field is unquoted and converted once.
     raw = data.select("file_path", "line_no", F.size("_f").alias("_n"),
-                      *[csv_value(F.try_element_at(F.col("_f"), F.lit(i + 1))).alias(f"_r{i}")
-                        for i in range(n)])
+                      *[csv_value(F.try_element_at(F.col("_f"), F.lit(i + 1)), spec.quote_character, spec.null_marker)
+                        .alias(f"_r{i}") for i in range(n)])
+    return typed_fields(raw, source)
+
+
+def typed_fields(raw: DataFrame, source: SourceSpec) -> DataFrame:
+    """The declared columns and ``line_ok``, from the number of fields ``_n`` and their texts ``_r0``, ``_r1`` and so on."""
+    repeated = [c.name for c in source.columns if c.mode == "REPEATED"]
+    if repeated:
+        raise ValueError(f"a CSV field holds one value; columns {repeated} of {source.prefix!r} are declared REPEATED")
+    n = len(source.columns)
     typed = raw.select("*", *[convert(F.col(f"_r{i}"), c.type).alias(f"_t{i}")
                               for i, c in enumerate(source.columns)])
     problems = [F.col("_n") != n]

@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Callable
 from functools import reduce
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
@@ -68,7 +69,7 @@ def _qualified(spark: SparkSession, root: str) -> str:
     return re.sub("^file:/+", "/", full).rstrip("/") + "/"
 
 
-def _relative(spark: SparkSession, root: str):
+def relative_path(spark: SparkSession, root: str):
     """Turns a file's URL into its path below ``root``."""
     base = _qualified(spark, root)
     return lambda path: F.substring(_plain_path(path), len(base) + 1, 1 << 20)
@@ -87,7 +88,7 @@ def with_line_numbers(spark: SparkSession, root: str, text: DataFrame) -> DataFr
     blocks = (numbered.groupBy("_path", "_block").agg(F.count("*").alias("_n"))
               .withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0))))
     return (numbered.join(blocks, ["_path", "_block"])
-            .select(_relative(spark, root)(F.col("_path")).alias("file_path"),
+            .select(relative_path(spark, root)(F.col("_path")).alias("file_path"),
                     (F.col("_before") + F.col("_pos")).cast("bigint").alias("line_no"),
                     F.col("value").alias("line")))
 
@@ -106,10 +107,21 @@ def read_landing_folder(spark: SparkSession, root: str) -> tuple[DataFrame, Data
     '/'-separated), size_bytes and modified_at; lines has file_path, line_no
     (1-based) and line.
     """
-    relative = _relative(spark, root)
-    files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root)
-             .select(F.col("_metadata.file_path").alias("path"), "length", "modificationTime"))
-    listing = files.select(relative(F.col("path")).alias("file_path"),
-                           F.col("length").alias("size_bytes"),
+    relative = relative_path(spark, root)
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root)
+    listing = files.select(relative(F.col("_metadata.file_path")).alias("file_path"), F.col("length").alias("size_bytes"),
                            F.col("modificationTime").alias("modified_at"))
-    return listing, with_line_numbers(spark, root, text_lines(spark.read, root))
+    return listing.unionByName(_empty_files(spark, files.inputFiles(), relative, listing)), with_line_numbers(
+        spark, root, text_lines(spark.read, root))
+
+
+def _empty_files(spark: SparkSession, urls: list[str], relative: Callable[[Column], Column], listing: DataFrame) -> DataFrame:
+    """Those of ``urls`` that ``listing`` lacks: Spark's sources pass over files without content."""
+    known = spark.createDataFrame([(url,) for url in urls], "url string").withColumn("file_path", relative(F.col("url")))
+    jvm, rows = spark._jvm, []
+    for r in known.join(listing, "file_path", "left_anti").collect():
+        path = jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(r.url))
+        status = path.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(path)
+        rows.append((r.file_path, status.getLen(), status.getModificationTime()))
+    return spark.createDataFrame(rows, "file_path string, size_bytes long, ms long").select(
+        "file_path", "size_bytes", F.timestamp_millis("ms").alias("modified_at"))

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from ridelake.functions.timecols import instant
 from ridelake.session import checkpoint_root
 from ridelake.sources.csv_lines import parse_source_lines
+from ridelake.sources.csv_records import parse_source_files
 from ridelake.sources.file_loads import FileLoads
 from ridelake.sources.landing import discover_source_files, source_gate
 from ridelake.sources.spec import LoadSpec
@@ -128,10 +129,13 @@ def _matching_files(listing: DataFrame, spec: LoadSpec, loads: FileLoads, replac
                     (known & F.lit(not replaces)).alias("skipped")))
 
 
-def run_load(lines: DataFrame, listing: DataFrame, spec: LoadSpec, loads: FileLoads,
+def run_load(lines: DataFrame | str, listing: DataFrame, spec: LoadSpec, loads: FileLoads,
              loaded_at: dt.datetime | None = None) -> LoadResult:
     """Load the landing files into their raw tables and report each file.
 
+    ``lines`` holds their lines, in UTF-8 and with one record each. Files that are
+    encoded otherwise or have line breaks within quotes are loaded by the path of the landing folder instead.
+
     Status 1 and nothing written when a feed has no file. Otherwise files with a bad line
     are rejected whole and the others are loaded. With WRITE_APPEND, files that an
     earlier load has are skipped unless they were modified since. With WRITE_TRUNCATE, all
@@ -152,7 +156,8 @@ def run_load(lines: DataFrame, listing: DataFrame, spec: LoadSpec, loads: FileLo
     replaces = spec.write_disposition == REPLACE
     files = _matching_files(listing, spec, loads, replaces).checkpoint()
     pending = files.where("not skipped")
-    parsed = {s.prefix: parse_source_lines(lines, pending.where(F.col("source_prefix") == s.prefix), spec, s.prefix)
+    parse = parse_source_files if isinstance(lines, str) else parse_source_lines
+    parsed = {s.prefix: parse(lines, pending.where(F.col("source_prefix") == s.prefix), spec, s.prefix)
               .checkpoint() for s in spec.sources}
     bad = bad_line_files(parsed, spec).checkpoint()
     load_id = loads.new_load()

@@ -13,6 +13,10 @@ KNOWN_TYPES = ["STRING", "BYTES", "INTEGER", "INT64", "FLOAT", "FLOAT64", "NUMER
 KNOWN_MODES = ["NULLABLE", "REQUIRED", "REPEATED"]
 
 
+def _is_true(text: str | None) -> bool:
+    return (text or "").strip().lower() == "true"
+
+
 @dataclass(frozen=True)
 class ColumnSpec:
     name: str
@@ -39,6 +43,10 @@ class LoadSpec:
     file_extension: str = "csv"
     skip_leading_rows: int = 1
     field_delimiter: str = ","
+    quote_character: str = '"'
+    null_marker: str = ""
+    encoding: str = "UTF-8"
+    quoted_line_breaks: bool = False
     write_disposition: str = "WRITE_APPEND"
     clean_files: bool = False
     params: dict = field(default_factory=dict)
@@ -67,8 +75,12 @@ class LoadSpec:
             file_extension=params.get("file_extension", "csv"),
             skip_leading_rows=int(params.get("skip_leading_rows", "1")),
             field_delimiter=params.get("field_delimiter", ","),
+            quote_character=params.get("quote_character", '"'),
+            null_marker=params.get("null_marker", ""),
+            encoding=params.get("encoding", "UTF-8"),
+            quoted_line_breaks=_is_true(params.get("allow_quoted_newlines")),
             write_disposition=params.get("write_disposition", "WRITE_APPEND"),
-            clean_files=params.get("clean_blobs", "false").strip().lower() == "true",
+            clean_files=_is_true(params.get("clean_blobs")),
             params=params,
         )
 
