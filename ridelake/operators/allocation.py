@@ -15,6 +15,11 @@ from ridelake.schemas import MART_COLUMNS, SHARE
 KEY = "pass_purchase_id"
 
 
+def rides_per_pass_and_day(rides: DataFrame, day: str) -> DataFrame:
+    """Rides with an id per non-NULL pass id and ``day`` column: :func:`rides_per_pass` in parts that can be kept up to date."""
+    return rides.where(F.col(KEY).isNotNull()).groupBy(KEY, day).agg(F.count("ride_id").alias("rides"))
+
+
 def rides_per_pass(rides: DataFrame) -> DataFrame:
     """Rides with an id per non-NULL pass id, over all days, cities and types.
 
@@ -49,7 +54,7 @@ def ride_features(rides: DataFrame) -> DataFrame:
     )
 
 
-def mart_rows(rides: DataFrame, passes: DataFrame, counting_rides: DataFrame | None = None,
+def mart_rows(rides: DataFrame, passes: DataFrame, counts: DataFrame | None = None,
               hot_threshold: int = HOT_KEY_ROWS, max_hot: int = MAX_HOT_KEYS) -> DataFrame:
     """Mart rows of ``rides``, keeping ``pass_purchase_id`` for reconciliation.
 
@@ -57,14 +62,13 @@ def mart_rows(rides: DataFrame, passes: DataFrame, counting_rides: DataFrame | N
     prices doubles its rides); a ride whose pass has no pass row gets one row
     with a NULL share, and a ride without a pass gets share 0.
 
-    ``counting_rides`` are the rides the divisor counts (all history); it
-    defaults to ``rides``. Passing a subset of days as ``rides`` with the full
-    table as ``counting_rides`` rebuilds just those days.
+    ``counts`` has the divisor of every pass over all history (as from
+    :func:`rides_per_pass`, its default). With it, ``rides`` may be some days only.
 
     Rides without a pass skip the join: their NULL key would otherwise pile up
     in one shuffle partition. Passes used by very many rides are salted.
     """
-    counts = rides_per_pass(rides if counting_rides is None else counting_rides)
+    counts = rides_per_pass(rides) if counts is None else counts
     shares = pass_shares(rides, passes, counts).drop("rides_per_pass")
     feats = ride_features(rides)
     no_pass = feats.where(F.col(KEY).isNull()).withColumn("amount_pass", F.lit(0).cast(SHARE))

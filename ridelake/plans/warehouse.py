@@ -2,7 +2,8 @@
 
 Layout under a root folder: ``loads`` (landing files, with a log of them),
 ``business/rides_dwh`` and ``business/pass_purchases_dwh`` (de-duplicated,
-partitioned by day) and ``mart/rides_datamart`` (partitioned by ride_day).
+partitioned by day), ``business/pass_days`` (rides of each pass per day, from which a
+refresh takes the divisors of pass prices) and ``mart/rides_datamart`` (partitioned by ride_day).
 """
 
 from __future__ import annotations
@@ -16,14 +17,15 @@ from pyspark.sql import functions as F
 
 from ridelake.functions.timecols import instant, utc_day
 from ridelake.operators import quality
-from ridelake.operators.allocation import build_mart, mart_rows
+from ridelake.operators.allocation import KEY, build_mart, mart_rows, rides_per_pass_and_day
 from ridelake.operators.dedup import distinct_passes, distinct_rides
-from ridelake.schemas import (MART_COLUMNS, MART_SCHEMA, PARTITION_DAY, PASS_SCHEMA, PASSES_RAW_SCHEMA,
-                              RIDE_SCHEMA, RIDES_RAW_SCHEMA)
+from ridelake.schemas import (MART_COLUMNS, MART_SCHEMA, PARTITION_DAY, PASS_DAYS_SCHEMA, PASS_SCHEMA,
+                              PASSES_RAW_SCHEMA, RIDE_SCHEMA, RIDES_RAW_SCHEMA)
+from ridelake.session import checkpoint_root
 from ridelake.sources.file_loads import FileLoads
 from ridelake.sources.loader import STATUS_OK, run_load
 from ridelake.sources.spec import LoadSpec
-from ridelake.sources.tables import (path_exists, read_by_day, read_parquet, read_partitioned, stage,
+from ridelake.sources.tables import (days_in, on_days, path_exists, read_by_day, read_parquet, read_partitioned,
                                      write_by_day, write_partitioned)
 
 log = logging.getLogger(__name__)
@@ -68,13 +70,14 @@ class Warehouse:
     def passes_dwh_path(self) -> str:
         return f"{self.root}/business/pass_purchases_dwh"
 
+    @property
+    def pass_days_path(self) -> str:
+        return f"{self.root}/business/pass_days"
+
     @property
     def mart_path(self) -> str:
         return f"{self.root}/mart/rides_datamart"
 
-    def staging_path(self, name: str) -> str:
-        return f"{self.root}/_staging/{name}-{dt.datetime.now(dt.timezone.utc):%Y%m%d%H%M%S%f}"
-
     def _raw(self, table: str, schema) -> DataFrame:
         """Seed tables, loaded files and streamed batches of one raw table, as one DataFrame.
 
@@ -125,7 +128,22 @@ def build_passes_dwh(wh: Warehouse, full_refresh: bool = False) -> None:
 
 def build_mart_table(wh: Warehouse, full_refresh: bool = False) -> None:
     """Build the mart from the stored ride and pass tables (read after they are written)."""
-    write_partitioned(build_mart(wh.rides_dwh(), wh.passes_dwh()), wh.mart_path, "ride_day", full_refresh)
+    _write_pass_days(wh, None)
+    write_partitioned(build_mart(wh.rides_dwh(), wh.passes_dwh(), counts=_pass_counts(wh)),
+                      wh.mart_path, "ride_day", full_refresh)
+
+
+def _write_pass_days(wh: Warehouse, days: list[dt.date | None] | None) -> None:
+    """Count the stored rides of each pass on ``days``, or on all days."""
+    rides = read_by_day(wh.spark, wh.rides_dwh_path, RIDE_SCHEMA, keep_day=True)
+    counts = rides_per_pass_and_day(rides if days is None else on_days(rides, days), PARTITION_DAY)
+    write_partitioned(counts, wh.pass_days_path, PARTITION_DAY, full_refresh=days is None)
+
+
+def _pass_counts(wh: Warehouse) -> DataFrame:
+    """Rides per pass over all days."""
+    return (read_by_day(wh.spark, wh.pass_days_path, PASS_DAYS_SCHEMA).groupBy(KEY)
+            .agg(F.sum("rides").alias("rides_per_pass")))
 
 
 def build_models(wh: Warehouse, full_refresh: bool = False) -> DataFrame:
@@ -168,37 +186,36 @@ def refresh(wh: Warehouse, lines: DataFrame, listing: DataFrame, spec: LoadSpec,
 
 
 def refresh_days(wh: Warehouse, new_rides: DataFrame, new_passes: DataFrame) -> None:
-    """Fold newly loaded raw rows into the stored tables, rewriting only the days they change.
+    """Fold newly loaded raw rows into the stored tables, reading and writing only the days they change.
 
     The ride table of a day is the distinct union of its stored rows and the
     day's new rows (raw only grows, so this equals a rebuild). Mart days are
     rebuilt for the new rides' days and for every day of any ride on a pass
     that gained a ride or a purchase row, since the divisor rewrites the past.
+    These days and the divisors come from the stored ride counts per pass and
+    day. A batch that stopped half-way can be folded in again.
     """
-    spark = wh.spark
+    checkpoint_root(wh.spark)
     rides_new = new_rides.select(*RIDE_SCHEMA.fieldNames())
     passes_new = new_passes.select(*PASS_SCHEMA.fieldNames())
-    _merge_days(wh, wh.rides_dwh_path, RIDE_SCHEMA, rides_new, "time_ride_start", "rides")
-    _merge_days(wh, wh.passes_dwh_path, PASS_SCHEMA, passes_new, "time_purchase", "passes")
-    rides = read_by_day(spark, wh.rides_dwh_path, RIDE_SCHEMA, keep_day=True)
-    touched = (rides_new.select("pass_purchase_id").unionByName(passes_new.select("pass_purchase_id"))
-               .where(F.col("pass_purchase_id").isNotNull()).distinct())
-    days = (rides_new.select(utc_day("time_ride_start").alias(PARTITION_DAY))
-            .unionByName(rides.join(touched, "pass_purchase_id", "left_semi").select(PARTITION_DAY))
-            .distinct())
-    in_days = rides.join(days, rides[PARTITION_DAY].eqNullSafe(days[PARTITION_DAY]), "left_semi")
-    counting = rides.join(in_days.select("pass_purchase_id").where(F.col("pass_purchase_id").isNotNull())
-                          .distinct(), "pass_purchase_id", "left_semi")
-    rows = mart_rows(in_days.drop(PARTITION_DAY), wh.passes_dwh(), counting_rides=counting.drop(PARTITION_DAY))
+    new_days = _merge_days(wh, wh.rides_dwh_path, RIDE_SCHEMA, rides_new, "time_ride_start")
+    _merge_days(wh, wh.passes_dwh_path, PASS_SCHEMA, passes_new, "time_purchase")
+    _write_pass_days(wh, new_days)
+    touched = rides_new.select(KEY).unionByName(passes_new.select(KEY)).distinct()
+    pass_days = read_by_day(wh.spark, wh.pass_days_path, PASS_DAYS_SCHEMA, keep_day=True)
+    days = list({*new_days, *days_in(pass_days.join(touched, KEY, "left_semi"))})
+    rides = on_days(read_by_day(wh.spark, wh.rides_dwh_path, RIDE_SCHEMA, keep_day=True), days).drop(PARTITION_DAY)
+    rows = mart_rows(rides, wh.passes_dwh(), counts=_pass_counts(wh))
     write_partitioned(rows.select(*MART_COLUMNS), wh.mart_path, "ride_day")
 
 
-def _merge_days(wh: Warehouse, path: str, schema, new: DataFrame, day_of: str, name: str) -> None:
-    stored = read_by_day(wh.spark, path, schema, keep_day=True)
-    new_days = new.select(utc_day(day_of).alias(PARTITION_DAY)).distinct()
-    old = stored.join(new_days, stored[PARTITION_DAY].eqNullSafe(new_days[PARTITION_DAY]), "left_semi")
-    merged = old.drop(PARTITION_DAY).unionByName(new).distinct()
-    write_by_day(stage(merged, wh.staging_path(name)), path, day_of)
+def _merge_days(wh: Warehouse, path: str, schema, new: DataFrame, day_of: str) -> list[dt.date | None]:
+    """Add ``new`` to the stored rows of its days, each row once, and return these days."""
+    days = days_in(new, utc_day(day_of))
+    old = on_days(read_by_day(wh.spark, path, schema, keep_day=True), days).drop(PARTITION_DAY)
+    # Computed before the write replaces what it is computed from.
+    write_by_day(old.unionByName(new).distinct().checkpoint(), path, day_of)
+    return days
 
 
 def new_rows_since(raw: DataFrame, since: dt.datetime) -> DataFrame:

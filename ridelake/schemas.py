@@ -37,6 +37,11 @@ PASS_SCHEMA = T.StructType([
     T.StructField("gross_amount", MONEY),
 ])
 
+PASS_DAYS_SCHEMA = T.StructType([
+    T.StructField("pass_purchase_id", T.StringType()),
+    T.StructField("rides", T.LongType()),
+])
+
 LOAD_COLUMNS = [
     T.StructField("source_file", T.StringType()),
     T.StructField("loaded_at", T.TimestampType()),

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ridelake.functions.timecols import utc_day
 from ridelake.schemas import PARTITION_DAY, PASSES_RAW_SCHEMA, RIDES_RAW_SCHEMA
+from ridelake.session import checkpoint_root
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -74,13 +77,16 @@ def read_by_day(spark: SparkSession, path: str, schema: T.StructType, keep_day:
     return df if keep_day else df.drop(PARTITION_DAY)
 
 
-def stage(df: DataFrame, path: str) -> DataFrame:
-    """Write ``df`` to ``path`` and read it back, cutting its lineage.
+def days_in(df: DataFrame, day: str | Column = PARTITION_DAY) -> list[dt.date | None]:
+    """The distinct days of ``df``: few, whatever the number of its rows."""
+    return [r[0] for r in df.select(day).distinct().collect()]
 
-    Used before a write that replaces data the result was computed from.
-    """
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+def on_days(df: DataFrame, days: list[dt.date | None], column: str = PARTITION_DAY) -> DataFrame:
+    """Rows of a day-partitioned table on ``days`` (NULL included if listed); the other days are not read."""
+    known = [d for d in days if d is not None]
+    day = F.col(column)
+    return df.where((day.isin(known) | day.isNull()) if None in days else day.isin(known))
 
 
 def upsert_by_key(old: DataFrame, new: DataFrame, key: str) -> DataFrame:
@@ -93,14 +99,21 @@ def upsert_by_key(old: DataFrame, new: DataFrame, key: str) -> DataFrame:
     return old.join(new_keys, key, "left_anti").unionByName(new.select(*old.columns))
 
 
-def upsert_table(spark: SparkSession, path: str, schema: T.StructType, new: DataFrame, key: str,
-                 day_of: str, staging: str) -> None:
+def upsert_table(spark: SparkSession, path: str, schema: T.StructType, new: DataFrame, key: str, day_of: str) -> None:
     """Merge ``new`` into the day-partitioned table at ``path`` by ``key``, in place.
 
-    The merged table is staged first, because it is computed from the table
-    it replaces, then written over it whole: a key's old version may sit on a
-    day that the merge leaves empty, which a per-day overwrite would keep.
+    Only days with new or replaced rows are read whole and rewritten. Replaced
+    rows are found by reading the key column alone. A day that the merge
+    leaves without rows is overwritten with nothing. If the job stops half-way, run it again
+    with the same ``new``; only its rows without a key may then be stored twice.
     """
-    old = read_by_day(spark, path, schema)
-    merged = stage(upsert_by_key(old, new, key), staging)
-    write_by_day(merged, path, day_of, full_refresh=True)
+    checkpoint_root(spark)
+    stored = read_by_day(spark, path, schema, keep_day=True)
+    replaced = days_in(stored.select(key, PARTITION_DAY).join(new.select(key).distinct(), key, "left_semi"))
+    days = list({*replaced, *days_in(new, utc_day(day_of))})
+    # Computed before the write replaces what it is computed from.
+    merged = _with_day(upsert_by_key(on_days(stored, days).drop(PARTITION_DAY), new, key), day_of).checkpoint()
+    write_partitioned(merged, path, PARTITION_DAY)
+    for day in set(replaced) - set(days_in(merged)):
+        folder = f"{path}/{PARTITION_DAY}={'__HIVE_DEFAULT_PARTITION__' if day is None else day}"
+        merged.drop(PARTITION_DAY).limit(0).write.mode("overwrite").parquet(folder)
