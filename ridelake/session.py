@@ -6,9 +6,13 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+# Streams keep their state on the executors' disks instead of in memory.
+STATE_STORE = {"spark.sql.streaming.stateStore.providerClass":
+               "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"}
 # Dates, hours and minute differences are defined in UTC; a session in another
 # zone would move rides across days and miscount minutes over DST changes.
 SESSION_CONF = {
+    **STATE_STORE,
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
@@ -35,6 +39,8 @@ def prepare(spark: SparkSession) -> SparkSession:
     """Apply the runtime settings the jobs need to a session made elsewhere."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    for key, value in STATE_STORE.items():
+        spark.conf.set(key, value)
     return spark
 
 

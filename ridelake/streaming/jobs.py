@@ -31,7 +31,7 @@ def stream_city_hour_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     t = RideTables(spark, data_dir)
     out, ckpt = _folder(spark, "city-hour-counts")
     rides.run(rides.city_hour_counts_writer(rides.ride_stream(spark, t.path("rides_raw")), out), ckpt)
-    return rides.read_changelog(spark, out, ["city_name", "window_start"])
+    return rides.read_changelog(spark, out, rides.CITY_WINDOW)
 
 
 def stream_rides_per_pass(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,14 +45,14 @@ def stream_city_revenue_sliding(spark: SparkSession, data_dir: str) -> DataFrame
     t = RideTables(spark, data_dir)
     out, ckpt = _folder(spark, "city-revenue-sliding")
     rides.run(rides.city_revenue_sliding_writer(rides.ride_stream(spark, t.path("rides_raw")), out), ckpt)
-    return rides.read_changelog(spark, out, ["city_name", "window_start"])
+    return rides.read_changelog(spark, out, rides.CITY_WINDOW)
 
 
 def stream_vehicle_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     t = RideTables(spark, data_dir)
     out, ckpt = _folder(spark, "vehicle-sessions")
-    rides.run(rides.vehicle_sessions_writer(rides.ride_stream(spark, t.path("rides_raw")), out), ckpt)
-    return spark.read.parquet(out)
+    rides.run(rides.vehicle_slots_writer(rides.ride_stream(spark, t.path("rides_raw")), out), ckpt)
+    return rides.read_vehicle_sessions(spark, out)
 
 
 def stream_late_ride_alerts(spark: SparkSession, data_dir: str) -> DataFrame:

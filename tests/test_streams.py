@@ -1,5 +1,6 @@
 """Streaming jobs stop and resume from their checkpoints with the batch job's result."""
 
+import datetime as dt
 import os
 
 from pyspark.sql import functions as F
@@ -46,6 +47,59 @@ def test_resume_after_stop(spark, scratch):
         "city_name IS NOT NULL AND time_ride_start IS NOT NULL").count()
 
 
+def test_rows_that_differ_in_which_fields_are_null_stay_apart(spark, scratch):
+    row = list(fx.RIDES[0])
+    rows = [tuple(row), tuple([None, *row[1:]]), (row[1], None, *row[2:]), (None, row[1], *row[2:])]
+    rows = [r[:12] for r in rows] * 2
+    _feed(spark, os.path.join(scratch, "feed"), 1, rows)
+    out = os.path.join(scratch, "out")
+    rides.run(rides.distinct_rides_writer(_source(spark, os.path.join(scratch, "feed")), out), out + "_ckpt")
+    assert rides.read_sink(spark, out).count() == len(set(rows))
+
+
+def test_changes_are_read_from_the_last_snapshot_on(spark, scratch):
+    path = os.path.join(scratch, "changes")
+    write = rides.changelog_writer(path, ["k"], snapshot_batches=3)
+    rows = [[(1, "a"), (2, "a")], [(2, "b")], [(3, "c"), (4, None)], [(1, "d")], [(5, "e")], [(3, "f")], [(2, "g")]]
+    frames = [spark.createDataFrame(r, "k int, v string") for r in rows]
+    for i, frame in enumerate(frames):
+        write(frame, i)
+        expected = {k: v for batch in rows[:i + 1] for k, v in batch}
+        assert dict(map(tuple, rides.read_changelog(spark, path, ["k"]).collect())) == expected
+    write(frames[5], 5)  # replayed after a failure
+    write(frames[6], 6)
+    current = rides.read_changelog(spark, path, ["k"])
+    assert dict(map(tuple, current.collect())) == expected
+    # What the snapshot covers isn't read: its batches could be archived.
+    for name in os.listdir(f"{path}/changes/batch=0"):
+        if name.endswith(".parquet"):
+            with open(f"{path}/changes/batch=0/{name}", "wb") as file:
+                file.write(b"not a table")
+    assert dict(map(tuple, rides.read_changelog(spark, path, ["k"]).collect())) == expected
+
+
+def test_vehicle_sessions_match_a_plain_version(spark, scratch):
+    # Invented starts: a placeholder vehicle in use all day, gaps of exactly half an hour, and late arrivals.
+    start = dt.datetime(2024, 3, 1, 22)
+    steps = {"busy": range(0, 20_000, 37), "gaps": [0, 1799, 3599, 5400, 7200, 9001], "late": [90_000, 0, 88_300, 1700, 86_600]}
+    rows = [(f"{v}{s}", v, "scooter", str(start + dt.timedelta(seconds=s)), None, 4.1, 52.1, 52.2, 4.2, "1.00", None, "Alba")
+            for v, all_steps in steps.items() for s in all_steps]
+    feed, out = os.path.join(scratch, "feed"), os.path.join(scratch, "sessions")
+    for part in range(3):
+        _feed(spark, feed, part, rows[part::3] + rows[:5])
+        rides.run(rides.vehicle_slots_writer(_source(spark, feed), out), out + "_ckpt")
+    expected = []
+    for vehicle, all_steps in steps.items():
+        before = None
+        for s in sorted(all_steps):
+            if before is None or s - before >= 1800:
+                expected.append([vehicle, s, s + 1800, 0])
+            expected[-1][2:], before = [s + 1800, expected[-1][3] + 1], s
+    got = [[r.vehicle_id, (r.session_start - start).total_seconds(), (r.session_end - start).total_seconds(), r.rides]
+           for r in rides.read_vehicle_sessions(spark, out).collect()]
+    assert sorted(got) == sorted(expected)
+
+
 def test_a_table_of_part_files_streams_like_a_single_file(spark, small_dir, tmp_path):
     from ridelake.streaming import jobs
     spark.read.parquet(f"{small_dir}/rides_raw.parquet").repartition(3).write.parquet(f"{tmp_path}/rides_raw.parquet")
