@@ -106,6 +106,11 @@ class Warehouse:
     def passes_raw(self) -> DataFrame:
         return self._raw(PASSES_RAW, PASSES_RAW_SCHEMA)
 
+    def compact_raw(self) -> None:
+        """Store the loaded files of each raw table in few large files, however many loads there were."""
+        self.loads.compact(RIDES_RAW, RIDES_RAW_SCHEMA)
+        self.loads.compact(PASSES_RAW, PASSES_RAW_SCHEMA)
+
     def rides_dwh(self) -> DataFrame:
         return read_by_day(self.spark, self.rides_dwh_path, RIDE_SCHEMA)
 
