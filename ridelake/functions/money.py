@@ -27,11 +27,3 @@ def rounded_ratio(numerator: Column, denominator: Column) -> Column:
     rest = F.abs(numerator) % divisor
     whole = (F.abs(numerator) - rest) / divisor + F.when(2 * rest >= divisor, 1).otherwise(0)
     return (F.signum(numerator) * whole).cast("double")
-
-
-def rounded_mean(values: Column) -> Column:
-    """Mean of the non-NULL values rounded half away from zero, as double.
-
-    Sums in decimal so that a mean ending in exactly .5 rounds up reliably.
-    """
-    return rounded_ratio(F.sum(values.cast("decimal(38,0)")), F.count(values))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ridelake.functions.money import rounded_mean, rounded_ratio
+from ridelake.functions.money import rounded_ratio
 from ridelake.functions.timecols import iso_weekday
 
 UNKNOWN_TYPE = "unknown"
@@ -65,25 +65,39 @@ def peak_hour_per_group(mart: DataFrame, skip_empty: bool = False) -> DataFrame:
             .select("city_name", "vehicle_type", F.col("ride_hour").alias("peak_hour"), "rides"))
 
 
-def _report_metrics(used: DataFrame, group: list[str]) -> DataFrame:
-    both = F.col("amount_ride").isNotNull() & F.col("amount_pass").isNotNull()
-    return used.groupBy(*group).agg(
-        F.count("ride_id").alias("number_of_rides"),
-        F.sum("amount_ride").alias("_ride_sum"),
-        F.sum("amount_pass").alias("_pass_sum"),
-        F.sum(F.when(both, F.col("amount_ride") + F.col("amount_pass"))).alias("_total_sum"),
-        rounded_mean(F.col("ride_mins")).alias("avg_ride_duration_mins"),
-    ).select(
-        *group, "number_of_rides",
-        F.col("_ride_sum").cast("double").alias("revenue_from_rides"),
-        F.col("_pass_sum").cast("double").alias("revenue_from_pass_purchases"),
-        rounded_ratio(F.col("_total_sum"), F.col("number_of_rides")).alias("avg_total_revenue_per_ride"),
-        "avg_ride_duration_mins",
-    )
-
+def _group_reports(mart: DataFrame) -> DataFrame:
+    """Metrics of every (city, type) and its busiest hour, from one pass over the mart.
 
-def _city_rows(mart: DataFrame, city: str) -> DataFrame:
-    return mart.where((F.col("city_name") == F.lit(city)) & F.col("amount_pass").isNotNull())
+    Hourly sums come first: at most 25 rows per group, from which both the
+    metrics and the peaks follow. Metrics leave out rides whose pass share is
+    unknown, peaks count them. ``peak_hour`` is the busiest known hour with a ride, the
+    earliest on ties; ``slot`` orders the busiest hours of all groups, the busiest first.
+    """
+    used = F.col("amount_pass").isNotNull()
+    hourly = mart.groupBy("city_name", "vehicle_type", "ride_hour").agg(
+        F.count("ride_id").alias("all_rides"),
+        F.count_if(used).alias("rows"),
+        F.count(F.when(used, F.col("ride_id"))).alias("rides"),
+        F.sum(F.when(used, F.col("amount_ride"))).alias("fares"),
+        F.sum("amount_pass").alias("shares"),
+        F.sum(F.when(used, F.col("amount_ride") + F.col("amount_pass"))).alias("total"),
+        F.sum(F.when(used, F.col("ride_mins")).cast("decimal(28,0)")).alias("mins"),
+        F.count(F.when(used, F.col("ride_mins"))).alias("timed"))
+    by_rides = F.struct((-F.col("all_rides")).alias("rides"), F.col("ride_hour").isNull().alias("unknown"), F.col("ride_hour").alias("hour"))
+    busy = F.col("ride_hour").isNotNull() & (F.col("all_rides") > 0)
+    groups = hourly.groupBy("city_name", "vehicle_type").agg(
+        *[F.sum(c).alias(c) for c in ("rows", "rides", "fares", "shares", "total", "mins", "timed")],
+        F.min(by_rides).alias("busiest"), F.min(F.when(busy, by_rides)).alias("busiest_known"))
+    return groups.select(
+        "city_name", "vehicle_type", "rows",
+        F.col("rides").alias("number_of_rides"),
+        F.col("fares").cast("double").alias("revenue_from_rides"),
+        F.col("shares").cast("double").alias("revenue_from_pass_purchases"),
+        rounded_ratio(F.col("total"), F.col("rides")).alias("avg_total_revenue_per_ride"),
+        rounded_ratio(F.col("mins"), F.col("timed")).alias("avg_ride_duration_mins"),
+        F.col("busiest_known.hour").alias("peak_hour"),
+        F.struct("busiest.rides", F.col("city_name").isNull().alias("c"), "city_name", F.col("vehicle_type").isNull().alias("t"),
+                 "vehicle_type", "busiest.hour").alias("slot"))
 
 
 def city_report(mart: DataFrame, city: str) -> DataFrame:
@@ -95,33 +109,23 @@ def city_report(mart: DataFrame, city: str) -> DataFrame:
     of the whole mart, whatever the city: only the group with that city and
     type gets an hour, the others get NULL.
     """
-    metrics = _report_metrics(_city_rows(mart, city), ["vehicle_type"])
-    top = busiest_slot(mart).select(
-        F.col("city_name").alias("_top_city"), F.col("vehicle_type").alias("_top_type"),
-        F.col("ride_hour").alias("peak_hour"))
-    joined = metrics.join(F.broadcast(top),
-                          (F.lit(city) == F.col("_top_city"))
-                          & (metrics["vehicle_type"] == F.col("_top_type")), "left")
-    return joined.select("vehicle_type", *METRIC_COLUMNS)
+    # One row per city and type: few enough to be compared in one task.
+    first = F.min("slot").over(Window.partitionBy(F.lit(0)))
+    groups = _group_reports(mart).withColumn("first", first)
+    peak = F.when((F.col("first.city_name") == F.lit(city)) & (F.col("first.vehicle_type") == F.col("vehicle_type")), F.col("first.hour"))
+    return (groups.where((F.col("city_name") == F.lit(city)) & (F.col("rows") > 0)).withColumn("peak_hour", peak)
+            .select("vehicle_type", *METRIC_COLUMNS))
 
 
 def city_report_per_group_peak(mart: DataFrame, city: str) -> DataFrame:
     """The city report with each vehicle type's own busiest hour of the city."""
-    metrics = _report_metrics(_city_rows(mart, city), ["vehicle_type"])
-    peaks = (peak_hour_per_group(mart.where(F.col("city_name") == F.lit(city)), skip_empty=True)
-             .where(F.col("vehicle_type").isNotNull())
-             .select("vehicle_type", "peak_hour"))
-    return metrics.join(peaks, "vehicle_type", "left").select("vehicle_type", *METRIC_COLUMNS)
+    return all_cities_report(mart.where(F.col("city_name") == F.lit(city))).drop("city_name")
 
 
 def all_cities_report(mart: DataFrame) -> DataFrame:
-    """The per-type report of every named city in one pass, with per-group peaks."""
-    used = mart.where(F.col("city_name").isNotNull() & F.col("amount_pass").isNotNull())
-    metrics = _report_metrics(used, ["city_name", "vehicle_type"])
-    peaks = (peak_hour_per_group(mart.where(F.col("city_name").isNotNull()), skip_empty=True)
-             .where(F.col("vehicle_type").isNotNull())
-             .select("city_name", "vehicle_type", "peak_hour"))
-    return (metrics.join(peaks, ["city_name", "vehicle_type"], "left")
+    """The per-type report of every named city in one pass, with per-group peaks; an unknown type has none."""
+    groups = _group_reports(mart.where(F.col("city_name").isNotNull())).where("rows > 0")
+    return (groups.withColumn("peak_hour", F.when(F.col("vehicle_type").isNotNull(), F.col("peak_hour")))
             .select("city_name", "vehicle_type", *METRIC_COLUMNS))
 
 
