@@ -52,7 +52,7 @@ def bucket_counts(docs: DataFrame, trusted: DataFrame) -> np.ndarray:
         used = np.flatnonzero(counts[0])
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(counts[0, used]), pa.array(counts[1, used])],
                                          ["bucket", "n_all", "n_good"])
-    marked = docs.join(F.broadcast(trusted.select("doc_id", F.lit(True).alias("good"))), "doc_id", "left")
+    marked = docs.select("doc_id", "text").join(F.broadcast(trusted.select("doc_id", F.lit(True).alias("good"))), "doc_id", "left")
     rows = (marked.select("text", "good").mapInArrow(work, "bucket long, n_all long, n_good long")
             .groupBy("bucket").agg(F.sum("n_all").alias("n_all"), F.sum("n_good").alias("n_good")))
     counts = np.zeros((2, BUCKETS))

@@ -87,15 +87,18 @@ def with_features(found: DataFrame, dictionary: frozenset[str]) -> DataFrame:
         *found.columns, "features")
 
 
-def fit(findings: DataFrame, fitted_findings: int = FITTED_FINDINGS) -> tuple[RandomForestClassificationModel, frozenset[str]]:
+def fit(findings: DataFrame, fitted_findings: int = FITTED_FINDINGS) -> tuple[RandomForestClassificationModel, frozenset[str]] | None:
     """The forest and its dictionary, from findings labelled ``is_secret`` (1 or 0).
 
     ``findings`` also has ``candidate``, ``before``, ``after`` and ``path``. The dictionary holds the most
-    frequent words around them. Other labels are ignored; there must be findings of either label.
+    frequent words around them. Other labels are ignored. Without findings of both labels there is nothing to
+    learn, and the result is None.
     """
     sample = (findings.where("is_secret in (0, 1) and candidate is not null")
               .select("candidate", "before", "after", "path", F.col("is_secret").cast("double").alias("label"))
               .orderBy(F.xxhash64("candidate", "before"), "candidate", "before").limit(fitted_findings)).checkpoint()
+    if sample.select("label").distinct().count() < 2:
+        return None
     around = F.lower(F.concat_ws(" ", "before", "after"))
     words = (sample.select(F.explode(F.split(around, "[^a-z]+")).alias("word")).where("length(word) between 3 and 12")
              .groupBy("word").count().orderBy(F.desc("count"), "word").limit(DICTIONARY_WORDS))
@@ -108,9 +111,13 @@ def find_secrets(docs: DataFrame, findings: DataFrame, least_chance: float = 0.5
     """Columns ``doc_id``, ``start``, ``end`` and ``chance``: the tokens in ``docs`` that are secrets, in characters.
 
     ``docs`` has ``doc_id``, ``path`` and ``text``; see :func:`fit` for ``findings``. Null and empty texts have no
-    tokens; repeated rows give repeated rows; a null path says nothing.
+    tokens; repeated rows give repeated rows; a null path says nothing. If ``findings`` lacks secrets or
+    look-alikes, no look-alike can be told: every long token is returned, with a null ``chance``.
     """
-    forest, dictionary = fit(findings)
+    fitted = fit(findings)
+    if fitted is None:
+        return candidates(docs).select("doc_id", "start", "end", F.lit(None).cast("double").alias("chance"))
+    forest, dictionary = fitted
     scored = forest.transform(with_features(candidates(docs), dictionary))
     return (scored.select("doc_id", "start", "end", vector_to_array("probability")[1].alias("chance"))
             .where(F.col("chance") >= least_chance))

@@ -27,6 +27,9 @@ def test_quality_counts_faults_and_rejects_what_trusted_text_lacks(spark):
     assert r.base_failed and got[900].base_failed and got[901].n_words == 0
     assert (got[400].n_symbols, got[905].word_chars) == (60 * 6, 11)
     assert quality_scores(docs.limit(0), labels).count() == 0
+    named = quality_scores(docs.withColumns({"good": F.lit("own"), "bucket": F.lit(1)}), labels)
+    assert {r.doc_id: r.score for r in named.collect()} == {i: r.score for i, r in got.items()}
+    assert {r.good for r in named.collect()} == {"own"}
     assert all(abs(r.score) < 1e-9 for r in quality_scores(docs, labels.limit(0)).collect())
 
 
@@ -131,6 +134,11 @@ def test_secrets_are_told_from_other_long_tokens(spark):
     got = [(r.doc_id, r.start, r.end) for r in secrets.find_secrets(docs, findings).collect() if r.doc_id < 900]
     assert got == [(1, 13, 53)]
     assert secrets.find_secrets(docs.limit(0), findings).count() == 0
+    # Without examples of both kinds nothing can be ruled out.
+    every = [tuple(r) for r in secrets.candidates(docs).select("doc_id", "start", "end").collect()]
+    for some in (findings.limit(0), findings.where("is_secret = 1")):
+        unsorted = secrets.find_secrets(docs, some).collect()
+        assert sorted(r[:3] for r in unsorted) == sorted(every) and {r.chance for r in unsorted} == {None}
 
 
 def test_personal_data_and_the_words_that_disclose_it(spark):
