@@ -14,16 +14,26 @@ from ridelake.operators.quality import coordinate_problem
 def peak_vehicles_in_use(rides: DataFrame) -> DataFrame:
     """Per city and UTC day: the most vehicles in use at one instant, the first such instant, and all vehicles used.
 
-    A vehicle is in use from a ride's start until before its end. Rides are cut at full hours, so that the
-    busiest city and a vehicle id shared by many rides are split over many tasks.
+    A vehicle is in use from a ride's start until before its end. Rides are cut at midnight and then at full
+    hours, so that the busiest city and a vehicle id shared by many rides are split over many tasks. A day that a
+    ride covers whole is not cut further, so an end far in the future costs one row a day.
     """
     used = with_city_key(rides.where("city_name is not null and vehicle_id is not null and time_ride_end > time_ride_start")
                          .select("city_name", "vehicle_id", "time_ride_start", "time_ride_end"))
-    hours = F.sequence(F.date_trunc("hour", "time_ride_start"),
-                       F.col("time_ride_end") - F.expr("interval 1 microsecond"), F.expr("interval 1 hour"))
-    cut = (used.withColumn("hour", F.explode(hours))
-           .select("city_key", "vehicle_id", "hour", F.greatest("time_ride_start", "hour").alias("start"),
-                   F.least("time_ride_end", F.col("hour") + F.expr("interval 1 hour")).alias("end")).distinct())
+    last = F.col("time_ride_end") - F.expr("interval 1 microsecond")
+    days = (used.withColumn("day", F.explode(F.sequence(utc_day("time_ride_start"), utc_day(last))))
+            .withColumn("midnight", F.col("day").cast("timestamp"))
+            .select("city_key", "vehicle_id", "day", F.greatest("time_ride_start", "midnight").alias("start"),
+                    F.least("time_ride_end", F.col("midnight") + F.expr("interval 1 day")).alias("end")))
+    all_day = F.col("end") - F.col("start") == F.expr("interval 1 day")
+    city_day, vehicle_day = ["city_key", "day"], ["city_key", "day", "vehicle_id"]
+    of_day = days.groupBy(*vehicle_day).agg(F.max(all_day).alias("all_day"))
+    vehicles = of_day.groupBy(*city_day).agg(F.count("*").alias("vehicles"), F.count_if(F.col("all_day")).alias("all_day"))
+    hours = F.sequence(F.date_trunc("hour", "start"), F.col("end") - F.expr("interval 1 microsecond"), F.expr("interval 1 hour"))
+    cut = (days.where(~all_day).join(days.where(all_day).select(*vehicle_day).distinct(), vehicle_day, "left_anti")
+           .withColumn("hour", F.explode(hours))
+           .select("city_key", "vehicle_id", "hour", F.greatest("start", "hour").alias("start"),
+                   F.least("end", F.col("hour") + F.expr("interval 1 hour")).alias("end")).distinct())
     # Overlapping rides of one vehicle are one stretch of use.
     before = Window.partitionBy("city_key", "vehicle_id", "hour").orderBy("start", "end")
     last_end = F.max("end").over(before.rowsBetween(Window.unboundedPreceding, -1))
@@ -36,11 +46,9 @@ def peak_vehicles_in_use(rides: DataFrame) -> DataFrame:
     in_use = F.sum("change").over(Window.partitionBy("city_key", "hour").orderBy("at"))
     peaks = (changes.withColumn("in_use", in_use).groupBy("city_key", utc_day("hour").alias("day"))
              .agg(F.max(F.struct("in_use", (-F.unix_micros("at")).alias("earliest"))).alias("peak")))
-    vehicles = (cut.groupBy("city_key", utc_day("hour").alias("day"), "vehicle_id").agg(F.lit(1))
-                .groupBy("city_key", "day").agg(F.count("*").alias("vehicles")))
-    return peaks.join(vehicles, ["city_key", "day"]).select(
-        "city_key", "day", F.col("peak.in_use").alias("peak_vehicles"),
-        F.timestamp_micros(-F.col("peak.earliest")).alias("peak_at"), "vehicles")
+    return vehicles.join(peaks, city_day, "left").select(
+        "city_key", "day", (F.col("all_day") + F.coalesce("peak.in_use", F.lit(0))).alias("peak_vehicles"),
+        F.coalesce(F.timestamp_micros(-F.col("peak.earliest")), F.col("day").cast("timestamp")).alias("peak_at"), "vehicles")
 
 
 def cell_stock_needed(rides: DataFrame) -> DataFrame:

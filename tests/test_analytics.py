@@ -7,7 +7,7 @@ import unicodedata
 import numpy as np
 from pyspark.sql import functions as F
 
-from ridelake.operators import estimates, graph, quality, spatial, vehicles
+from ridelake.operators import estimates, fleet, graph, quality, spatial, vehicles
 from ridelake.operators.skew import positions_within, top_k_per_group
 from ridelake.plans.catalog import RideTables
 from tests import fixtures as fx
@@ -179,3 +179,18 @@ def test_positions_within_hot_group(spark):
     for members in by_group.values():
         members.sort()
         assert [p for _, p in members] == list(range(1, len(members) + 1))
+
+
+def test_vehicles_in_use_over_long_and_endless_rides(spark):
+    def ride(name, vehicle, start, end):
+        return (name, vehicle, "scooter", start, end, 4.1, 52.1, 52.2, 4.2, "1.00", None, "Alba")
+    rides = fx.rides_raw(spark, [
+        ride("a", "v1", "2024-03-01 22:00:00", "2024-03-04 01:00:00"), ride("b", "v1", "2024-03-02 08:00:00", "2024-03-02 09:00:00"),
+        ride("c", "v2", "2024-03-02 08:30:00", "2024-03-02 09:30:00"), ride("d", "v2", "2024-03-02 09:10:00", "2024-03-02 10:00:00"),
+        ride("e", "v3", "2024-03-02 09:00:00", "2024-03-02 09:20:00"), ride("f", "v4", "2024-03-04 00:30:00", "2924-03-04 00:30:00")])
+    got = fleet.peak_vehicles_in_use(rides)
+    first = [(str(r.day), r.peak_vehicles, str(r.peak_at), r.vehicles) for r in got.orderBy("day").limit(5).collect()]
+    assert first == [("2024-03-01", 1, "2024-03-01 22:00:00", 1), ("2024-03-02", 3, "2024-03-02 09:00:00", 3),
+                     ("2024-03-03", 1, "2024-03-03 00:00:00", 1), ("2024-03-04", 2, "2024-03-04 00:30:00", 2),
+                     ("2024-03-05", 1, "2024-03-05 00:00:00", 1)]
+    assert got.count() == (dt.date(2924, 3, 4) - dt.date(2024, 3, 1)).days + 1
