@@ -84,13 +84,21 @@ def build_mart(rides: DataFrame, passes: DataFrame, **kwargs) -> DataFrame:
     return mart_rows(rides, passes, **kwargs).select(*MART_COLUMNS)
 
 
+def unified_rides(rides_raw: DataFrame) -> DataFrame:
+    """The latest version of every ride id, with one spelling for each city and vehicle type."""
+    rides = with_name_key(with_name_key(latest_ride_versions(rides_raw), "city_name", "city"), "vehicle_type", "kind")
+    return rides.withColumns({"city_name": F.col("city"), "vehicle_type": F.replace("kind", F.lit("-"), F.lit(""))})
+
+
+def latest_prices(passes_raw: DataFrame) -> DataFrame:
+    """Each pass id with its price as loaded last."""
+    return (passes_raw.where(F.col(KEY).isNotNull()).groupBy(KEY)
+            .agg(F.max(F.struct("loaded_at", "gross_amount")).alias("last")).select(KEY, "last.gross_amount"))
+
+
 def keyed_mart(rides_raw: DataFrame, passes_raw: DataFrame) -> DataFrame:
     """The mart with one row per ride id: latest ride versions, each pass's latest price, unified names."""
-    rides = with_name_key(with_name_key(latest_ride_versions(rides_raw), "city_name", "city"), "vehicle_type", "kind")
-    unified = rides.withColumns({"city_name": F.col("city"), "vehicle_type": F.replace("kind", F.lit("-"), F.lit(""))})
-    prices = (passes_raw.where(F.col(KEY).isNotNull()).groupBy(KEY)
-              .agg(F.max(F.struct("loaded_at", "gross_amount")).alias("last")).select(KEY, "last.gross_amount"))
-    return build_mart(unified, prices)
+    return build_mart(unified_rides(rides_raw), latest_prices(passes_raw))
 
 
 def days_to_refresh(history: DataFrame, new_rows: DataFrame) -> DataFrame:

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ridelake.functions.timecols import MICROS_PER_SECOND, utc_day, week_monday
+from ridelake.functions.timecols import MICROS_PER_SECOND, utc_day, week_monday, whole_minutes
+from ridelake.operators.allocation import latest_prices, unified_rides
 from ridelake.operators.skew import skew_safe_join
 
 KEY = "pass_purchase_id"
@@ -102,3 +103,40 @@ def pass_week_cohorts(rides: DataFrame, passes: DataFrame) -> DataFrame:
         F.count("*").alias("active_passes"), F.sum("_rides").cast("bigint").alias("rides"))
     return (activity.join(sizes, "cohort_week", "inner")
             .select("cohort_week", "weeks_since", "cohort_passes", "active_passes", "rides"))
+
+
+def pass_savings(rides_raw: DataFrame, passes_raw: DataFrame) -> DataFrame:
+    """Per pass: its price, its rides, what they cost and what they would have cost without a pass.
+
+    The regular fare of a city, vehicle type and number of minutes is the lower
+    median of what rides without a pass paid, or that of the nearest number of
+    minutes with such rides (the shorter of two). ``saving`` is what the rider
+    kept; it is negative where the pass did not pay off, and minus the price for an unused pass.
+    """
+    group, minutes = ["city_name", "vehicle_type"], "ride_mins"
+    rides = (unified_rides(rides_raw)
+             .where("gross_amount is not null and city_name is not null and vehicle_type is not null"
+                    " and time_ride_end >= time_ride_start")
+             .withColumn(minutes, whole_minutes("time_ride_start", "time_ride_end")))
+    # A row per pass and length of ride, and per price and length, before anything is joined.
+    covered = (rides.where(F.col(KEY).isNotNull()).groupBy(KEY, *group, minutes)
+               .agg(F.count("*").alias("rides"), F.sum("gross_amount").alias("paid")))
+    fares = (rides.where(F.col(KEY).isNull()).groupBy(*group, minutes)
+             .agg(F.expr("percentile_disc(0.5) within group (order by gross_amount)").cast("decimal(18,2)").alias("fare")))
+    known = F.when(F.col("fare").isNotNull(), F.struct(minutes, "fare"))
+    length = Window.partitionBy(*group).orderBy(minutes)
+    shorter = F.last(known, ignorenulls=True).over(length.rowsBetween(Window.unboundedPreceding, 0))
+    longer = F.first(known, ignorenulls=True).over(length.rowsBetween(0, Window.unboundedFollowing))
+    nearest = (covered.select(*group, minutes).distinct().join(fares, [*group, minutes], "full")
+               .withColumns({"shorter": shorter, "longer": longer})
+               .select(*group, minutes, F.when(
+                   F.col("longer.ride_mins") - F.col(minutes) < F.col(minutes) - F.col("shorter.ride_mins"), F.col("longer.fare"))
+                   .otherwise(F.coalesce("shorter.fare", "longer.fare")).alias("fare")))
+    used = (covered.join(nearest.where("fare is not null"), [*group, minutes]).groupBy(KEY)
+            .agg(F.sum("rides").alias("rides"), F.sum("paid").alias("paid"), F.sum(F.col("rides") * F.col("fare")).alias("regular")))
+
+    def or_none(name: str, kind: str):
+        return F.coalesce(F.col(name), F.lit(0)).cast(kind).alias(name)
+    return (latest_prices(passes_raw).withColumnRenamed("gross_amount", "price").join(used, KEY, "left")
+            .select(KEY, "price", or_none("rides", "bigint"), or_none("paid", "decimal(28,2)"), or_none("regular", "decimal(28,2)"))
+            .withColumn("saving", (F.col("regular") - F.col("paid") - F.col("price")).cast("decimal(28,2)")))

@@ -6,7 +6,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ridelake.operators import dedup, estimates, fares, fleet, graph, learning, passes, spatial, vehicles, zones
+from ridelake.operators import dedup, estimates, fares, fleet, graph, learning, passes, release, spatial, vehicles, zones
 from ridelake.plans.catalog import RideTables
 from ridelake.plans.sql_tables import WITH_MART, WITH_RIDES, WITH_RIDES_PASSES, name_key_sql
 
@@ -26,6 +26,17 @@ def pass_utilization(spark: SparkSession, data_dir: str) -> DataFrame:
     return passes.pass_utilization(t.rides(), t.passes())
 
 
+def pass_savings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each pass saved its rider against regular fares."""
+    t = RideTables(spark, data_dir)
+    return passes.pass_savings(t.rides_raw(), t.passes_raw())
+
+
+def open_trip_release(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips for publication, without rows that single out a rider."""
+    return release.open_trip_release(dedup.latest_ride_versions(RideTables(spark, data_dir).rides_raw()))
+
+
 def unused_passes(spark: SparkSession, data_dir: str) -> DataFrame:
     t = RideTables(spark, data_dir)
     return passes.unused_passes(t.rides(), t.passes())
@@ -272,3 +283,52 @@ w AS (SELECT *, sum(c) OVER (PARTITION BY city_key, cell_lat, cell_lng, day ORDE
 SELECT city_key, cell_lat, cell_lng, day, count(*) FILTER (c = 1) AS departures, count(*) FILTER (c = -1) AS arrivals,
        CAST(greatest(max(lead), 0) AS BIGINT) AS vehicles_needed
 FROM w GROUP BY ALL"""
+
+
+PASS_SAVINGS_SQL = "WITH v AS (" + RIDES_LATEST_BY_KEY_SQL + """),
+l AS (
+  SELECT pass_purchase_id, gross_amount, """ + name_key_sql("city_name") + """ AS city,
+         replace(""" + name_key_sql("vehicle_type") + """, '-', '') AS kind,
+         CAST(trunc((epoch_us(time_ride_end) - epoch_us(time_ride_start)) / 60000000.0) AS BIGINT) AS mins
+  FROM v WHERE gross_amount IS NOT NULL AND city_name IS NOT NULL AND vehicle_type IS NOT NULL
+    AND time_ride_end >= time_ride_start),
+f AS (SELECT city, kind, mins, quantile_disc(gross_amount, 0.5) AS fare FROM l WHERE pass_purchase_id IS NULL GROUP BY ALL),
+w AS (SELECT DISTINCT city, kind, mins FROM l WHERE pass_purchase_id IS NOT NULL),
+n AS (
+  SELECT w.city, w.kind, w.mins, arg_min(f.fare, (abs(f.mins - w.mins), f.mins)) AS fare
+  FROM w JOIN f ON f.city = w.city AND f.kind = w.kind GROUP BY ALL),
+u AS (
+  SELECT pass_purchase_id, count(*) AS rides, sum(gross_amount) AS paid, sum(fare) AS regular
+  FROM l JOIN n USING (city, kind, mins) WHERE pass_purchase_id IS NOT NULL GROUP BY ALL),
+p AS (
+  SELECT pass_purchase_id, gross_amount AS price FROM pass_purchases_raw WHERE pass_purchase_id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY pass_purchase_id ORDER BY loaded_at DESC, gross_amount DESC NULLS LAST) = 1)
+SELECT pass_purchase_id, price, coalesce(rides, 0) AS rides, coalesce(paid, 0) AS paid, coalesce(regular, 0) AS regular,
+       coalesce(regular, 0) - coalesce(paid, 0) - price AS saving
+FROM p LEFT JOIN u USING (pass_purchase_id)"""
+
+
+def _release_step_sql(detail: int, source: str, shown: list[str]) -> str:
+    """Published groups ``g<detail>`` and the trips left after them, ``t<detail>``."""
+    keys = ", ".join(["city_key", "month", *shown])
+    return f"""
+g{detail} AS (SELECT {keys}, count(*) AS rides FROM {source} GROUP BY ALL HAVING count(DISTINCT rider) >= 5),
+t{detail} AS (SELECT * FROM {source} ANTI JOIN g{detail} USING ({keys}))"""
+
+
+OPEN_TRIP_RELEASE_SQL = "WITH v AS (" + RIDES_LATEST_BY_KEY_SQL + """),
+t0 AS (
+  SELECT """ + name_key_sql("city_name") + """ AS city_key, CAST(date_trunc('month', timezone('UTC', time_ride_start)) AS DATE) AS month,
+         CAST(floor(lat_start * 100) AS BIGINT) AS start_cell_lat, CAST(floor(lng_start * 100) AS BIGINT) AS start_cell_lng,
+         CAST(floor(lat_end * 100) AS BIGINT) AS end_cell_lat, CAST(floor(lng_end * 100) AS BIGINT) AS end_cell_lng,
+         CAST(hour(timezone('UTC', time_ride_start)) AS BIGINT) AS start_hour,
+         CASE WHEN pass_purchase_id IS NULL THEN 'ride ' || ride_id ELSE 'pass ' || pass_purchase_id END AS rider
+  FROM v WHERE city_name IS NOT NULL AND time_ride_end > time_ride_start
+    AND lat_start BETWEEN -90 AND 90 AND lat_end BETWEEN -90 AND 90
+    AND lng_start BETWEEN -180 AND 180 AND lng_end BETWEEN -180 AND 180
+    AND NOT (lat_start = 0 AND lng_start = 0) AND NOT (lat_end = 0 AND lng_end = 0)),""" + ",".join(
+        _release_step_sql(i, f"t{i - 1}", shown) for i, shown in enumerate(release.DETAILS, 1)) + "".join(
+        f"""
+{'UNION ALL' if i > 1 else ''} SELECT city_key, month, CAST({i} AS BIGINT) AS detail, """ + ", ".join(
+            c if c in shown else f"CAST(NULL AS BIGINT) AS {c}" for c in release.DETAILS[0]) + f", rides FROM g{i}"
+        for i, shown in enumerate(release.DETAILS, 1))

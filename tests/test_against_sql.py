@@ -21,6 +21,8 @@ CASES = [
     (analytics.od_cell_matrix, analytics.OD_CELL_MATRIX_SQL),
     (analytics.top_vehicles_by_revenue, analytics.TOP_VEHICLES_BY_REVENUE_SQL),
     (analytics.peak_vehicles_in_use, analytics.PEAK_VEHICLES_IN_USE_SQL),
+    (analytics.pass_savings, analytics.PASS_SAVINGS_SQL),
+    (analytics.open_trip_release, analytics.OPEN_TRIP_RELEASE_SQL),
     (analytics.cell_stock_needed, analytics.CELL_STOCK_NEEDED_SQL),
     (models.keyed_rides_datamart, models.KEYED_RIDES_DATAMART_SQL),
     (reporting.restated_day_revenue, reporting.RESTATED_DAY_REVENUE_SQL),
