@@ -117,3 +117,21 @@ def skew_safe_join(big: DataFrame, small: DataFrame, key: str, how: str = "inner
     counts = big.groupBy(key).agg(F.count("*").alias("_rows"))
     hot = hot_keys(counts, key, "_rows", threshold, limit)
     return salted_join(big, small, key, hot, how)
+
+
+def running_totals(rows: DataFrame, group: list[str], part: str, order: list[str], totals: dict[str, Column]) -> DataFrame:
+    """Add running totals of each group by ``part`` and ``order``: each row's value and all before it.
+
+    ``part`` divides a group into stretches that follow each other in ``order``, such as
+    days. Each is added up on its own and starts from the sum of the earlier
+    ones, so a group with a large share of all rows is split over many tasks. Group columns aren't NULL.
+    """
+    values = {f"_v_{name}": value for name, value in totals.items()}
+    rows = rows.withColumns(values)
+    earlier = Window.partitionBy(*group).orderBy(part).rowsBetween(Window.unboundedPreceding, -1)
+    before = (rows.groupBy(*group, part).agg(*[F.sum(v).alias(v) for v in values])
+              .select(*group, part, *[F.coalesce(F.sum(v).over(earlier), F.lit(0)).alias(f"_b{v}") for v in values]))
+    within = Window.partitionBy(*group, part).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    summed = rows.withColumns({name: F.sum(f"_v_{name}").over(within) for name in totals}).join(before, [*group, part])
+    return summed.withColumns({name: F.col(name) + F.col(f"_b_v_{name}") for name in totals}).drop(
+        *values, *[f"_b{v}" for v in values])

@@ -6,7 +6,8 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ridelake.operators import dedup, estimates, fares, fleet, graph, learning, passes, release, spatial, vehicles, zones
+from ridelake.operators import (dedup, estimates, fares, fleet, graph, learning, parkings, passes, release, spatial,
+                                vehicles, zones)
 from ridelake.plans.catalog import RideTables
 from ridelake.plans.sql_tables import WITH_MART, WITH_RIDES, WITH_RIDES_PASSES, name_key_sql
 
@@ -37,6 +38,11 @@ def open_trip_release(spark: SparkSession, data_dir: str) -> DataFrame:
     return release.open_trip_release(dedup.latest_ride_versions(RideTables(spark, data_dir).rides_raw()))
 
 
+def passed_over_vehicles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often riders took other vehicles near a parked one."""
+    return parkings.passed_over_vehicles(rides_latest_by_key(spark, data_dir))
+
+
 def unused_passes(spark: SparkSession, data_dir: str) -> DataFrame:
     t = RideTables(spark, data_dir)
     return passes.unused_passes(t.rides(), t.passes())
@@ -332,3 +338,22 @@ t0 AS (
 {'UNION ALL' if i > 1 else ''} SELECT city_key, month, CAST({i} AS BIGINT) AS detail, """ + ", ".join(
             c if c in shown else f"CAST(NULL AS BIGINT) AS {c}" for c in release.DETAILS[0]) + f", rides FROM g{i}"
         for i, shown in enumerate(release.DETAILS, 1))
+
+PASSED_OVER_VEHICLES_SQL = "WITH v AS (" + RIDES_LATEST_BY_KEY_SQL + """),
+c AS (
+  SELECT ride_id, vehicle_id, time_ride_start AS s, time_ride_end AS e,
+         CAST(floor(lat_start * 100) AS BIGINT) AS slat, CAST(floor(lng_start * 100) AS BIGINT) AS slng,
+         CAST(floor(lat_end * 100) AS BIGINT) AS elat, CAST(floor(lng_end * 100) AS BIGINT) AS elng
+  FROM v WHERE city_name IS NOT NULL AND vehicle_id IS NOT NULL AND time_ride_end > time_ride_start
+    AND lat_start BETWEEN -90 AND 90 AND lat_end BETWEEN -90 AND 90
+    AND lng_start BETWEEN -180 AND 180 AND lng_end BETWEEN -180 AND 180
+    AND NOT (lat_start = 0 AND lng_start = 0) AND NOT (lat_end = 0 AND lng_end = 0)),
+k AS (
+  SELECT a.ride_id, a.vehicle_id, a.e AS parked_at, min(b.s) AS taken_at, a.elat, a.elng
+  FROM c a LEFT JOIN c b ON b.vehicle_id = a.vehicle_id AND b.s >= a.e GROUP BY ALL),
+m AS (
+  SELECT k.ride_id, c.ride_id AS other FROM k JOIN c ON c.slat = k.elat AND c.slng = k.elng
+  AND c.s >= k.parked_at AND (k.taken_at IS NULL OR c.s < k.taken_at)),
+d AS (SELECT other, ln((count(*) + 1) / count(*)) AS doubt FROM m GROUP BY other)
+SELECT k.ride_id, vehicle_id, parked_at, taken_at, count(m.other) AS passed_over, coalesce(sum(d.doubt), 0) AS doubt
+FROM k LEFT JOIN m USING (ride_id) LEFT JOIN d USING (other) GROUP BY ALL"""

@@ -23,6 +23,7 @@ CASES = [
     (analytics.peak_vehicles_in_use, analytics.PEAK_VEHICLES_IN_USE_SQL),
     (analytics.pass_savings, analytics.PASS_SAVINGS_SQL),
     (analytics.open_trip_release, analytics.OPEN_TRIP_RELEASE_SQL),
+    (analytics.passed_over_vehicles, analytics.PASSED_OVER_VEHICLES_SQL),
     (analytics.cell_stock_needed, analytics.CELL_STOCK_NEEDED_SQL),
     (models.keyed_rides_datamart, models.KEYED_RIDES_DATAMART_SQL),
     (reporting.restated_day_revenue, reporting.RESTATED_DAY_REVENUE_SQL),
