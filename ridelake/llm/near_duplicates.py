@@ -6,21 +6,20 @@ neighbours in an order that share a long enough prefix are candidates. How
 deep two neighbours agree depends on how crowded their region is: among
 thousands of copies the sort brings together those that agree furthest. Each
 candidate is then confirmed on the full shingle sets. Where neighbours end up in
-different groups, these groups are sorted again in further orders, until that
-joins no more of them.
+different groups, others may stand between two linked documents in every order.
+An exact similarity join searches these groups, usually a small part of the corpus.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from functools import reduce
-from itertools import count
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ridelake.llm.similarity_join import full_sets, set_keys, similar_links
 from ridelake.llm.words import map_texts, mix, shingle_sets
 from ridelake.operators.graph import connected_components
 from ridelake.session import run_folder
@@ -39,6 +38,7 @@ _BLOCK = 4096
 
 _SEEDS = np.random.default_rng(20240229)
 _FACTORS = _SEEDS.integers(1, 2**63, HASHES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+_PICKS = np.stack([_SEEDS.permutation(HASHES)[:DEPTH] for _ in range(ORDERS)])
 
 
 def _signature(shingles: np.ndarray) -> bytes:
@@ -49,34 +49,28 @@ def _signature(shingles: np.ndarray) -> bytes:
 
 
 def signatures(docs: DataFrame, shingle_words: int, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Columns ``doc_id``, ``n_shingles``, ``set_hash`` (128 bits of the set as a whole) and ``signature``."""
+    """Columns ``doc_id``, ``n_shingles``, ``set_hash`` and ``set_key`` (128 and 64 bits of the set as a whole) and ``signature``."""
     def work(batch: pa.RecordBatch) -> pa.RecordBatch:
         sets = shingle_sets(batch.column("text"), shingle_words)
         set_hashes = [int(s.sum(dtype=np.uint64)).to_bytes(8, "little")
                       + int(mix(s).sum(dtype=np.uint64)).to_bytes(8, "little") for s in sets]
         return pa.RecordBatch.from_arrays(
             [batch.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()), pa.array(set_hashes, pa.binary()),
-             pa.array([_signature(s) if len(s) else None for s in sets], pa.binary())],
-            ["doc_id", "n_shingles", "set_hash", "signature"])
+             pa.array(set_keys(sets)), pa.array([_signature(s) if len(s) else None for s in sets], pa.binary())],
+            ["doc_id", "n_shingles", "set_hash", "set_key", "signature"])
     rows = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
     kind = rows.schema["doc_id"].dataType.simpleString()
-    return rows.mapInArrow(map_texts(work), f"doc_id {kind}, n_shingles long, set_hash binary, signature binary")
+    return rows.mapInArrow(map_texts(work), f"doc_id {kind}, n_shingles long, set_hash binary, set_key long, signature binary")
 
 
-def _sorted_orders(signed: DataFrame, sorting: int) -> DataFrame:
-    """One row per document and order, keyed so that sorting puts like signatures side by side.
-
-    Every number ``sorting`` has orders of its own.
-    """
-    seeds = np.random.default_rng([20240229, sorting])
-    picks = np.stack([seeds.permutation(HASHES)[:DEPTH] for _ in range(ORDERS)])
-
+def _sorted_orders(signed: DataFrame) -> DataFrame:
+    """One row per document and order, keyed so that sorting puts like signatures side by side."""
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, batch.num_rows, 1000):
                 part = batch.slice(at, 1000)
                 bytes_ = np.frombuffer(b"".join(part.column("signature").to_pylist()), np.uint8).reshape(-1, HASHES)
-                keys = np.concatenate([np.full((len(bytes_), ORDERS, 1), 0, np.uint8), bytes_[:, picks]], axis=2)
+                keys = np.concatenate([np.full((len(bytes_), ORDERS, 1), 0, np.uint8), bytes_[:, _PICKS]], axis=2)
                 keys[:, :, 0] = np.arange(ORDERS)
                 offsets = np.arange(len(bytes_) * ORDERS + 1, dtype=np.int32) * (DEPTH + 1)
                 key = pa.Array.from_buffers(pa.binary(), len(offsets) - 1,
@@ -130,11 +124,11 @@ def _neighbours(ordered: DataFrame, percent: int) -> DataFrame:
     return ordered.mapInArrow(work, f"a {kind}, b {kind}, key binary, n_shingles long")
 
 
-def candidate_pairs(signed: DataFrame, percent: int, sorting: int = 0) -> DataFrame:
+def candidate_pairs(signed: DataFrame, percent: int) -> DataFrame:
     """Distinct pairs (``a`` < ``b``) of documents that are neighbours in some sorted order."""
     spark = signed.sparkSession
     found = run_folder(spark, "near-duplicate-neighbours")
-    ordered = _sorted_orders(signed, sorting).repartitionByRange("key", "doc_id").sortWithinPartitions("key", "doc_id")
+    ordered = _sorted_orders(signed).repartitionByRange("key", "doc_id").sortWithinPartitions("key", "doc_id")
     _neighbours(ordered, percent).write.parquet(found)
     found = spark.read.parquet(found)
     # A few rows per partition: neighbours that a partition boundary separates meet here.
@@ -167,33 +161,23 @@ def _confirmed(pairs: DataFrame, docs: DataFrame, shingle_words: int, percent: i
             .where(100 * both >= percent * (F.size("sa") + F.size("sb") - both)).select("a", "b"))
 
 
-def _joined_groups(signed: DataFrame, pairs: DataFrame, confirm: Callable[[DataFrame], DataFrame], percent: int) -> DataFrame:
-    """Columns ``node`` and ``component`` for groups that further sorted orders join.
+def _joined_groups(signed: DataFrame, pairs: DataFrame, docs: DataFrame, shingle_words: int, percent: int) -> DataFrame:
+    """Columns ``node`` and ``component`` for groups that an exact search joins.
 
     ``signed`` has each document's ``component`` so far, and ``pairs`` the candidates it came from. Only groups
-    with a candidate in another group are sorted again.
+    with a candidate in another group are searched: where a link was missed, other documents stood between its
+    two ends in every sorted order, and they are candidates of both.
     """
-    found, joined = [], None
-    for sorting in count(1):
-        groups = signed.select("doc_id", "component").distinct()
-        if joined is not None:
-            groups = (groups.join(joined.toDF("component", "now"), "component", "left")
-                      .select("doc_id", "component", F.coalesce("now", "component").alias("now")))
-        else:
-            groups = groups.withColumn("now", F.col("component"))
-
-        def apart(some: DataFrame) -> DataFrame:
-            return (some.join(groups.toDF("a", "from", "from_now"), "a").join(groups.toDF("b", "to", "to_now"), "b")
-                    .where("from_now != to_now"))
-        crowded = apart(pairs).select(F.explode(F.array("from_now", "to_now")).alias("now")).distinct()
-        again = groups.join(crowded, "now").select("doc_id").distinct()
-        pairs = apart(candidate_pairs(signed.join(again, "doc_id").drop("component"), percent, sorting)).checkpoint()
-        links = pairs.join(confirm(pairs.select("a", "b")), ["a", "b"]).select("from", "to").distinct().checkpoint()
-        pairs = pairs.select("a", "b")
-        found.append(links)
-        joined = connected_components(reduce(DataFrame.union, found), "from", "to")
-        if links.isEmpty():
-            return joined
+    groups = signed.select("doc_id", "component")
+    apart = (pairs.join(groups.toDF("a", "from"), "a").join(groups.toDF("b", "to"), "b").where("from != to")
+             .select(F.explode(F.array("from", "to")).alias("component")).distinct())
+    again = signed.join(apart, "component").select("doc_id", "set_key", "component").checkpoint()
+    path = run_folder(docs.sparkSession, "near-duplicate-groups-apart")
+    # A shuffle join at every size: the list of these documents grows with the corpus.
+    full_sets(docs.join(again.select("doc_id", "set_key").hint("merge"), "doc_id"), shingle_words).write.parquet(path)
+    links = similar_links(docs.sparkSession.read.parquet(path), percent)
+    groups = again.select("set_key", "component")
+    return connected_components(links.join(groups.toDF("a", "from"), "a").join(groups.toDF("b", "to"), "b"), "from", "to")
 
 
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
@@ -220,19 +204,16 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int
     linkable = signed.where("doc_id is not null and n_shingles > 0")
     classes = linkable.groupBy("set_hash").agg(
         F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"),
-        F.first("signature").alias("signature"))
+        F.first("set_key").alias("set_key"), F.first("signature").alias("signature"))
     copies = (linkable.select("set_hash", F.col("doc_id").alias("a"))
               .join(classes.select("set_hash", F.col("doc_id").alias("b")), "set_hash").where("a != b").select("a", "b"))
-
-    def confirm(pairs: DataFrame) -> DataFrame:
-        return _confirmed(pairs, docs, shingle_words, percent)
     pairs = candidate_pairs(classes, percent).checkpoint()
-    components = connected_components(confirm(pairs).unionByName(copies))
+    components = connected_components(_confirmed(pairs, docs, shingle_words, percent).unionByName(copies))
 
     def with_component(rows: DataFrame) -> DataFrame:
         return (rows.join(components, F.col("doc_id") == F.col("node"), "left")
                 .select(*rows.columns, F.coalesce("component", "doc_id").alias("component")))
-    joined = _joined_groups(with_component(classes.drop("set_hash")).checkpoint(), pairs, confirm, percent)
+    joined = _joined_groups(with_component(classes.select("doc_id", "set_key")).checkpoint(), pairs, docs, shingle_words, percent)
     sizes = signed.groupBy("doc_id").agg(F.max("n_shingles").alias("n_shingles"))
     return (with_component(sizes).join(joined.toDF("component", "component_id"), "component", "left")
             .select("doc_id", "n_shingles", F.coalesce("component_id", "component").alias("component_id")))

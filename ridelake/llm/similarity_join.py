@@ -40,7 +40,7 @@ def _stored(rows: DataFrame, name: str) -> DataFrame:
     return rows.sparkSession.read.parquet(path)
 
 
-def _set_keys(sets: list[np.ndarray]) -> np.ndarray:
+def set_keys(sets: list[np.ndarray]) -> np.ndarray:
     """One hash per set."""
     return mix(np.array([mix(s).sum(dtype=np.uint64) + np.uint64(len(s)) for s in sets], np.uint64)).view(np.int64)
 
@@ -59,7 +59,7 @@ def _summaries(docs: DataFrame, width: int) -> DataFrame:
 
         def work(batch: pa.RecordBatch) -> pa.RecordBatch:
             sets = shingle_sets(batch.column("text"), width)
-            keys = _set_keys(sets)
+            keys = set_keys(sets)
             new = np.zeros(len(sets), bool)
             for i, key in enumerate(keys.tolist()):
                 if len(sets[i]) and key not in met:
@@ -74,14 +74,14 @@ def _summaries(docs: DataFrame, width: int) -> DataFrame:
     return docs.mapInArrow(run, f"doc_id {kind}, n_shingles long, set_key long, low array<long>")
 
 
-def _full_sets(docs: DataFrame, width: int) -> DataFrame:
+def full_sets(docs: DataFrame, width: int) -> DataFrame:
     """``set_key``, ``n`` and all ``shingles`` of the documents, which carry the key wanted of them.
 
     A repeated row gives a repeated set. It shares all its shingles with itself, which can only keep it in.
     """
     def work(batch: pa.RecordBatch) -> pa.RecordBatch:
         sets = shingle_sets(batch.column("text"), width)
-        keys = _set_keys(sets)
+        keys = set_keys(sets)
         rows = pa.RecordBatch.from_arrays([pa.array(keys), pa.array([len(s) for s in sets], pa.int64()), _lists(sets)],
                                           ["set_key", "n", "shingles"])
         return rows.filter(pa.array(keys == batch.column("set_key").to_numpy()))
@@ -266,6 +266,23 @@ def _between_blocks(members: DataFrame, links: DataFrame, percent: int, block_sh
     return links
 
 
+def similar_links(sets: DataFrame, percent: int, block_shingles: int = BLOCK_SHINGLES) -> DataFrame:
+    """Pairs (``a``, ``b``) of keys that connect all similar sets, directly or in a chain.
+
+    ``sets`` is a stored table with ``set_key``, ``n`` and ``shingles``, as :func:`full_sets` gives them.
+    """
+    regions = _regions(sets, percent)
+    blocks = (sets.select("set_key", "n").join(regions, "set_key").groupBy("region")
+              .agg(F.ceil(F.sum("n") / block_shingles).alias("blocks")))
+    places = _stored(regions.join(blocks, "region").select(
+        "set_key", "region", "blocks", F.pmod(F.xxhash64("set_key"), F.col("blocks")).alias("block")), "similar-places")
+    members = sets.join(places.hint("merge"), "set_key").withColumn("label", F.col("set_key"))
+    links = _stored(_search(members.withColumn("asks", F.lit(None).cast("boolean")), percent, block_shingles), "similar-links")
+    if not places.where("blocks > 1").isEmpty():
+        links = _between_blocks(members, links, percent, block_shingles)
+    return links
+
+
 def similar_groups(docs: DataFrame, shingle_words: int = 3, percent: int = 90,
                    id_col: str = "doc_id", text_col: str = "text", block_shingles: int = BLOCK_SHINGLES) -> DataFrame:
     """Columns ``doc_id``, ``n_shingles`` and ``component_id``, one row per distinct id.
@@ -287,16 +304,8 @@ def similar_groups(docs: DataFrame, shingle_words: int = 3, percent: int = 90,
     summaries = _stored(_summaries(docs, shingle_words), "similar-summaries")
     # The list of these documents grows with the corpus: a shuffle join at every size.
     linkable = _linkable(summaries, percent).hint("merge")
-    sets = _stored(_full_sets(docs.join(linkable, "doc_id"), shingle_words), "similar-sets")
-    regions = _regions(sets, percent)
-    blocks = (sets.select("set_key", "n").join(regions, "set_key").groupBy("region")
-              .agg(F.ceil(F.sum("n") / block_shingles).alias("blocks")))
-    places = _stored(regions.join(blocks, "region").select(
-        "set_key", "region", "blocks", F.pmod(F.xxhash64("set_key"), F.col("blocks")).alias("block")), "similar-places")
-    members = sets.join(places.hint("merge"), "set_key").withColumn("label", F.col("set_key"))
-    links = _stored(_search(members.withColumn("asks", F.lit(None).cast("boolean")), percent, block_shingles), "similar-links")
-    if not places.where("blocks > 1").isEmpty():
-        links = _between_blocks(members, links, percent, block_shingles)
+    sets = _stored(full_sets(docs.join(linkable, "doc_id"), shingle_words), "similar-sets")
+    links = similar_links(sets, percent, block_shingles)
     groups = connected_components(links, "a", "b").toDF("set_key", "label")
     # A document without shingles is a group of its own.
     grouped = (summaries.select("doc_id", "n_shingles", "set_key").join(groups, "set_key", "left")
