@@ -11,15 +11,18 @@ Only DataFrame functions are used.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ridelake.session import run_folder
 
-# Kinds of personal data and their forms. Possessive repeats (++) match the same text without retries.
+# Kinds of personal data and their forms. Possessive repeats (++) match the same text without retries. An address
+# fails from every character of a run if it fails from the first, so only that one is tried, or where the last match ended (\G).
 FORMS = {
-    "email": r"[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
-    "ip": r"[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++",
+    "email": r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
+    "ip": r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++",
     "card": r"[0-9](?:[\x20-]?[0-9])++",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
@@ -28,25 +31,45 @@ LEAST_DISCLOSURE = 0.8
 # ... judged by at least this many different lines in which both stand.
 LEAST_LINES = 3
 _NOT_WORD = r"[^\p{L}\p{N}]+"
+# Matches whose places are summed up together.
+_STRETCH = 1_000
+
+
+def _with(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` worked out once however often ``use`` refers to it."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
 
 
 def _spans(text: Column, pattern: str | Column) -> Column:
     """Every match of ``pattern``: its ``value``, and ``start`` and ``end`` in code points.
 
     Splitting at the pattern gives what lies between the matches, so their places are running totals of lengths.
+    The totals are made in stretches, since a list is copied whenever it gets one more entry.
     """
     pattern = F.lit(pattern) if isinstance(pattern, str) else pattern
-    pieces = F.zip_with(F.split(text, pattern, -1), F.regexp_extract_all(text, pattern, F.lit(0)),
-                        lambda gap, value: F.struct(F.length(gap).alias("gap"), value.alias("value")))
-    return F.aggregate(
-        F.filter(pieces, lambda p: p.value.isNotNull()),
-        F.struct(F.lit(0).alias("at"), F.expr("cast(array() as array<struct<value:string,start:int,end:int>>)").alias("found")),
-        lambda done, p: F.struct(
-            (done.at + p.gap + F.length(p.value)).alias("at"),
-            F.concat(done.found, F.array(F.struct(
-                p.value.alias("value"), (done.at + p.gap).alias("start"),
-                (done.at + p.gap + F.length(p.value)).alias("end")))).alias("found")),
-        lambda done: done.found)
+    pieces = F.filter(F.zip_with(F.split(text, pattern, -1), F.regexp_extract_all(text, pattern, F.lit(0)),
+                                 lambda gap, value: F.struct(F.length(gap).alias("gap"), value.alias("value"))),
+                      lambda p: p.value.isNotNull())
+    span = "struct<value:string,start:int,end:int>"
+    nothing = F.struct(F.lit(0).alias("at"), F.expr(f"cast(array() as array<{span}>)").alias("found"))
+
+    def place(done: Column, p: Column) -> Column:
+        start = done.at + p.gap
+        end = start + F.length(p.value)
+        return F.struct(end.alias("at"), F.concat(done.found, F.array(F.struct(
+            p.value.alias("value"), start.alias("start"), end.alias("end")))).alias("found"))
+
+    # Places within each stretch, then where each stretch starts.
+    stretches = _with(pieces, lambda all_: F.transform(
+        F.sequence(F.lit(0), F.floor(F.size(all_) / _STRETCH).cast("int")),
+        lambda k: F.aggregate(F.slice(all_, k * _STRETCH + 1, _STRETCH), nothing, place)))
+    started = F.aggregate(
+        stretches, F.struct(F.lit(0).alias("at"), F.expr(f"cast(array() as array<struct<at:int,found:array<{span}>>>)").alias("parts")),
+        lambda done, part: F.struct((done.at + part.at).alias("at"), F.concat(done.parts, F.array(F.struct(
+            done.at.alias("at"), part.found.alias("found")))).alias("parts")),
+        lambda done: done.parts)
+    return F.flatten(F.transform(started, lambda part: F.transform(part.found, lambda s: F.struct(
+        s.value.alias("value"), (part.at + s.start).alias("start"), (part.at + s.end).alias("end")))))
 
 
 def _digits(value: Column) -> Column:

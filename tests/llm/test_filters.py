@@ -1,6 +1,7 @@
 """Quality, benchmark leaks, toxicity, licences, secrets and personal data on small made-up texts."""
 
 import random
+import re
 from itertools import combinations
 
 from pyspark.sql import functions as F
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 from ridelake.llm import secrets, toxicity
 from ridelake.llm.decontamination import benchmark_overlaps, drop_contaminated
 from ridelake.llm.licenses import licence_notices
-from ridelake.llm.private_data import private_spans, redact
+from ridelake.llm.private_data import entities, private_spans, redact
 from ridelake.llm.quality import quality_scores
 from tests.llm import corpus
 
@@ -167,3 +168,27 @@ def test_copies_do_not_hide_a_disclosing_word(spark):
     rows += [(100 + i, f"{corpus.text(40, 70 + i)} wrote from", "a") for i in range(40)]
     got = {r.doc_id: {s.kind for s in r.spans} for r in private_spans(corpus.frame(spark, rows)).collect()}
     assert got == {doc_id: {"email", "term"} for doc_id, *_ in rows[:32]}
+
+
+def _plain_entities(text):
+    """The same forms by simple patterns, tried from every character."""
+    forms = {"email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+(\.[0-9]+){3}",
+             "card": r"[0-9]([ -]?[0-9])+", "phone": r"\+[0-9][ ().0-9-]+[0-9]"}
+
+    def valid(kind, value):
+        digits = re.sub("[^0-9]", "", value)
+        doubled = sum(int(d) if i % 2 == 0 else sum(divmod(2 * int(d), 10)) for i, d in enumerate(reversed(digits)))
+        return {"email": True, "ip": all(int(p) <= 255 for p in value.split(".")) if kind == "ip" else None,
+                "card": 13 <= len(digits) <= 19 and doubled % 10 == 0, "phone": 9 <= len(digits) <= 15}[kind]
+    return [(kind, m.start(), m.end()) for kind, form in forms.items() for m in re.finditer(form, text) if valid(kind, m.group())]
+
+
+def test_personal_data_equals_a_plain_search(spark):
+    rng = random.Random(1)
+    rows = [(i, "".join(rng.choices("a1.@-+ é2 0", k=rng.randint(0, 120))), None) for i in range(5_000)]
+    # Unbroken runs and very many matches, as in dumps and logs, take time in proportion to their length.
+    rows += [(9_000, "x" * 1_000_000 + " a@b.cc", None), (9_001, " ".join(f"10.0.{i // 250}.{i % 250}" for i in range(50_000)), None)]
+    got = corpus.frame(spark, rows).select("doc_id", entities(F.col("text")).alias("found")).collect()
+    found = {r.doc_id: [(e.kind, e.start, e.end) for e in r.found] for r in got}
+    assert found.pop(9_000) == [("email", 1_000_001, 1_000_007)]
+    assert found == {i: _plain_entities(text) for i, text, _ in rows if i != 9_000}
