@@ -51,12 +51,10 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sharded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's shard and random place in it, with its size, checksum and shard if one more is added."""
-    sizes = _table(spark, data_dir, "documents").select(
-        "doc_id", (F.coalesce(F.octet_length("text"), F.lit(0)) + 8).cast("long").alias("size"),
-        F.crc32(F.coalesce(F.col("text"), F.lit("")).cast("binary")).alias("text_crc32"))
-    return shuffle_into_shards(sizes, SHARDS).select(
-        "doc_id", "size", "text_crc32", F.lit("key").alias("law"), "shard", "slot",
-        shard_of("doc_id", SHARDS + 1).alias("grown_shard"))
+    text = F.coalesce(F.col("text"), F.lit(""))
+    return shuffle_into_shards(_table(spark, data_dir, "documents"), SHARDS).select(
+        "doc_id", (F.octet_length(text) + 8).cast("long").alias("size"), F.crc32(text.cast("binary")).alias("text_crc32"),
+        F.lit("key").alias("law"), "shard", "slot", shard_of("doc_id", SHARDS + 1).alias("grown_shard"))
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,8 +64,9 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """The order in which to read the documents so that small sources get more than their share throughout."""
-    docs = _table(spark, data_dir, "documents").select("doc_id", "source")
-    return mix_sources(docs, smoothed_weights(docs))
+    docs = _table(spark, data_dir, "documents")
+    return mix_sources(docs, smoothed_weights(docs)).select(
+        "doc_id", "source", F.crc32(F.coalesce(F.col("text"), F.lit("")).cast("binary")).alias("text_crc32"), "position", "epoch")
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:

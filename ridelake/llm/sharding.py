@@ -34,9 +34,7 @@ def shuffle_into_shards(docs: DataFrame, shards: int, key: str = "doc_id", seed:
     """``docs`` in random order: their columns, ``shard`` and ``slot``, the place within the shard from 0.
 
     The first pass draws a hash for every record and stores the records; the
-    second brings the records of a bucket together, shuffles them with
-    Fisher-Yates (Spark's ``shuffle``) and numbers them behind the shard's
-    earlier buckets. A shard has as many buckets as its bytes need, so
+    second places them with :func:`shuffle_buckets`. A shard has as many buckets as its bytes need, so
     more data means more buckets, not larger ones.
 
     The key and the number of shards alone decide a record's shard (see
@@ -48,17 +46,27 @@ def shuffle_into_shards(docs: DataFrame, shards: int, key: str = "doc_id", seed:
     docs = docs.drop("shard", "slot")
     record = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("record")
     path = run_folder(spark, "scattered-records")
+    row = F.monotonically_increasing_id()
     docs.select(record, shard_of(F.col(f"`{key}`"), shards, seed).alias("shard"), _record_bytes(docs).alias("bytes"),
-                F.xxhash64(F.lit(seed), F.col(f"`{key}`"), F.monotonically_increasing_id()).alias("draw")
-                ).write.parquet(path)
+                row.alias("row"), F.xxhash64(F.lit(seed), F.col(f"`{key}`"), row).alias("draw")).write.parquet(path)
     scattered = spark.read.parquet(path)
     total = scattered.agg(F.sum("bytes")).first()[0] or 0
-    buckets = -(-total // (shards * bucket_bytes)) or 1
-    scattered = scattered.select("record", "shard", F.pmod("draw", F.lit(buckets)).alias("bucket"))
+    return shuffle_buckets(scattered, -(-total // (shards * bucket_bytes)) or 1, seed)
+
+
+def shuffle_buckets(scattered: DataFrame, buckets: int, seed: int = 0) -> DataFrame:
+    """The fields of ``record``, with ``shard`` and ``slot``, after a shuffle within each of a shard's ``buckets``.
+
+    ``scattered`` has ``record``, ``shard``, a random ``draw`` that names the bucket, and ``row``, which is unique.
+    Each bucket is shuffled with Fisher-Yates (Spark's ``shuffle``) and numbered behind the shard's earlier buckets. It is
+    sorted first, so a task that runs again after a lost executor gives every record the same slot.
+    """
+    scattered = scattered.select("record", "shard", "draw", "row", F.pmod("draw", F.lit(buckets)).alias("bucket"))
     earlier = Window.partitionBy("shard").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     ahead = scattered.groupBy("shard", "bucket").agg(F.count("*").alias("n")).select(
         "shard", "bucket", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("ahead"))
     return (scattered.repartition("shard", "bucket").join(ahead, ["shard", "bucket"])
+            .sortWithinPartitions("shard", "bucket", "draw", "row")
             .groupBy("shard", "bucket", "ahead").agg(F.shuffle(F.collect_list("record"), seed).alias("records"))
             .select("shard", "ahead", F.posexplode("records").alias("place", "record"))
             .select("record.*", "shard", (F.col("ahead") + F.col("place")).alias("slot")))

@@ -5,7 +5,7 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 from ridelake.llm.mixing import block_schedule, mix_sources, smoothed_weights
-from ridelake.llm.sharding import shard_of, shuffle_into_shards, write_shards
+from ridelake.llm.sharding import shard_of, shuffle_buckets, shuffle_into_shards, write_shards
 from tests.llm import corpus
 
 
@@ -32,6 +32,14 @@ def test_every_record_gets_its_own_slot(spark, scratch):
     assert shuffle_into_shards(docs.limit(0), 5).count() == 0
 
 
+def test_slots_do_not_depend_on_the_order_of_arrival(spark):
+    rows = spark.range(2_000).select(F.struct("id").alias("record"), (F.col("id") % 5).cast("int").alias("shard"),
+                                     F.xxhash64(F.col("id") % 700).alias("draw"), F.col("id").alias("row"))
+    orders = [rows, rows.orderBy(F.desc("row")), rows.repartition(7, F.rand(3))]
+    first, *others = [{r.id: (r.shard, r.slot) for r in shuffle_buckets(some, 3).collect()} for some in orders]
+    assert len(first) == len(set(first.values())) == 2_000 and all(other == first for other in others)
+
+
 def test_one_more_shard_takes_keys_only_into_itself(spark):
     rows = spark.range(4000).select(*[shard_of("id", n).alias(f"s{n}") for n in (7, 8)]).collect()
     assert all(r.s8 in (r.s7, 7) for r in rows)
