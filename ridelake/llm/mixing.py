@@ -18,8 +18,9 @@ from ridelake.session import run_folder
 BLOCK_DOCS = 8
 # Documents of a source that are put in order together.
 _RUN_DOCS = 2_000
-# Blocks of the schedule put together at once.
-_STRETCH = 250
+# Consecutive blocks of the schedule that are put in order together, and how many such stretches one task takes.
+_STRETCH = 1_000
+_STRETCHES_PER_TASK = 4
 
 
 def smoothed_weights(docs: DataFrame, exponent: float = 0.7, source_col: str = "source") -> DataFrame:
@@ -30,34 +31,69 @@ def smoothed_weights(docs: DataFrame, exponent: float = 0.7, source_col: str = "
     return docs.groupBy(F.col(source_col).alias("source")).agg(F.pow(F.count("*"), F.lit(exponent)).alias("weight"))
 
 
-def block_schedule(sources: DataFrame) -> DataFrame:
-    """Which block comes when: ``source``, its ``block`` and the ``time``, both from 0.
+def _guess_start(stretches: DataFrame) -> DataFrame:
+    """``start``: how many blocks each source has probably had before the stretch.
 
-    ``sources`` has ``source``, ``weight`` (above 0) and ``blocks``; the schedule ends when each source must have had that many.
-    Weights are not rounded, so the mix is as close to them after millions of blocks as at the start.
-    The schedule is made in one row, in time proportional to its blocks times the sources.
+    All those due by then, and of the others released, those due first.
     """
-    listed = (sources.agg(F.sort_array(F.collect_list(F.struct(F.col("weight").cast("double").alias("weight"), "source", "blocks"))).alias("sources"))
-              .where("size(sources) > 0").withColumn("total", F.expr("aggregate(sources, 0D, (n, s) -> n + s.weight)"))
-              .withColumn("length", F.expr("array_max(transform(sources, s -> ceil(s.blocks * total / s.weight)))")))
-    # done: blocks each source has had; the next is the one due first among those released.
+    before = f"stretch * {_STRETCH}"
+    return (stretches.withColumn("had", F.expr(f"transform(sources, s -> floor({before} * s.weight / total))"))
+            .withColumn("next", F.expr(f"""transform(sources, (s, i) -> struct(
+                floor(had[i] * total / s.weight) >= {before} as early, ceil((had[i] + 1) * total / s.weight) as due, i as source_at))"""))
+            .withColumn("last", F.expr(f"get(array_sort(next), cast({before} - aggregate(had, 0L, (n, h) -> n + h) - 1 as int))"))
+            .withColumn("start", F.expr("transform(had, (h, i) -> if(coalesce(next[i] <= last, false), h + 1, h))"))
+            .drop("had", "next", "last"))
+
+
+def _schedule_stretch(stretches: DataFrame) -> DataFrame:
+    """``run``: the ``plan`` of each stretch from its ``start``, and how many blocks each source has had after it (``done``)."""
+    # The next block is the one due first among those released.
     step = """
         transform(array(array_min(transform(sources, (s, i) -> struct(
             floor(state.done[i] * total / s.weight) > t as early,
             ceil((state.done[i] + 1) * total / s.weight) as due, i as source_at))).source_at), chosen ->
         struct(transform(state.done, (n, i) -> if(i = chosen, n + 1, n)) as done,
                concat(state.plan, array(struct(chosen as source_at, state.done[chosen] as block))) as plan))[0]"""
-    # Stretches are lists of their own, so that a long plan is not copied at every step.
-    kind = "array<struct<source_at:int,block:bigint>>"
-    plan = F.expr(f"""aggregate(sequence(0L, (length - 1) div {_STRETCH}),
-        struct(transform(sources, s -> 0L) as done, cast(array() as array<{kind}>) as plan),
-        (whole, k) -> transform(array(aggregate(sequence(k * {_STRETCH}, least(length, (k + 1) * {_STRETCH}) - 1),
-            struct(whole.done as done, cast(array() as {kind}) as plan), (state, t) -> {step})), part ->
-            struct(part.done as done, concat(whole.plan, array(part.plan)) as plan))[0]).plan""")
-    return (listed.select("sources", plan.alias("plan")).select("sources", F.posexplode("plan").alias("stretch", "part"))
-            .select("sources", "stretch", F.posexplode("part").alias("at", "turn"))
+    return stretches.withColumn("run", F.expr(f"""
+        aggregate(sequence(stretch * {_STRETCH}, least(length, (stretch + 1) * {_STRETCH}) - 1),
+                  struct(start as done, cast(array() as array<struct<source_at:int,block:bigint>>) as plan), (state, t) -> {step})"""))
+
+
+def block_schedule(sources: DataFrame) -> DataFrame:
+    """Which block comes when: ``source``, its ``block`` and the ``time``, both from 0.
+
+    ``sources`` has ``source``, ``weight`` (above 0) and ``blocks``; the schedule ends when each source must have had that many.
+    Weights are not rounded, so the mix is as close to them after millions of blocks as at the start.
+
+    Stretches of the schedule are made side by side, each from a guess of what came before it. Those whose guess differs
+    from where the stretch before ended are made again from there, until all fit together. The result is the schedule made
+    in one go. A wrong guess is forgotten once the blocks concerned are due, so few stretches need another try.
+    """
+    spark = sources.sparkSession
+    path = run_folder(spark, "mixture-sources")
+    (sources.agg(F.sort_array(F.collect_list(F.struct(F.col("weight").cast("double").alias("weight"), "source", "blocks"))).alias("sources"))
+     .where("size(sources) > 0").withColumn("total", F.expr("aggregate(sources, 0D, (n, s) -> n + s.weight)"))
+     .withColumn("length", F.expr("array_max(transform(sources, s -> ceil(s.blocks * total / s.weight)))"))
+     .withColumn("stretches", F.expr(f"(length + {_STRETCH - 1}) div {_STRETCH}")).write.parquet(path))
+    listed = spark.read.parquet(path)
+    count = listed.agg(F.max("stretches")).first()[0] or 0
+    tasks = count // _STRETCHES_PER_TASK + 1
+    stretches = listed.where("length > 0").select(
+        "sources", "total", "length", F.explode(F.expr("sequence(0L, stretches - 1)")).alias("stretch"))
+    made = _schedule_stretch(_guess_start(stretches.repartition(tasks, "stretch")))
+    while True:
+        path = run_folder(spark, "mixture-stretches")
+        made.write.parquet(path)
+        made = spark.read.parquet(path)
+        ended = made.select((F.col("stretch") + 1).alias("stretch"), F.col("run.done").alias("right_start"))
+        misfits = made.select("stretch", "start").join(ended, "stretch").where("start != right_start").select("stretch", "right_start")
+        if misfits.isEmpty():
+            break
+        again = (made.drop("run", "start").join(misfits, "stretch").withColumnRenamed("right_start", "start").repartition(tasks, "stretch"))
+        made = made.join(misfits, "stretch", "left_anti").unionByName(_schedule_stretch(again))
+    return (made.select("sources", "stretch", F.posexplode("run.plan").alias("at", "turn"))
             .select(F.expr("sources[turn.source_at].source").alias("source"), "turn.block",
-                    (F.col("stretch").cast("long") * _STRETCH + F.col("at")).alias("time")))
+                    (F.col("stretch") * _STRETCH + F.col("at")).alias("time")))
 
 
 def mix_sources(docs: DataFrame, weights: DataFrame, key: str = "doc_id", source_col: str = "source",

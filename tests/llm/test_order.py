@@ -1,5 +1,7 @@
 """Sharding and source mixing: nothing lost, laws kept."""
 
+import math
+import random
 from collections import Counter
 
 from pyspark.sql import functions as F
@@ -78,6 +80,21 @@ def test_schedule_keeps_small_and_uneven_weights_to_its_end(spark):
         assert all(abs(had[s] - w * (t + 1) / total) < 1 for s, w in weights.items())
 
 
+def test_schedule_of_many_stretches_is_the_one_made_in_one_go(spark):
+    rng = random.Random(4)
+    weights = {f"s{i:02}": rng.paretovariate(0.5) for i in range(25)}
+    total = sum(weights.values())
+    order = _schedule(spark, [(s, w, int(w * 9_000 / total) + 1) for s, w in weights.items()])
+    assert len(order) > 9_000
+    had, ranked = Counter(), sorted(weights, key=lambda s: (weights[s], s))
+    total = sum(weights[s] for s in ranked)
+    for t, source in enumerate(order):
+        due = {s: (math.floor(had[s] * total / weights[s]) > t, math.ceil((had[s] + 1) * total / weights[s])) for s in ranked}
+        assert source == min(ranked, key=due.get)
+        had[source] += 1
+        assert all(abs(had[s] - w * (t + 1) / total) < 1 for s, w in weights.items())
+
+
 def test_mixture_leaves_no_gap_for_a_source_without_documents(spark):
     docs = corpus.frame(spark, [(i, "text", "ab"[i % 2]) for i in range(100)])
     weights = spark.createDataFrame([("a", 1.0), ("b", 2.0), ("none", 3.0), ("never", 0.0)], "source string, weight double")
