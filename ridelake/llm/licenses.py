@@ -37,42 +37,62 @@ SENTENCES = {
     "bsd-binary": r"redistributions in binary form must reproduce the above copyright notice",
     "bsd-endorse": r"neither the names? of .+ may be used to endorse or promote products",
     "gpl-ref": r"licensed under (?:the )?(?:terms of (?:the )?)?gnu general public license,? ?(?:version |v)?([0-9.]*[0-9])?",
-    "lgpl-ref": r"gnu (?:lesser|library) general public license,? ?(?:version |v)?([0-9.]*[0-9])?",
-    "agpl-ref": r"gnu affero general public license,? ?(?:version |v)?([0-9.]*[0-9])?",
-    "gpl-free": r"redistribute it and/or modify it under the terms of the gnu general public license",
-    "gpl-version": r"either version ([0-9.]*[0-9]) of the license, or",
+    "lgpl-free": r"under the terms of the gnu (?:lesser|library) general public license,? ?(?:version |v)?([0-9.]*[0-9])? ?as published",
+    "agpl-free": r"under the terms of the gnu affero general public license,? ?(?:version |v)?([0-9.]*[0-9])? ?as published",
+    "gpl-free": r"under the terms of the gnu general public license,? ?(?:version |v)?([0-9.]*[0-9])? ?as published",
+    "lgpl-ref": r"gnu (?:lesser|library) general public license(?!.{0,20} as published),? ?(?:version |v)?([0-9.]*[0-9])?",
+    "agpl-ref": r"gnu affero general public license(?!.{0,20} as published),? ?(?:version |v)?([0-9.]*[0-9])?",
+    "or-later": r"either version ([0-9.]*[0-9]) of the license, or",
+    "only": r"^version ([0-9.]*[0-9]) of the license",
     "mpl-ref": r"subject to the terms of the mozilla public license, ?v(?:ersion|\.)? ?([0-9.]*[0-9])",
+    "epl-ref": r"under the terms of the eclipse public license,? ?(?:version |v\.? ?)?([0-9.]*[0-9])",
+    "zlib-grant": r"permission is granted to anyone to use this software for any purpose, including commercial applications",
+    "zlib-origin": r"the origin of this software must not be misrepresented",
+    "boost-ref": r"distributed under the boost software license,? ?version ([0-9.]*[0-9])",
     "cc-ref": r"licensed under (?:a |the )?(?:creative commons|cc) ?(by(?:-nc|-sa|-nd)*(?: [0-9.]*[0-9])?)",
     "cc0-ref": r"\b(?:cc0|public domain dedication)\b",
     "unlicense": r"this is free and unencumbered software released into the public domain",
 }
-# Sequences of identifiers and the licence each stands for, tried in this order. {} is the version found.
+# Sequences of identifiers and the licence each stands for, tried in this order. {} is the version or variant
+# found, {version} the same with at least two parts, such as 2.0 for 2.
 RULES = [
     (("mit-grant", "mit-notice", "mit-warranty"), "MIT"),
     (("bsd-grant", "bsd-source", "bsd-binary", "bsd-endorse"), "BSD-3-Clause"),
     (("bsd-grant", "bsd-source", "bsd-binary"), "BSD-2-Clause"),
-    (("apache-ref", "apache-comply", "apache-copy", "as-is-basis"), "Apache-{}"),
+    (("apache-ref", "apache-comply", "apache-copy", "as-is-basis"), "Apache-{version}"),
     (("isc-grant", "isc-warranty"), "ISC"),
-    (("gpl-free", "gpl-version"), "GPL-{}-or-later"),
+    (("gpl-free", "or-later"), "GPL-{version}-or-later"),
+    (("lgpl-free", "or-later"), "LGPL-{version}-or-later"),
+    (("agpl-free", "or-later"), "AGPL-{version}-or-later"),
+    (("gpl-free", "only"), "GPL-{version}-only"),
+    (("lgpl-free", "only"), "LGPL-{version}-only"),
+    (("agpl-free", "only"), "AGPL-{version}-only"),
+    (("zlib-grant", "zlib-origin"), "Zlib"),
     (("spdx",), "{}"),
-    (("apache-ref",), "Apache-{}"),
+    (("apache-ref",), "Apache-{version}"),
     (("mit-ref",), "MIT"),
     (("mit-grant",), "MIT-like"),
     (("bsd-ref",), "BSD-{}-Clause"),
     (("bsd-grant",), "BSD-like"),
-    (("agpl-ref",), "AGPL-{}"),
-    (("lgpl-ref",), "LGPL-{}"),
-    (("gpl-ref",), "GPL-{}"),
-    (("gpl-free",), "GPL"),
-    (("mpl-ref",), "MPL-{}"),
+    (("agpl-free",), "AGPL-{version}"),
+    (("lgpl-free",), "LGPL-{version}"),
+    (("gpl-free",), "GPL-{version}"),
+    (("agpl-ref",), "AGPL-{version}"),
+    (("lgpl-ref",), "LGPL-{version}"),
+    (("gpl-ref",), "GPL-{version}"),
+    (("mpl-ref",), "MPL-{version}"),
+    (("epl-ref",), "EPL-{version}"),
+    (("boost-ref",), "BSL-{version}"),
     (("cc-ref",), "CC-{}"),
     (("cc0-ref",), "CC0-1.0"),
     (("unlicense",), "Unlicense"),
     (("all-rights",), "All-rights-reserved"),
 ]
 # Every known sentence has one of these; texts without them are passed over.
-_TRIGGER = "(?i)licen[cs]e|copyright|permi|warrant|redistribut|rights|bsd|cc0|domain|endorse|©|\\(c\\)"
-_SENTENCE_END = re.compile(r"(?<=[.;:!?])\s+|\n\s*\n")
+_TRIGGER = "(?i)licen[cs]e|copyright|permi|warrant|redistribut|rights|bsd|cc0|domain|endorse|misrepresented|©|\\(c\\)"
+_SENTENCE_END = re.compile(r"(?<=[.;:!?])(?<!\b[vV]\.)\s+|\n\s*\n")
+# Before a licence's name, these say that it does not apply.
+_DENIAL = re.compile(r"\b(?:not|never|no longer|neither)(?: \w+){0,2} $")
 _QUOTES = re.compile("[\"'“”`]")
 _NOISE = re.compile(r"(?:[\s*#]|//)+")
 _KNOWN = [(name, re.compile(pattern)) for name, pattern in SENTENCES.items()]
@@ -84,7 +104,7 @@ def known_sentences(text: str) -> list[tuple[str, str, int, int]]:
     for end, following in [*((m.start(), m.end()) for m in _SENTENCE_END.finditer(text)), (len(text), len(text))]:
         sentence = _NOISE.sub(" ", _QUOTES.sub("", text[start:end].lower())).strip()
         for name, pattern in _KNOWN:
-            if match := pattern.search(sentence):
+            if (match := pattern.search(sentence)) and not (name.endswith("-ref") and _DENIAL.search(sentence[:match.start()])):
                 found.append((name, next((g for g in match.groups() if g), ""), start, end))
         start = following
     return found
@@ -100,7 +120,8 @@ def match_rules(sentences: list[tuple[str, str, int, int]]) -> list[tuple[str, l
             run = left[at:at + len(names)]
             if tuple(s[0] for s in run) == names:
                 version = next((s[1] for s in run if s[1]), "")
-                name = licence.format(version.upper().replace(" ", "-")).replace("--", "-").strip("-")
+                version = version.upper().replace(" ", "-")
+                name = licence.format(version, version=f"{version}.0" if version.isdigit() else version).replace("--", "-").strip("-")
                 found.append((name, list(names), min(s[2] for s in run), max(s[3] for s in run)))
                 left[at:at + len(names)] = [("", "", 0, 0)]  # keeps its neighbours apart
             at += 1

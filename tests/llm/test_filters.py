@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from ridelake.llm import secrets, toxicity
 from ridelake.llm.decontamination import benchmark_overlaps, drop_contaminated
-from ridelake.llm.licenses import licence_notices
+from ridelake.llm.licenses import known_sentences, licence_notices, match_rules
 from ridelake.llm.private_data import entities, private_spans, redact
 from ridelake.llm.quality import quality_scores
 from tests.llm import corpus
@@ -122,6 +122,34 @@ def test_licences_follow_from_the_order_of_sentences(spark):
     assert licence_notices(corpus.frame(spark, [])).count() == 0
 
 
+def test_standard_notices_give_exact_identifiers():
+    gnu = """This program is free software{} you can redistribute it and/or modify it under the terms of the GNU {}General Public
+        License as published by the Free Software Foundation; {} This program is distributed in the hope that it will be useful."""
+    later = "either version {} of the License, or (at your option) any later version."
+    boost = "Distributed under the Boost Software License, Version 1.0. (See accompanying file LICENSE_1_0.txt)"
+    notices = {
+        "GPL-2.0-only": gnu.format(";", "", "version 2 of the License."),
+        "GPL-2.0-or-later": gnu.format(";", "", later.format(2)),
+        "GPL-3.0-or-later": gnu.format(":", "", later.format(3)),
+        "LGPL-2.1-or-later": gnu.format(";", "Lesser ", later.format(2.1)),
+        "LGPL-3.0-only": gnu.format(";", "Lesser ", "version 3 of the License."),
+        "AGPL-3.0-or-later": gnu.format(":", "Affero ", later.format(3)),
+        "MPL-2.0": """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not
+            distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/.""",
+        "EPL-2.0": "This program and the accompanying materials are made available under the terms of the Eclipse Public License v. 2.0",
+        "Zlib": """Permission is granted to anyone to use this software for any purpose, including commercial applications, and to alter it
+            and redistribute it freely, subject to the following restrictions:\n\n1. The origin of this software must not be misrepresented;""",
+        "BSL-1.0": boost,
+        "Apache-2.0": "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance with the License.",
+        "BSD-3-Clause": "Governed by a 3-clause BSD license.",
+        "GPL-3.0": "This work is licensed under the GNU General Public License, version 3.",
+    }
+    found = {licence: [m[0] for m in match_rules(known_sentences(text))] for licence, text in notices.items()}
+    assert found == {licence: [licence] for licence in notices}
+    for denial in ("This work is not licensed under the Apache License.", "No longer released under the MIT license."):
+        assert match_rules(known_sentences(denial)) == []
+
+
 def test_secrets_are_told_from_other_long_tokens(spark):
     # Invented credentials and checksums.
     rng = random.Random(5)
