@@ -65,6 +65,12 @@ def restated_day_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     return restatements.restated_day_revenue(t.rides_raw(), t.passes_raw(), REPORTED_AT)
 
 
+def restated_revenue_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue per day and city as reported at :data:`REPORTED_AT`, and what it is expected to be restated to."""
+    t = RideTables(spark, data_dir)
+    return restatements.restated_revenue_forecast(t.rides_raw(), t.passes_raw(), REPORTED_AT)
+
+
 def pass_revenue_statement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pass money taken, earned and still unearned per month."""
     t = RideTables(spark, data_dir)
