@@ -51,19 +51,22 @@ def peak_vehicles_in_use(rides: DataFrame) -> DataFrame:
         F.coalesce(F.timestamp_micros(-F.col("peak.earliest")), F.col("day").cast("timestamp")).alias("peak_at"), "vehicles")
 
 
+def counted_rides(rides: DataFrame) -> DataFrame:
+    """Rides that move a vehicle from one place to another: with a city, a positive duration and sound coordinates."""
+    return rides.where(F.col("city_name").isNotNull() & (F.col("time_ride_end") > F.col("time_ride_start"))
+                       & coordinate_problem().isNull())
+
+
 def cell_stock_needed(rides: DataFrame) -> DataFrame:
     """Per city, ~1 km cell and UTC day: departures, arrivals, and the vehicles needed at midnight to serve them all.
 
     That is the largest lead of departures over arrivals during the day. Rides with faulty
     coordinates or without a positive duration are left out.
     """
-    sound = rides.where(F.col("city_name").isNotNull() & (F.col("time_ride_end") > F.col("time_ride_start"))
-                        & coordinate_problem().isNull())
-
     def event(side, at, change):
         return F.struct(grid_cell(F.col(f"lat_{side}")).alias("cell_lat"), grid_cell(F.col(f"lng_{side}")).alias("cell_lng"),
                         F.col(at).alias("at"), F.lit(change).alias("change"))
-    events = with_city_key(sound).select("city_key", F.inline(F.array(
+    events = with_city_key(counted_rides(rides)).select("city_key", F.inline(F.array(
         event("start", "time_ride_start", 1), event("end", "time_ride_end", -1))))
     cell_day = ["city_key", "cell_lat", "cell_lng", "day"]
     instants = (events.groupBy("city_key", "cell_lat", "cell_lng", utc_day("at").alias("day"), "at")

@@ -17,15 +17,19 @@ CITY_RADIUS_KM = 50
 MEDIAN_ACCURACY = 100_000
 
 
+def city_middles(starts: DataFrame) -> DataFrame:
+    """Each city's median latitude and longitude of ride starts."""
+    return (starts.where(F.col("city_key").isNotNull()).groupBy("city_key")
+            .agg(F.percentile_approx("lat_start", 0.5, MEDIAN_ACCURACY).alias("mid_lat"),
+                 F.percentile_approx("lng_start", 0.5, MEDIAN_ACCURACY).alias("mid_lng")))
+
+
 def _starts(rides: DataFrame) -> DataFrame:
     """Rides with ``city_key``, the grid cell of their start, and whether it is ``usable`` (in the city)."""
     rows = with_city_key(rides.select("ride_id", "city_name", "lat_start", "lng_start"))
     complete = F.col("lat_start").isNotNull() & F.col("lng_start").isNotNull()
-    middle = (rows.where(F.col("city_key").isNotNull()).groupBy("city_key")
-              .agg(F.percentile_approx("lat_start", 0.5, MEDIAN_ACCURACY).alias("mid_lat"),
-                   F.percentile_approx("lng_start", 0.5, MEDIAN_ACCURACY).alias("mid_lng")))
     away = haversine_km(F.col("lat_start"), F.col("lng_start"), F.col("mid_lat"), F.col("mid_lng"))
-    return rows.join(middle, "city_key", "left").select(
+    return rows.join(city_middles(rows), "city_key", "left").select(
         "ride_id", "city_key", "lat_start", "lng_start",
         grid_cell(F.col("lat_start")).alias("cell_lat"), grid_cell(F.col("lng_start")).alias("cell_lng"),
         F.coalesce(complete & (away <= CITY_RADIUS_KM), F.lit(False)).alias("usable"))

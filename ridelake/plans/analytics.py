@@ -6,8 +6,8 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ridelake.operators import (dedup, estimates, fares, fleet, graph, learning, parkings, passes, release, spatial,
-                                vehicles, zones)
+from ridelake.operators import (dedup, estimates, fares, fleet, graph, learning, parkings, passes, rebalancing,
+                                release, spatial, vehicles, zones)
 from ridelake.plans.catalog import RideTables
 from ridelake.plans.sql_tables import WITH_MART, WITH_RIDES, WITH_RIDES_PASSES, name_key_sql
 
@@ -43,6 +43,11 @@ def passed_over_vehicles(spark: SparkSession, data_dir: str) -> DataFrame:
     return parkings.passed_over_vehicles(rides_latest_by_key(spark, data_dir))
 
 
+def overnight_moves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which parked vehicles to move between grid cells each night."""
+    return rebalancing.overnight_moves(rides_latest_by_key(spark, data_dir))
+
+
 def unused_passes(spark: SparkSession, data_dir: str) -> DataFrame:
     t = RideTables(spark, data_dir)
     return passes.unused_passes(t.rides(), t.passes())
