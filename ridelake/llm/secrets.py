@@ -1,13 +1,15 @@
 """Credentials left in texts: long tokens, less those that a random forest takes for something else.
 
 Hashes of files, identifiers, placeholders and long words look like
-credentials too. The forest tells them apart by the token's length, how its characters
-alternate, how much of it is made of dictionary words, and by its path and the words around it.
+credentials too. The forest tells them apart by the token's length, how its characters follow
+each other, how much of it is made of dictionary words, and by its path and the words around it.
 """
 
 from __future__ import annotations
 
+import math
 import re
+from collections import Counter
 
 import pyarrow as pa
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
@@ -18,8 +20,9 @@ from pyspark.sql import functions as F
 
 from ridelake.llm.words import map_texts
 
-# A candidate is this many characters that keys, tokens and encoded bytes are written in.
-CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
+# A candidate is this many characters that keys, tokens and encoded bytes are written in. An equals sign only pads
+# its end: elsewhere it assigns the token to a name.
+CANDIDATE = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
 # Characters kept of the text on either side of a candidate.
 CONTEXT = 60
 # Labelled findings the forest is fitted on, at most, and words in its dictionary.
@@ -28,7 +31,7 @@ DICTIONARY_WORDS = 5_000
 SECRET_WORDS = {"key", "apikey", "token", "secret", "password", "passwd", "pwd", "auth", "credential", "bearer", "private"}
 OTHER_WORDS = {"commit", "sha", "sha1", "sha256", "md5", "checksum", "digest", "hash", "uuid", "id", "integrity", "order"}
 TEST_PATHS = {"test", "tests", "example", "examples", "fixture", "fixtures", "docs", "sample", "mock", "lock"}
-FEATURES = ["length", "digits", "upper", "marks", "changes", "distinct", "dictionary", "assigned", "quoted",
+FEATURES = ["length", "digits", "upper", "marks", "changes", "distinct", "natural", "dictionary", "assigned", "quoted",
             "secret_words", "other_words", "test_path", "path_depth"]
 _WORD = re.compile(r"[A-Za-z0-9]+")
 
@@ -62,25 +65,38 @@ def _covered(token: str, dictionary: frozenset[str]) -> float:
     return covered / len(token)
 
 
-def _measures(token: str, before: str, after: str, path: str, dictionary: frozenset[str]) -> list[float]:
+def _letter_pairs(dictionary: frozenset[str]) -> Counter[str]:
+    return Counter(word[i:i + 2] for word in dictionary for i in range(len(word) - 1))
+
+
+def _natural(token: str, pairs: Counter[str]) -> float:
+    """Mean log frequency of the token's neighbouring characters in dictionary words: low for random ones."""
+    token, total = token.lower(), pairs.total() + 1
+    found = [math.log((pairs[token[i:i + 2]] + 0.5) / total) for i in range(len(token) - 1)]
+    return sum(found) / max(len(found), 1)
+
+
+def _measures(token: str, before: str, after: str, path: str, dictionary: frozenset[str], pairs: Counter[str]) -> list[float]:
     kinds = "".join("d" if c.isdigit() else "u" if c.isupper() else "l" if c.isalpha() else "m" for c in token)
     near = [w.lower() for w in _WORD.findall(before)[-3:]]
     folders = [w.lower() for w in _WORD.findall(path)]
     size = len(token)
     return [size, kinds.count("d") / size, kinds.count("u") / size, kinds.count("m") / size,
             sum(a != b for a, b in zip(kinds, kinds[1:])) / max(size - 1, 1), len(set(token)) / size,
-            _covered(token, dictionary), bool(re.search(r"[=:]\s*[\"']?$", before)), before[-1:] in ("'", '"') and after[:1] == before[-1:],
+            _natural(token, pairs), _covered(token, dictionary), bool(re.search(r"[=:]\s*[\"']?$", before)), before[-1:] in ("'", '"') and after[:1] == before[-1:],
             sum(w in SECRET_WORDS for w in near), sum(w in OTHER_WORDS for w in near),
             any(w in TEST_PATHS for w in folders), path.count("/")]
 
 
 def with_features(found: DataFrame, dictionary: frozenset[str]) -> DataFrame:
     """``found`` (as from :func:`candidates`) with the column ``features``; null texts and paths count as empty."""
+    pairs = _letter_pairs(dictionary)
+
     @F.pandas_udf(", ".join(f"{name} double" for name in FEATURES))
     def measure(token, before, after, path):
         import pandas as pd
         columns = zip(*(c.fillna("") for c in (token, before, after, path)))
-        return pd.DataFrame([_measures(t or " ", b, a, p, dictionary) for t, b, a, p in columns], columns=FEATURES, dtype=float)
+        return pd.DataFrame([_measures(t or " ", b, a, p, dictionary, pairs) for t, b, a, p in columns], columns=FEATURES, dtype=float)
     measured = found.withColumn("m", measure("candidate", "before", "after", "path")).select(
         *found.columns, *[F.col(f"m.{f}").alias(f"m_{f}") for f in FEATURES])
     return VectorAssembler(inputCols=[f"m_{f}" for f in FEATURES], outputCol="features").transform(measured).select(

@@ -170,6 +170,12 @@ def test_secrets_are_told_from_other_long_tokens(spark):
         assert sorted(r[:3] for r in unsorted) == sorted(every) and {r.chance for r in unsorted} == {None}
 
 
+def test_a_token_ends_where_it_is_assigned(spark):
+    # Invented tokens; an equals sign belongs to one only as padding.
+    docs = corpus.frame(spark, [(1, "password=b7db7aa4a5fcc78305 and QUtJQWV4YW1wbGVrZXk== end", "a")]).withColumnRenamed("source", "path")
+    assert [r.candidate for r in secrets.candidates(docs).orderBy("start").collect()] == ["b7db7aa4a5fcc78305", "QUtJQWV4YW1wbGVrZXk=="]
+
+
 def test_personal_data_and_the_words_that_disclose_it(spark):
     # Invented people and numbers. "Zelda" stands only near one address, in four different lines.
     rows = [(1, "é 10.0.0.255 and 10.0.0.256, a@b.example.com.", "a"), (2, "4111 1111 1111 1111 or 4111 1111 1111 1112", "a"),
