@@ -21,14 +21,13 @@ _ALL = "*"
 
 
 def _judged_in(rides: DataFrame) -> DataFrame:
-    """Add the group each ride is compared with: its city and type, or all cities, or all types as well."""
+    """The group that rides of each city, type and pass use are compared with: these, or all cities, or all types as well."""
     counts = rides.groupBy(*_KEYS).agg(F.count("*").alias("n"))
     of_type = F.sum("n").over(Window.partitionBy("on_pass", "type_key"))
     in_city, in_type = F.col("n") >= LEAST_GROUP, F.col("of_type") >= LEAST_GROUP
-    groups = counts.withColumn("of_type", of_type).select(
+    return counts.withColumn("of_type", of_type).select(
         *_KEYS, F.when(in_type, F.col("type_key")).otherwise(_ALL).alias("type_group"),
         F.when(in_city, F.col("city_key")).otherwise(_ALL).alias("city_group"))
-    return rides.join(groups, _KEYS)
 
 
 def _in_all_groups(rides: DataFrame) -> DataFrame:
@@ -59,6 +58,7 @@ def fare_anomaly_flags(rides: DataFrame) -> DataFrame:
     timed = rows.where("minutes > 0 and fare >= 0")
     members = _in_all_groups(timed)
 
+    # What is known of groups is broadcast: a few numbers for each city and type, while one group may hold most rides.
     def median(value, condition=F.lit(True)):
         return F.percentile_approx(F.when(condition, value), 0.5, ACCURACY)
 
@@ -66,17 +66,18 @@ def fare_anomaly_flags(rides: DataFrame) -> DataFrame:
     thirds = members.groupBy(*group).agg(F.percentile_approx("minutes", [1 / 3, 2 / 3], ACCURACY).alias("third"))
     short, long = length <= F.col("third")[0], length >= F.col("third")[1]
     rise = median(fare, long) - median(fare, short)
-    slopes = (members.join(thirds, group).groupBy(*group)
+    slopes = (members.join(F.broadcast(thirds), group).groupBy(*group)
               .agg(F.coalesce(F.try_divide(rise, median(length, long) - median(length, short)), F.lit(0.0)).alias("slope")))
     rest = fare - F.col("slope") * length
-    lines = (members.join(slopes, group).groupBy(*group, "slope")
+    lines = (members.join(F.broadcast(slopes), group).groupBy(*group, "slope")
              .agg(F.percentile_approx(rest, [0.05, 0.5, 0.95], ACCURACY).alias("usual")))
     low, middle, high = (F.col("usual")[i] for i in range(3))
     outside = F.greatest(low - rest, rest - high, F.lit(0.0)) / F.greatest(high - low, F.lit(0.01))
     expected = middle + F.col("slope") * length
     differs = F.abs(fare - expected) > F.greatest(F.lit(LEAST_AMOUNT), LEAST_SHARE * expected)
     columns = ["ride_id", "city_name", "vehicle_type", "time_ride_start", "minutes", "fare"]
-    unusual = (_judged_in(timed).join(lines, group).where((outside > SPREADS) & differs)
+    judged_by = _judged_in(timed).join(lines, group)
+    unusual = (timed.join(F.broadcast(judged_by), _KEYS).where((outside > SPREADS) & differs)
                .select(*columns, expected.alias("expected_fare"), outside.alias("spreads_outside"),
                        F.lit("unusual_for_group").alias("reason")))
     reason = F.when(fare < 0, "negative_fare").when((length <= 0) & (fare > 0), "fare_without_ride")

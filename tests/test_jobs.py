@@ -176,6 +176,13 @@ def test_fare_flags_find_planted_fares(spark):
                    "negative": "negative_fare", "backwards": "fare_without_ride"}
 
 
+def test_fares_are_compared_without_gathering_the_rides_of_a_group(spark, capsys):
+    fares.fare_anomaly_flags(fx.rides_raw(spark).select(*RIDE_SCHEMA.fieldNames())).explain()
+    plan = capsys.readouterr().out
+    assert re.search(r"BroadcastHashJoin \[on_pass#\d+, type_key#\d+, city_key#\d+\]", plan)
+    assert not re.search(r"SortMergeJoin \[on_pass#\d+, type_key#\d+, city_key#\d+\]", plan)
+
+
 def _blob_ride(rid, lat, lng, city):
     return (rid, "v1", "scooter", "2024-03-01 08:00:00", "2024-03-01 08:10:00",
             lng, lat, lat, lng, "1.00", None, city)
