@@ -44,8 +44,10 @@ class FileLoads:
         """An identifier that sorts after those of earlier loads."""
         return f"{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
 
-    def write(self, load_id: str, table: str, rows: DataFrame) -> None:
-        rows.write.mode("append").parquet(self._folder(load_id, table))
+    def write(self, load_id: str, table: str, rows: DataFrame, split_by: str | None = None) -> None:
+        """Store ``rows`` as a load. With ``split_by``, each value of that column is a load of its own: ``load_id/column=value``."""
+        writer = rows.write.mode("append")
+        (writer.partitionBy(split_by) if split_by else writer).parquet(self._folder(load_id, table))
 
     def commit(self, files: DataFrame) -> None:
         """Make the rows of ``files`` count (columns as in :meth:`log`, ``compacts_upto`` left out), all at once."""
@@ -59,14 +61,16 @@ class FileLoads:
     def _current(self, table: str) -> tuple[list[str], dt.datetime | None]:
         log = (self.log().where(F.col("table_name") == table).groupBy("load_id")
                .agg(F.bool_or("replaces").alias("replaces"), F.max("loaded_at").alias("loaded_at"),
-                    F.max("compacts_upto").alias("upto"))
-               .select("load_id", "replaces", F.unix_micros("loaded_at").alias("micros"), "upto")
+                    F.max("compacts_upto").alias("upto"), F.sum("rows").alias("n"))
+               .select("load_id", "replaces", F.unix_micros("loaded_at").alias("micros"), "upto", "n")
                .orderBy("load_id").collect())  # one row per load
         loads, copies = [r for r in log if r.upto is None], [r for r in log if r.upto is not None]
         last = max((i for i, load in enumerate(loads) if load.replaces), default=None)
         ids = [load.load_id for load in loads[last or 0:]]
         if copies and ids and ids[0] <= copies[-1].upto:  # not replaced since
             ids = [copies[-1].load_id, *[i for i in ids if i > copies[-1].upto]]
+        empty = {load.load_id for load in loads if load.n == 0}  # these need no folder
+        ids = [i for i in ids if i not in empty]
         return ids, None if last is None else dt.datetime(1970, 1, 1) + dt.timedelta(microseconds=loads[last].micros)
 
     def compact(self, table: str, schema) -> None:

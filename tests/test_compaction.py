@@ -59,3 +59,18 @@ def test_a_replaced_table_stays_replaced(spark, scratch):
     assert _ids(loads) == ["new", "newer"]
     assert loads.current("notes_raw")[1] == replaced_at is not None
     assert loads.log().where(F.col("compacts_upto").isNull()).count() == 4
+
+
+def test_many_loads_can_be_written_at_once(spark, scratch):
+    loads = FileLoads(spark, os.path.join(scratch, "loads"))
+    first = loads.new_load()
+    at = dt.datetime(2024, 3, 2)
+    rows = spark.createDataFrame([("a", "f1", at, 1), ("b", "f1", at, 1), ("c", "f2", at, 2), ("d", "f3", at, 3)], f"{SCHEMA}, load int")
+    loads.write(first, "notes_raw", rows, split_by="load")
+    # The third load is not committed, and the fourth has no rows.
+    loads.commit(spark.createDataFrame(
+        [(f"{first}/load={i}", at, "notes_raw", f"f{i}", at, n, False) for i, n in [(1, 2), (2, 1), (4, 0)]],
+        "load_id string, loaded_at timestamp, table_name string, file_path string, modified_at timestamp, rows bigint, replaces boolean"))
+    assert _ids(loads) == ["a", "b", "c"] and len(loads.current("notes_raw")[0]) == 2
+    loads.compact("notes_raw", SCHEMA)
+    assert _ids(loads) == ["a", "b", "c"] and len(loads.current("notes_raw")[0]) == 1
