@@ -12,7 +12,7 @@ from ridelake.functions.timecols import utc_day
 from ridelake.operators.cities import with_city_key
 from ridelake.operators.fleet import cell_stock_needed, counted_rides
 from ridelake.operators.zones import CITY_RADIUS_KM, city_middles
-from ridelake.session import checkpoint_root
+from ridelake.session import run_folder
 
 CELL = ["city_key", "cell_lat", "cell_lng"]
 # A day's need is taken from the same weekday a week earlier.
@@ -121,7 +121,11 @@ def overnight_moves(rides: DataFrame) -> DataFrame:
     some are missing, until either runs out. Cells far from the city's middle are left out. ``rides`` has one
     row per ride id. One task plans a city's day: it holds the city's cells, however many vehicles they have.
     """
-    checkpoint_root(rides.sparkSession)
+    # Read several times below, so the rides are worked out once and only the columns needed are kept.
+    path = run_folder(rides.sparkSession, "parked-rides")
+    rides.select("ride_id", "vehicle_id", "city_name", "time_ride_start", "time_ride_end",
+                 "lng_start", "lat_start", "lat_end", "lng_end").write.parquet(path)
+    rides = rides.sparkSession.read.parquet(path)
     needs = (cell_stock_needed(rides).where("vehicles_needed > 0")
              .select(*CELL, F.date_add("day", DAYS_BACK).alias("day"), F.lit(0).alias("change"), F.col("vehicles_needed").alias("need")).checkpoint())
     changes = stock_changes(rides).withColumn("need", F.lit(0).cast("bigint")).checkpoint()

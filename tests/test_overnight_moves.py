@@ -82,3 +82,15 @@ def test_nearest_spare_vehicle_moves(spark):
     got = rebalancing.overnight_moves(fx.rides_raw(spark, rides)).where("day = '2024-03-08'").collect()
     moves = {(m.from_cell_lat, m.from_cell_lng, m.to_cell_lat, m.to_cell_lng, m.vehicles) for m in got}
     assert moves == {(5201, 400, 5200, 400, 1), (5203, 400, 5203, 401, 1)}
+
+
+def test_rides_are_worked_out_once(spark):
+    seen = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+    rides = fx.rides_raw(spark)
+    rebalancing.overnight_moves(rides.mapInArrow(count, rides.schema)).collect()
+    assert seen.value == len(fx.RIDES)
