@@ -17,24 +17,24 @@ OPEN_END = "timestamp '9999-12-31 23:59:59.999999'"
 DOUBT = "decimal(30,18)"
 
 
-def _with_taken_at(rides: DataFrame) -> DataFrame:
-    """``rides`` with ``taken_at``, the vehicle's first start at or after the ride's end.
+def _stops(rides: DataFrame) -> DataFrame:
+    """Starts and ends of ``rides`` with their cells; ends with ``taken_at``, the vehicle's first start at or after them.
 
     A vehicle's days are searched one by one, then the first starts of its later
     days, so that a vehicle id shared by many rides is split over many tasks.
     """
-    events = rides.select("vehicle_id", F.inline(F.array(
-        F.struct(F.col("time_ride_end").alias("at"), F.lit(0).alias("is_start"), "ride_id"),
-        F.struct(F.col("time_ride_start").alias("at"), F.lit(1).alias("is_start"), F.lit(None).alias("ride_id")))))
+    def event(side: str, is_start: int, ride_id):
+        return F.struct(F.col(f"time_ride_{side}").alias("at"), F.lit(is_start).alias("is_start"), ride_id.cast("string").alias("ride_id"),
+                        grid_cell(F.col(f"lat_{side}")).alias("cell_lat"), grid_cell(F.col(f"lng_{side}")).alias("cell_lng"))
+    events = rides.select("vehicle_id", F.inline(F.array(event("end", 0, F.col("ride_id")), event("start", 1, F.lit(None)))))
     events = events.withColumns({"day": utc_day("at"), "start": F.when(F.col("is_start") == 1, F.col("at"))})
     later = Window.partitionBy("vehicle_id", "day").orderBy(F.desc("at"), F.desc("is_start"))
     later_days = Window.partitionBy("vehicle_id").orderBy(F.desc("day")).rowsBetween(Window.unboundedPreceding, -1)
     days = (events.groupBy("vehicle_id", "day").agg(F.min("start").alias("first_start"))
             .withColumn("next_day_start", F.last("first_start", ignorenulls=True).over(later_days)).drop("first_start"))
     same_day = F.last("start", ignorenulls=True).over(later.rowsBetween(Window.unboundedPreceding, 0))
-    taken = (events.withColumn("same_day", same_day).where("is_start = 0").join(days, ["vehicle_id", "day"])
-             .select("ride_id", F.coalesce("same_day", "next_day_start").alias("taken_at")))
-    return rides.join(taken, "ride_id")
+    return (events.withColumn("same_day", same_day).join(days, ["vehicle_id", "day"])
+            .select("ride_id", "vehicle_id", "is_start", "at", *CELL, F.coalesce("same_day", "next_day_start").alias("taken_at")))
 
 
 def passed_over_vehicles(rides: DataFrame) -> DataFrame:
@@ -47,14 +47,14 @@ def passed_over_vehicles(rides: DataFrame) -> DataFrame:
     """
     sound = rides.where(F.col("city_name").isNotNull() & F.col("vehicle_id").isNotNull()
                         & (F.col("time_ride_end") > F.col("time_ride_start")) & coordinate_problem().isNull())
-    parked = _with_taken_at(sound)
 
-    def event(side: str, at: str, change: int, starts: int):
-        return F.struct(grid_cell(F.col(f"lat_{side}")).alias("cell_lat"), grid_cell(F.col(f"lng_{side}")).alias("cell_lng"),
-                        F.expr(at).alias("at"), F.lit(change).alias("change"), F.lit(starts).alias("starts"))
-    events = parked.select("ride_id", F.inline(F.array(
-        event("end", "time_ride_end", 1, 0), event("end", f"coalesce(taken_at, {OPEN_END})", -1, 0),
-        event("start", "time_ride_start", 0, 1)))).withColumn("day", utc_day("at"))
+    def event(at: str, change: int, starts: int):
+        return F.struct(F.expr(at).alias("at"), F.lit(change).alias("change"), F.lit(starts).alias("starts"))
+    parking = F.array(event("at", 1, 0), event(f"coalesce(taken_at, {OPEN_END})", -1, 0))
+    is_end = F.col("is_start") == 0
+    # A start matters to its cell alone. What is known of a parking stays with it, so no ride is looked up again.
+    events = (_stops(sound).select("ride_id", "vehicle_id", *CELL, F.inline(F.when(is_end, parking).otherwise(F.array(event("at", 0, 1)))))
+              .withColumns({"vehicle_id": F.when(F.col("change") > 0, F.col("vehicle_id")), "day": utc_day("at")}))
     # At one instant parkings begin and end before rides start: a ride sees those that began by then and aren't over.
     order = ["at", "starts"]
     seen = running_totals(events, CELL, "day", order, {"parked": F.col("change")})
@@ -65,7 +65,9 @@ def passed_over_vehicles(rides: DataFrame) -> DataFrame:
 
     def signed(name: str):
         return F.when(F.col("change") < 0, F.col(name)).otherwise(-F.col(name))  # a product would lose digits
-    during = (totals.where("starts = 0").groupBy("ride_id").agg(
+    end = F.when(F.col("change") < 0, F.col("at"))
+    return (totals.where("starts = 0").groupBy("ride_id").agg(
+        F.max("vehicle_id").alias("vehicle_id"),
+        F.max(F.when(F.col("change") > 0, F.col("at"))).alias("parked_at"),
+        F.max(F.when(end != F.expr(OPEN_END), end)).alias("taken_at"),
         F.sum(signed("starts_before")).alias("passed_over"), F.sum(signed("doubt_before")).cast("double").alias("doubt")))
-    return parked.join(during, "ride_id").select(
-        "ride_id", "vehicle_id", F.col("time_ride_end").alias("parked_at"), "taken_at", "passed_over", "doubt")

@@ -2,12 +2,14 @@
 
 import datetime as dt
 import math
+import re
 import unicodedata
 
 import numpy as np
 from pyspark.sql import functions as F
 
-from ridelake.operators import estimates, fleet, graph, quality, spatial, vehicles
+from ridelake.operators import estimates, fleet, graph, parkings, quality, spatial, vehicles
+from ridelake.operators.dedup import latest_ride_versions
 from ridelake.operators.skew import positions_within, top_k_per_group
 from ridelake.plans.catalog import RideTables
 from tests import fixtures as fx
@@ -194,3 +196,8 @@ def test_vehicles_in_use_over_long_and_endless_rides(spark):
                      ("2024-03-03", 1, "2024-03-03 00:00:00", 1), ("2024-03-04", 2, "2024-03-04 00:30:00", 2),
                      ("2024-03-05", 1, "2024-03-05 00:00:00", 1)]
     assert got.count() == (dt.date(2924, 3, 4) - dt.date(2024, 3, 1)).days + 1
+
+
+def test_parkings_keep_what_is_known_of_their_ride(spark, capsys):
+    parkings.passed_over_vehicles(latest_ride_versions(fx.rides_raw(spark))).explain()
+    assert not re.search(r"Join \[ride_id#", capsys.readouterr().out)
