@@ -118,19 +118,31 @@ def mix_sources(docs: DataFrame, weights: DataFrame, key: str = "doc_id", source
     block_schedule(weighted).write.parquet(path)
     schedule = docs.sparkSession.read.parquet(path).toDF("of", "at", "time")
     plan = (schedule.groupBy("of").agg(((F.max("at") + 1) * block_docs).alias("places"))
-            .join(sizes, F.expr("source <=> of")).select("source", "n", "places"))
+            .join(sizes, F.expr("source <=> of")).select("source", "n", "places")
+            .withColumn("number", F.row_number().over(Window.orderBy("source"))))  # one row per source
     # Order each source by its draws in runs of bounded size; a run starts where those before it end.
-    placed = (docs.join(F.broadcast(plan.select(F.struct("*").alias("plan"))), F.expr("source <=> plan.source"))
-              .withColumn("run", F.expr(f"pmod(draw, greatest(1L, plan.n div {_RUN_DOCS}))")))
-    earlier = Window.partitionBy("of").orderBy("at").rowsBetween(Window.unboundedPreceding, -1)
-    ahead = (placed.groupBy(F.col("source").alias("of"), F.col("run").alias("at")).agg(F.count("*").alias("n"))
-             .select("of", "at", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("ahead")))
-    rank = F.row_number().over(Window.partitionBy("source", "run").orderBy("draw")) - 1
-    return (placed.withColumn("rank", rank).join(ahead, F.expr("source <=> of and run = at"))
+    placed = (docs.join(F.broadcast(plan.withColumnRenamed("source", "of")), F.expr("source <=> of"))
+              .select("record", "draw", "number", "n", "places", F.expr(f"pmod(draw, greatest(1L, n div {_RUN_DOCS}))").alias("run")))
+    run = ["number", "run"]
+    earlier = Window.partitionBy("number").orderBy("run").rowsBetween(Window.unboundedPreceding, -1)
+    runs = (placed.groupBy(*run, "n", "places").agg(F.count("*").alias("docs"))
+            .withColumn("ahead", F.coalesce(F.sum("docs").over(earlier), F.lit(0))))
+    # Each run gets the times of its blocks, by epoch, so that documents are moved once only.
+    numbered = (schedule.join(F.broadcast(plan.select("source", "number")), F.expr("source <=> of"))
+                .select("number", F.col("at").alias("block"), "time"))
+    times = (runs.withColumn("epoch", F.explode(F.expr("sequence(0L, (places - 1 - ahead) div n)")))
+             .withColumn("first", F.expr("ahead + epoch * n"))
+             .withColumn("block", F.explode(F.expr(
+                 f"sequence(first div {block_docs}, least(first + docs - 1, places - 1) div {block_docs})")))
+             .join(numbered, ["number", "block"])
+             .groupBy(*run, "ahead", "epoch").agg(F.sort_array(F.collect_list(F.struct("block", "time"))).alias("blocks"))
+             .groupBy(*run, "ahead").agg(F.sort_array(F.collect_list(F.struct("epoch", "blocks"))).alias("epochs")))
+    rank = F.row_number().over(Window.partitionBy(*run).orderBy("draw")) - 1
+    return (placed.withColumn("rank", rank).join(times, run)
             .withColumn("rank", F.col("ahead") + F.col("rank"))
-            .withColumn("epoch", F.explode(F.expr("sequence(0L, (plan.places - 1 - rank) div plan.n)")))
-            .withColumn("nth", F.expr("rank + epoch * plan.n"))
-            .withColumn("block", F.expr(f"nth div {block_docs}"))
-            .drop("of", "at").join(schedule, F.expr("source <=> of and block = at"))
+            .withColumn("epoch", F.explode(F.expr("sequence(0L, (places - 1 - rank) div n)")))
+            .withColumn("nth", F.expr("rank + epoch * n"))
+            .withColumn("blocks", F.expr("epochs[cast(epoch as int)].blocks"))
+            .withColumn("time", F.expr(f"blocks[cast(nth div {block_docs} - blocks[0].block as int)].time"))
             .withColumn("position", F.expr(f"time * {block_docs} + nth % {block_docs}"))
             .select("record.*", "position", "epoch"))

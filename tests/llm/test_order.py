@@ -2,6 +2,7 @@
 
 import math
 import random
+import re
 from collections import Counter
 
 from pyspark.sql import functions as F
@@ -111,3 +112,16 @@ def test_mixture_has_all_documents_and_no_gaps(spark):
     assert mix_sources(empty, smoothed_weights(empty)).count() == 0
     only = spark.createDataFrame([("a", 1.0)], "source string, weight double")
     assert {r.source for r in mix_sources(docs, only).collect()} == {"a"}
+
+
+def test_mixing_moves_each_document_once(spark, capsys):
+    docs = corpus.frame(spark, _rows())
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(threshold)
+    spark.conf.set(threshold, "-1")  # as for tables too large to broadcast
+    try:
+        mix_sources(docs, smoothed_weights(docs)).explain("formatted")
+    finally:
+        spark.conf.set(threshold, before)
+    moved = re.findall(r"\) Exchange\nInput \[\d+\]: \[[^\]]*record#", capsys.readouterr().out)
+    assert len(moved) == 1
