@@ -3,6 +3,7 @@
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from ridelake.sources.csv_lines import parse_lines
 from ridelake.sources.csv_records import parse_source_files
@@ -90,3 +91,26 @@ def test_dialect_comes_from_the_load_request(spark):
     sources = spark.createDataFrame([], "source_prefix string, table_name string, table_columns array<struct<name:string,type:string,mode:string>>")
     spec = LoadSpec.from_tables(sources, spark.createDataFrame(list(params.items()), "param_name string, param_value string"))
     assert (spec.encoding, spec.quote_character, spec.null_marker, spec.quoted_line_breaks) == ("UTF-16LE", "'", r"\N", True)
+
+
+# The last text has the bytes of a line feed across its two characters, so that its file is read by one task.
+@pytest.mark.parametrize("end, last, splits", [("\n", "ü", True), ("\r\n", "ü", True), ("\r", "ü", False), ("\n", "\u0a4d\u0100", False)])
+def test_a_large_file_is_read_in_parts_with_the_same_records(spark, scratch, end, last, splits):
+    # Texts made up for the test: quotes, line breaks and half-quoted fields fall on every place of a part.
+    texts = [*TEXTS, "\n'\n;'\n", "x\n" * 400, last]
+    rows = [_line(str(i), texts[i * 7 % len(texts)], f"{i}.5")[:-1] for i in range(400)]
+    rows[50:50] = ["u;it's;1", "", "v;a 'b';2", "'w'x;'c' ;3", "y;';';\\N"]
+    _write(scratch, "notes.csv", end.join([*HEADER.splitlines()[:1], "'first\nlast';'text';'EUR'", *rows, ""]))
+    listing, _ = read_landing_folder(spark, scratch)
+    whole = parse_source_files(scratch, listing, FOREIGN, "notes").collect()
+    assert len(whole) == 404 and all(r.line_ok for r in whole)
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "999b")
+    try:
+        parts = parse_source_files(scratch, listing, FOREIGN, "notes", large_file=1000)
+        got = parts.collect()
+        tasks = {r[0] for r in parts.select(F.spark_partition_id()).distinct().collect()}
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert sorted(got, key=lambda r: r.line_no) == sorted(whole, key=lambda r: r.line_no)
+    assert (len(tasks) > 10) == splits
