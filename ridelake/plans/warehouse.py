@@ -18,15 +18,15 @@ from pyspark.sql import functions as F
 from ridelake.functions.timecols import instant, utc_day
 from ridelake.operators import quality
 from ridelake.operators.allocation import KEY, build_mart, mart_rows, rides_per_pass_and_day
-from ridelake.operators.dedup import distinct_passes, distinct_rides
+from ridelake.operators.dedup import distinct_passes
 from ridelake.schemas import (MART_COLUMNS, MART_SCHEMA, PARTITION_DAY, PASS_DAYS_SCHEMA, PASS_SCHEMA,
-                              PASSES_RAW_SCHEMA, RIDE_SCHEMA, RIDES_RAW_SCHEMA)
+                              PASSES_RAW_SCHEMA, RIDE_COLUMNS, RIDE_SCHEMA, RIDES_RAW_SCHEMA)
 from ridelake.session import checkpoint_root
 from ridelake.sources.file_loads import FileLoads
 from ridelake.sources.loader import STATUS_OK, run_load
 from ridelake.sources.spec import LoadSpec
-from ridelake.sources.tables import (days_in, on_days, path_exists, read_by_day, read_parquet, read_partitioned,
-                                     write_by_day, write_partitioned)
+from ridelake.sources.tables import (append_missing_by_day, days_in, on_days, path_exists, read_by_day, read_parquet,
+                                     read_partitioned, write_by_day, write_distinct_by_day, write_partitioned)
 
 log = logging.getLogger(__name__)
 
@@ -123,7 +123,7 @@ class Warehouse:
 
 def build_rides_dwh(wh: Warehouse, full_refresh: bool = False) -> None:
     """De-duplicate the raw rides and store them by UTC start day."""
-    write_by_day(distinct_rides(wh.rides_raw()), wh.rides_dwh_path, "time_ride_start", full_refresh)
+    write_distinct_by_day(wh.rides_raw().select(*RIDE_COLUMNS), wh.rides_dwh_path, "time_ride_start", full_refresh)
 
 
 def build_passes_dwh(wh: Warehouse, full_refresh: bool = False) -> None:
@@ -193,8 +193,8 @@ def refresh(wh: Warehouse, lines: DataFrame, listing: DataFrame, spec: LoadSpec,
 def refresh_days(wh: Warehouse, new_rides: DataFrame, new_passes: DataFrame) -> None:
     """Fold newly loaded raw rows into the stored tables, reading and writing only the days they change.
 
-    The ride table of a day is the distinct union of its stored rows and the
-    day's new rows (raw only grows, so this equals a rebuild). Mart days are
+    The ride and pass tables get the new rows that they lack (raw only grows, so this
+    equals a rebuild), in files of their own until the next build. Mart days are
     rebuilt for the new rides' days and for every day of any ride on a pass
     that gained a ride or a purchase row, since the divisor rewrites the past.
     These days and the divisors come from the stored ride counts per pass and
@@ -203,8 +203,8 @@ def refresh_days(wh: Warehouse, new_rides: DataFrame, new_passes: DataFrame) ->
     checkpoint_root(wh.spark)
     rides_new = new_rides.select(*RIDE_SCHEMA.fieldNames())
     passes_new = new_passes.select(*PASS_SCHEMA.fieldNames())
-    new_days = _merge_days(wh, wh.rides_dwh_path, RIDE_SCHEMA, rides_new, "time_ride_start")
-    _merge_days(wh, wh.passes_dwh_path, PASS_SCHEMA, passes_new, "time_purchase")
+    new_days = append_missing_by_day(wh.spark, wh.rides_dwh_path, RIDE_SCHEMA, rides_new, "time_ride_start")
+    append_missing_by_day(wh.spark, wh.passes_dwh_path, PASS_SCHEMA, passes_new, "time_purchase")
     _write_pass_days(wh, new_days)
     touched = rides_new.select(KEY).unionByName(passes_new.select(KEY)).distinct()
     pass_days = read_by_day(wh.spark, wh.pass_days_path, PASS_DAYS_SCHEMA, keep_day=True)
@@ -214,15 +214,6 @@ def refresh_days(wh: Warehouse, new_rides: DataFrame, new_passes: DataFrame) ->
     write_partitioned(rows.select(*MART_COLUMNS), wh.mart_path, "ride_day")
 
 
-def _merge_days(wh: Warehouse, path: str, schema, new: DataFrame, day_of: str) -> list[dt.date | None]:
-    """Add ``new`` to the stored rows of its days, each row once, and return these days."""
-    days = days_in(new, utc_day(day_of))
-    old = on_days(read_by_day(wh.spark, path, schema, keep_day=True), days).drop(PARTITION_DAY)
-    # Computed before the write replaces what it is computed from.
-    write_by_day(old.unionByName(new).distinct().checkpoint(), path, day_of)
-    return days
-
-
 def new_rows_since(raw: DataFrame, since: dt.datetime) -> DataFrame:
     """Raw rows loaded at or after ``since``: the batch an incremental refresh folds in."""
     return raw.where(F.col("loaded_at") >= instant(since))

@@ -8,7 +8,7 @@ from ridelake.operators.allocation import build_mart
 from ridelake.operators.dedup import distinct_passes, distinct_rides
 from ridelake.plans.warehouse import Warehouse, build_models, refresh_days
 from ridelake.schemas import MART_COLUMNS, RIDE_SCHEMA
-from ridelake.sources.tables import read_by_day, upsert_table, write_by_day
+from ridelake.sources.tables import read_by_day, upsert_table, write_by_day, write_distinct_by_day
 from tests import fixtures as fx
 
 
@@ -106,3 +106,35 @@ def test_refresh_reads_and_writes_only_days_it_changes(spark, scratch):
         refresh_days(wh, batch, fx.passes_raw(spark, []))
     expected = build_mart(distinct_rides(history.unionByName(batch)), distinct_passes(wh.passes_raw()))
     assert sorted(map(str, wh.mart().select(*MART_COLUMNS).collect())) == sorted(map(str, expected.collect()))
+
+
+def test_a_refresh_leaves_stored_rides_where_they_are(spark, scratch):
+    wh = Warehouse(spark, os.path.join(scratch, "wh"))
+    fx.rides_raw(spark).write.parquet(wh.raw_path("rides_raw"))
+    fx.passes_raw(spark).write.parquet(wh.raw_path("pass_purchases_raw"))
+    build_models(wh)
+    before = _files(wh.rides_dwh_path)
+    # Made up for the test: two rides that differ only in which of two fields is missing, one of them twice.
+    new = [("n1", "x", None, "2024-03-01 09:00:00", None, 4.1, 52.1, 52.2, 4.2, "1.00", None, "Alba"),
+           ("n1", None, "x", "2024-03-01 09:00:00", None, 4.1, 52.1, 52.2, 4.2, "1.00", None, "Alba")]
+    batch = fx.rides_raw(spark, [*fx.RIDES, *new, new[0]])
+    for _ in range(2):
+        refresh_days(wh, batch, fx.passes_raw(spark))
+    assert before.items() <= _files(wh.rides_dwh_path).items()
+    expected = distinct_rides(fx.rides_raw(spark, [*fx.RIDES, *new]))
+    assert sorted(map(str, wh.rides_dwh().collect())) == sorted(map(str, expected.collect()))
+
+
+def test_a_large_day_is_stored_by_several_tasks_without_copies(spark, scratch):
+    # Made up for the test: 600 rides of one day and 30 without a start, each twice.
+    rows = [(f"r{i}", None, "bike", "2024-03-01 09:00:00" if i < 600 else None, None, 4.1, 52.1, 52.2, 4.2, "1.00", None, "Alba")
+            for i in range(630)]
+    rides = fx.rides_raw(spark, rows + rows).select(*RIDE_SCHEMA.fieldNames())
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        write_distinct_by_day(rides, os.path.join(scratch, "rides"), "time_ride_start", rows_per_task=100)
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    stored = read_by_day(spark, os.path.join(scratch, "rides"), RIDE_SCHEMA)
+    assert stored.count() == stored.distinct().count() == 630
+    assert len([f for f in _files(os.path.join(scratch, "rides")) if "2024-03-01" in f]) > 1
