@@ -119,13 +119,17 @@ def skew_safe_join(big: DataFrame, small: DataFrame, key: str, how: str = "inner
     return salted_join(big, small, key, hot, how)
 
 
-def running_totals(rows: DataFrame, group: list[str], part: str, order: list[str], totals: dict[str, Column]) -> DataFrame:
+def running_totals(rows: DataFrame, group: list[str], part: str | None, order: list[str], totals: dict[str, Column]) -> DataFrame:
     """Add running totals of each group by ``part`` and ``order``: each row's value and all before it.
 
     ``part`` divides a group into stretches that follow each other in ``order``, such as
     days. Each is added up on its own and starts from the sum of the earlier
     ones, so a group with a large share of all rows is split over many tasks. Group columns aren't NULL.
+    Without a ``part``, each group is added up by one task, and rows that are already together by group aren't moved.
     """
+    if part is None:
+        whole = Window.partitionBy(*group).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+        return rows.withColumns({name: F.sum(value).over(whole) for name, value in totals.items()})
     values = {f"_v_{name}": value for name, value in totals.items()}
     rows = rows.withColumns(values)
     earlier = Window.partitionBy(*group).orderBy(part).rowsBetween(Window.unboundedPreceding, -1)

@@ -201,3 +201,28 @@ def test_vehicles_in_use_over_long_and_endless_rides(spark):
 def test_parkings_keep_what_is_known_of_their_ride(spark, capsys):
     parkings.passed_over_vehicles(latest_ride_versions(fx.rides_raw(spark))).explain()
     assert not re.search(r"Join \[ride_id#", capsys.readouterr().out)
+
+
+def _parked_rides(spark):
+    # Invented rides of six vehicles between three cells: parkings over many days, several starts at one instant, repeated rows.
+    rows = []
+    for i in range(240):
+        start = dt.datetime(2024, 3, 1) + dt.timedelta(minutes=47 * (i // 2))
+        end = start + dt.timedelta(minutes=5 + 90 * (i % 17 == 0))
+        cells = [52.105 + 0.01 * (i * k % 3) for k in (5, 7)]
+        rows.append((f"r{i:03d}", f"v{i * i % 6}", "scooter", str(start), str(end), 4.105, cells[0], cells[1], 4.105, "1.00", None, "Alba"))
+    return latest_ride_versions(fx.rides_raw(spark, rows + rows[:9]))
+
+
+def test_busy_cells_and_vehicles_give_the_same_parkings(spark):
+    rides = _parked_rides(spark)
+    whole, by_day = (sorted(parkings.passed_over_vehicles(rides, busy).collect(), key=lambda r: r.ride_id) for busy in (1000, 50))
+    assert len(whole) == 240 and sum(r.passed_over for r in whole) > 100
+    assert by_day == whole
+
+
+def test_parkings_move_once_to_their_cell(spark):
+    found = parkings.passed_over_vehicles(_parked_rides(spark))
+    found.collect()
+    plan = found._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert len(re.findall(r"Exchange hashpartitioning\((?:cell_lat|ride_id)#", plan)) == 2  # the other finds the latest versions
