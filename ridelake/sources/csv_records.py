@@ -18,17 +18,17 @@ from pyspark.sql import types as T
 from ridelake.session import checkpoint_root
 from ridelake.sources.csv_lines import typed_fields
 from ridelake.sources.landing import discover_source_files, relative_path
-from ridelake.sources.spec import LoadSpec
+from ridelake.sources.spec import LoadSpec, SourceSpec
 
 # Files with more bytes are read by several tasks.
 LARGE_FILE = 64 << 20
 
 
-def read_records(root: str, files: DataFrame, spec: LoadSpec, n_fields: int, large_file: int = LARGE_FILE) -> DataFrame:
-    """Records of ``files`` (``file_path`` below the folder ``root``, ``size_bytes``): file_path, line_no, _n and _r0, _r1 and so on.
+def read_records(root: str, files: DataFrame, spec: LoadSpec, source: SourceSpec, large_file: int = LARGE_FILE) -> DataFrame:
+    """Records of ``files`` (``file_path`` below the folder ``root``, ``size_bytes``): file_path, line_no, the columns of ``source`` and line_ok.
 
-    ``line_no`` is the record's place in its file, ``_n`` its number of fields (NULL
-    unless it is ``n_fields``), and the others are the texts of its fields.
+    ``line_no`` is the record's place in its file. The files are read and their fields converted once; the
+    result is stored, so it can be used several times.
     """
     spark = files.sparkSession
     checkpoint_root(spark)
@@ -37,9 +37,9 @@ def read_records(root: str, files: DataFrame, spec: LoadSpec, n_fields: int, lar
     large = [path for path, size in sizes.items() if size > large_file] if _has_plain_line_ends(spec.encoding) else []
     starts = _part_starts(spark, root, large, spec) if large else {}
     split = {path for path, _ in starts}
-    parts = [_read_split(spark, root, sorted(split), spec, n_fields, starts)] if split else []
+    parts = [_read_split(spark, root, sorted(split), spec, source, starts)] if split else []
     if len(split) < len(sizes) or not sizes:
-        parts.append(_read_whole(spark, root, sorted(sizes.keys() - split), spec, n_fields))
+        parts.append(_read_whole(spark, root, sorted(sizes.keys() - split), spec, source))
     return parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
 
 
@@ -62,26 +62,27 @@ def _names(n_fields: int) -> list[str]:
 
 
 def _fields(spec: LoadSpec, n_fields: int, prefix: str = "") -> list[Column]:
-    """``_n`` and the texts of a parsed record."""
+    """The number of fields ``_n`` of a parsed record (NULL unless it is ``n_fields``) and their texts."""
     # The parser gives an empty field as a missing value; it is NULL only if the marker is empty too.
     texts = {name: F.coalesce(prefix + name, F.lit("")) for name in _names(n_fields)}
     return [F.when(F.col(f"{prefix}_faulty").isNull(), n_fields).alias("_n"),
             *[F.when(text != spec.null_marker, text).alias(name) for name, text in texts.items()]]
 
 
-def _read_whole(spark: SparkSession, root: str, paths: list[str], spec: LoadSpec, n_fields: int) -> DataFrame:
+def _read_whole(spark: SparkSession, root: str, paths: list[str], spec: LoadSpec, source: SourceSpec) -> DataFrame:
     """Records of files that are read by one task each."""
+    n_fields = len(source.columns)
     if not paths:
         columns = ["file_path string", "line_no long", "_n int", *[f"{name} string" for name in _names(n_fields)]]
-        return spark.createDataFrame([], ", ".join(columns))
+        return typed_fields(spark.createDataFrame([], ", ".join(columns)), source)
     rows = spark.read.schema(_schema(n_fields)).options(**_dialect(spec)).csv(_urls(root, paths), encoding=spec.encoding)
-    stored = rows.select(
+    stored = typed_fields(rows.select(
         relative_path(spark, root)(F.col("_metadata.file_path")).alias("file_path"),
-        F.monotonically_increasing_id().alias("_id"), *_fields(spec, n_fields)).checkpoint()
-    # A file is read from start to end by one task, so ids count its records.
-    first = stored.groupBy("file_path").agg(F.min("_id").alias("_first"))
-    return stored.join(first, "file_path").select(
-        "file_path", (F.col("_id") - F.col("_first") + 1).alias("line_no"), "_n", *_names(n_fields))
+        F.monotonically_increasing_id().alias("line_no"), *_fields(spec, n_fields)), source).checkpoint()
+    # A file is read from start to end by one task, so ids count its records. There is one first id per file.
+    first = stored.groupBy("file_path").agg(F.min("line_no").alias("_first")).checkpoint()
+    return (stored.join(F.broadcast(first), "file_path")
+            .withColumn("line_no", F.col("line_no") - F.col("_first") + 1).drop("_first"))
 
 
 def _has_plain_line_ends(encoding: str) -> bool:
@@ -150,10 +151,10 @@ def _part_starts(spark: SparkSession, root: str, paths: list[str], spec: LoadSpe
     return starts
 
 
-def _read_split(spark: SparkSession, root: str, paths: list[str], spec: LoadSpec, n_fields: int,
+def _read_split(spark: SparkSession, root: str, paths: list[str], spec: LoadSpec, source: SourceSpec,
                 starts: dict[tuple[str, int], tuple[bool, int, str]]) -> DataFrame:
     """Records of files that are read in parts, which start as :func:`_part_starts` says."""
-    follow, encoding = _line_follower(spec), spec.encoding
+    follow, encoding, n_fields = _line_follower(spec), spec.encoding, len(source.columns)
 
     def records(batches):
         from itertools import groupby, islice
@@ -192,15 +193,16 @@ def _read_split(spark: SparkSession, root: str, paths: list[str], spec: LoadSpec
     texts = pieces.where("complete").select("file_path", "line_no", "record").unionByName(joined)
     options = {name: str(value) for name, value in _dialect(spec).items()}
     parsed = F.from_csv("record", _schema(n_fields).toDDL(), {**options, "lineSep": "\n"})
-    return texts.select("file_path", "line_no", parsed.alias("_v")).select("file_path", "line_no", *_fields(spec, n_fields, "_v."))
+    fields = texts.select("file_path", "line_no", parsed.alias("_v")).select("file_path", "line_no", *_fields(spec, n_fields, "_v."))
+    return typed_fields(fields, source).checkpoint()
 
 
 def parse_source_files(root: str, listing: DataFrame, spec: LoadSpec, prefix: str, large_file: int = LARGE_FILE) -> DataFrame:
     """Parse every file of feed ``prefix`` below the landing folder ``root``, as ``parse_source_lines`` does for lines.
 
     ``line_no`` counts records, the ``skip_leading_rows`` header records included. Blank lines are no records.
+    The result is stored, as that of :func:`read_records`.
     """
     source = spec.source(prefix)
     files = discover_source_files(listing, spec).where(F.col("source_prefix") == prefix)
-    records = read_records(root, files, spec, len(source.columns), large_file)
-    return typed_fields(records.where(F.col("line_no") > spec.skip_leading_rows), source)
+    return read_records(root, files, spec, source, large_file).where(F.col("line_no") > spec.skip_leading_rows)

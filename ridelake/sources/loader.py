@@ -22,12 +22,18 @@ APPEND, REPLACE = "WRITE_APPEND", "WRITE_TRUNCATE"
 STATUS_OK, STATUS_NOT_READY, STATUS_FILE_ERRORS = 0, 1, 2
 
 
-def bad_line_files(parsed: dict[str, DataFrame], spec: LoadSpec) -> DataFrame:
-    """Files with at least one bad line, per feed: file_path, table_name, bad_lines, first_bad_line."""
-    parts = [df.where(~F.col("line_ok")).groupBy("file_path")
-             .agg(F.count("*").alias("bad_lines"), F.min("line_no").alias("first_bad_line"))
-             .select("file_path", F.lit(spec.source(prefix).table).alias("table_name"),
-                     "bad_lines", "first_bad_line", F.lit(prefix).alias("source_prefix"))
+def bad_line_files(parsed: dict[str, DataFrame], spec: LoadSpec, count_all: bool = False) -> DataFrame:
+    """Files with at least one bad line, per feed: file_path, table_name, bad_lines, first_bad_line.
+
+    With ``count_all``, there is a column ``lines`` too, and the files without a bad line come
+    as well, with NULL in the other two.
+    """
+    bad = ~F.col("line_ok")
+    counts = [F.nullif(F.count_if(bad), F.lit(0)).alias("bad_lines"), F.min(F.when(bad, F.col("line_no"))).alias("first_bad_line")]
+    lines = [F.count("*").alias("lines")] if count_all else []
+    parts = [(df if count_all else df.where(bad)).groupBy("file_path").agg(*counts, *lines)
+             .withColumns({"table_name": F.lit(spec.source(prefix).table), "source_prefix": F.lit(prefix)})
+             .select("file_path", "table_name", "bad_lines", "first_bad_line", "source_prefix", *["lines"] * count_all)
              for prefix, df in parsed.items()]
     return reduce(DataFrame.unionByName, parts)
 
@@ -107,10 +113,13 @@ class LoadResult:
 
 
 def good_rows(parsed: DataFrame, bad: DataFrame, prefix: str, loaded_at: dt.datetime) -> DataFrame:
-    """Rows of the files of ``prefix`` without bad lines, stamped with source file and load time."""
+    """Rows of the files of ``prefix`` without bad lines, stamped with source file and load time.
+
+    They stay in the tasks that have them; only the names of the rejected files are sent there.
+    """
     rejected = bad.where(F.col("source_prefix") == prefix).select("file_path")
     cols = [c for c in parsed.columns if c not in ("file_path", "line_no", "line_ok")]
-    return (parsed.join(rejected, "file_path", "left_anti")
+    return (parsed.join(F.broadcast(rejected), "file_path", "left_anti")
             .select(*cols, F.col("file_path").alias("source_file"),
                     instant(loaded_at).alias("loaded_at")))
 
@@ -156,21 +165,21 @@ def run_load(lines: DataFrame | str, listing: DataFrame, spec: LoadSpec, loads:
     replaces = spec.write_disposition == REPLACE
     files = _matching_files(listing, spec, loads, replaces).checkpoint()
     pending = files.where("not skipped")
-    parse = parse_source_files if isinstance(lines, str) else parse_source_lines
-    parsed = {s.prefix: parse(lines, pending.where(F.col("source_prefix") == s.prefix), spec, s.prefix)
-              .checkpoint() for s in spec.sources}
-    bad = bad_line_files(parsed, spec).checkpoint()
+    of_source = {s.prefix: pending.where(F.col("source_prefix") == s.prefix) for s in spec.sources}
+    if isinstance(lines, str):
+        parsed = {prefix: parse_source_files(lines, files, spec, prefix) for prefix, files in of_source.items()}
+    else:
+        parsed = {prefix: parse_source_lines(lines, files, spec, prefix).checkpoint() for prefix, files in of_source.items()}
+    counted = bad_line_files(parsed, spec, count_all=True).checkpoint()
+    bad = counted.where("bad_lines IS NOT NULL")
     load_id = loads.new_load()
     for s in spec.sources:
         loads.write(load_id, s.table, good_rows(parsed[s.prefix], bad, s.prefix, loaded_at))
-    sizes = reduce(DataFrame.unionByName, [
-        df.groupBy("file_path").agg(F.count("*").alias("n")).withColumn("source_prefix", F.lit(prefix))
-        for prefix, df in parsed.items()])
     key = ["source_prefix", "file_path"]
     status = F.when(F.col("skipped"), "skipped").when(F.col("bad_lines").isNotNull(), "error").otherwise("ok")
-    outcome = (files.join(bad.drop("table_name"), key, "left").join(sizes, key, "left")
+    outcome = (files.join(counted.drop("table_name"), key, "left")
                .withColumn("status", status)
-               .withColumn("rows_added", F.when(F.col("status") == "ok", F.coalesce("n", F.lit(0))).otherwise(0))
+               .withColumn("rows_added", F.when(F.col("status") == "ok", F.coalesce("lines", F.lit(0))).otherwise(0))
                .checkpoint())
     loads.commit(outcome.where("status = 'ok'").select(
         F.lit(load_id).alias("load_id"), instant(loaded_at).alias("loaded_at"), "table_name", "file_path",

@@ -1,5 +1,6 @@
 """Loading files whose encoding, delimiter, quotes and NULL marker the load request declares (all rows are made up)."""
 
+import datetime as dt
 import os
 
 import pytest
@@ -9,7 +10,7 @@ from ridelake.sources.csv_lines import parse_lines
 from ridelake.sources.csv_records import parse_source_files
 from ridelake.sources.file_loads import FileLoads
 from ridelake.sources.landing import read_landing_folder
-from ridelake.sources.loader import run_load
+from ridelake.sources.loader import bad_line_files, good_rows, run_load
 from ridelake.sources.spec import ColumnSpec, LoadSpec, SourceSpec
 
 COLUMNS = (ColumnSpec("id", "STRING", "REQUIRED"), ColumnSpec("note"), ColumnSpec("amount", "NUMERIC"))
@@ -114,3 +115,14 @@ def test_a_large_file_is_read_in_parts_with_the_same_records(spark, scratch, end
         spark.conf.set("spark.sql.files.maxPartitionBytes", before)
     assert sorted(got, key=lambda r: r.line_no) == sorted(whole, key=lambda r: r.line_no)
     assert (len(tasks) > 10) == splits
+
+
+def test_loaded_records_are_not_moved_by_file(spark, scratch, capsys):
+    # All records of a large file would meet in one task.
+    _write(scratch, "notes.csv", HEADER + _line("1", "a", "1"))
+    parsed = parse_source_files(scratch, read_landing_folder(spark, scratch)[0], FOREIGN, "notes")
+    bad = bad_line_files({"notes": parsed}, FOREIGN).checkpoint()
+    good = good_rows(parsed, bad, "notes", dt.datetime(2024, 3, 2))
+    good.explain()
+    assert "hashpartitioning(file_path" not in capsys.readouterr().out
+    assert [(r.id, r.source_file) for r in good.collect()] == [("1", "notes.csv")]
