@@ -20,6 +20,7 @@ from pyspark.sql import types as T
 
 from ridelake.functions.timecols import instant
 from ridelake.plans.warehouse import Warehouse, refresh_days
+from ridelake.session import checkpoint_root
 from ridelake.streaming.rides import watched_folder
 from ridelake.sources.csv_lines import parse_lines
 from ridelake.sources.landing import matches_source, text_lines, with_line_numbers
@@ -56,12 +57,14 @@ def good_file_rows(batch: DataFrame, spec: LoadSpec, prefix: str,
                    loaded_at: dt.datetime) -> DataFrame:
     """Parsed rows of the batch's files of feed ``prefix`` that have no bad line.
 
-    Columns: source_file, line_no, the declared columns, loaded_at.
+    Columns: source_file, line_no, the declared columns, loaded_at. Lines are parsed once, before any row is
+    asked for: the rows are stored, and the names of the rejected files are sent to the tasks that have them.
     """
     source = spec.source(prefix)
-    parsed = parse_lines(batch.where(matches_source(F.col("file_path"), prefix, spec.file_extension)), spec, source)
+    checkpoint_root(batch.sparkSession)
+    parsed = parse_lines(batch.where(matches_source(F.col("file_path"), prefix, spec.file_extension)), spec, source).checkpoint()
     rejected = parsed.where(~F.col("line_ok")).select("file_path").distinct()
-    return (parsed.join(rejected, "file_path", "left_anti")
+    return (parsed.join(F.broadcast(rejected), "file_path", "left_anti")
             .select(F.col("file_path").alias("source_file"), "line_no", *source.names,
                     instant(loaded_at).alias("loaded_at")))
 

@@ -127,3 +127,14 @@ def test_csv_files_are_ingested_as_they_land(spark, tmp_path):
     (root / "passes" / "c.csv").write_text("pass_id,amount\np5,5.00\n")
     assert run() == [("passes/c.csv", 2, "p5"), *first]
     assert run() == [("passes/c.csv", 2, "p5"), *first]
+
+
+def test_landing_lines_are_parsed_once(spark, capsys):
+    # Made-up lines: the second file has an amount that is no number.
+    spec = LoadSpec(sources=(SourceSpec("notes", "notes_raw", (ColumnSpec("id"), ColumnSpec("amount", "NUMERIC"))),), skip_leading_rows=1)
+    lines = [("notes_a.csv", 1, "id,amount"), ("notes_a.csv", 2, "a,1"), ("notes_b.csv", 1, "id,amount"), ("notes_b.csv", 2, "b,1"),
+             ("notes_b.csv", 3, "c,oops")]
+    rows = landing.good_file_rows(spark.createDataFrame(lines, landing.LINES_SCHEMA), spec, "notes", dt.datetime(2024, 3, 2))
+    rows.explain()
+    assert "RLIKE" not in capsys.readouterr().out  # amounts are recognised by their form
+    assert [(r.source_file, r.line_no, r.id) for r in rows.collect()] == [("notes_a.csv", 2, "a")]
